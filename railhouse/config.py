@@ -50,8 +50,21 @@ def lake_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; fails if none is set."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the session names none, a folder inside the lake (shared storage,
+    like the tables themselves) is used and set as the checkpoint folder.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints")
+        root = lake_root(spark) + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def cut_lineage(df):
+    """Reliably checkpoint ``df`` into the shared checkpoint folder and return it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

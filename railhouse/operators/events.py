@@ -41,3 +41,17 @@ def event_count(array_col: str = EVENTS):
     """Number of events in a run's array; a NULL array counts 0."""
     arr = F.col(array_col)
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
+def pruned_events(fields: Sequence[str], array_col: str = EVENTS):
+    """The event array narrowed to ``fields`` (same length, NULL when the array is NULL).
+
+    Only the named leaf columns of the nested array are read from Parquet, so
+    wide fields such as cause texts are never scanned or shuffled.
+    """
+    return F.arrays_zip(*[F.col(array_col)[f].alias(f) for f in fields])
+
+
+def with_next(arr):
+    """Pair each element with the next one: array of struct<a, b>, b NULL for the last."""
+    return F.transform(arr, lambda x, i: F.struct(x.alias("a"), F.get(arr, i + 1).alias("b")))

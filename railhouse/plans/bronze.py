@@ -31,7 +31,7 @@ def bronze_runs(runs: DataFrame) -> DataFrame:
 
 def build_bronze(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the bronze table from the fetched runs, replacing the previous one."""
-    lake = lake or Lake(spark)
+    lake = lake or Lake.for_source(spark, source_dir)
     return lake.replace_table("bronze", "bronze_runs", bronze_runs(train_runs(spark, source_dir)))
 
 

@@ -106,3 +106,253 @@ gold AS (
 GOLD_PREFIX = f"WITH {KEYED_RUNS}, {EVENTS}, {STOP_FACTS_BODY}, {TRAIN_ROUTES_BODY}, {corridor_body()}"
 
 CORRIDOR_TIMELINESS_SQL = GOLD_PREFIX + "\nSELECT * FROM gold"
+
+# Current row per run: greatest version, latest fetch breaking ties.
+CURRENT = """
+current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trainNumber, departureDate ORDER BY version DESC, fetched_at DESC) AS rn
+    FROM train_runs) WHERE rn = 1
+)"""
+
+# Events of the current runs, with position and parsed scheduled time.
+CURRENT_EVENTS = """
+cur_events AS (
+  SELECT trainNumber, departureDate, trainCategory, cancelled,
+         generate_subscripts(timeTableRows, 1) AS position, unnest(timeTableRows) AS e
+  FROM current
+)"""
+
+# Events of every fetched row, each row numbered.
+ROW_EVENTS = """
+numbered_rows AS (SELECT row_number() OVER () AS rid, * FROM train_runs),
+row_events AS (
+  SELECT rid, trainNumber, departureDate, fetched_at, version,
+         generate_subscripts(timeTableRows, 1) AS position, unnest(timeTableRows) AS e
+  FROM numbered_rows
+)"""
+
+FLAT = """trainNumber, departureDate, operatorUICCode, operatorShortCode, trainType, trainCategory,
+       commuterLineID, runningCurrently, cancelled, version, timetableType, timetableAcceptanceDate"""
+
+
+def ts(expr: str) -> str:
+    """Zoneless timestamp of a feed time string."""
+    return f"CAST(replace({expr}, 'Z', '') AS TIMESTAMP)"
+
+
+LATEST_RUN_VERSIONS_SQL = f"WITH {CURRENT} SELECT {FLAT}, fetched_at FROM current"
+
+LATEST_STAGED_RUNS_SQL = f"""
+SELECT {FLAT}, fetched_at FROM train_runs t
+WHERE fetched_at = (SELECT max(fetched_at) FROM train_runs u WHERE u.departureDate = t.departureDate)"""
+
+RUN_VERSION_HISTORY_SQL = """
+SELECT trainNumber, departureDate, count(*) AS rows, count(DISTINCT fetched_at) AS fetches,
+       count(DISTINCT version) AS versions, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       min(version) AS first_version, max(version) AS last_version, count(DISTINCT version) > 1 AS changed
+FROM train_runs GROUP BY trainNumber, departureDate"""
+
+FETCH_LOG_BY_DAY_SQL = """
+WITH d AS (SELECT departureDate, max(fetched_at) AS last FROM train_runs GROUP BY departureDate)
+SELECT CAST(t.departureDate AS DATE) AS day, count(DISTINCT fetched_at) AS fetches,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch, count(*) AS rows,
+       count(*) FILTER (WHERE fetched_at = d.last) AS latest_rows, count(DISTINCT trainNumber) AS runs,
+       CAST(floor((epoch(max(fetched_at)) - epoch(CAST(CAST(t.departureDate AS DATE) AS TIMESTAMP))) / 86400) AS INTEGER) AS days_late
+FROM train_runs t JOIN d USING (departureDate) GROUP BY t.departureDate"""
+
+_TOP = ["trainNumber", "departureDate", "operatorUICCode", "operatorShortCode", "trainType", "trainCategory",
+        "commuterLineID", "runningCurrently", "cancelled", "version", "timetableType", "timetableAcceptanceDate",
+        "timeTableRows", "fetched_at"]
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count(*) AS total, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM train_runs" for c in _TOP]
+    + [
+        f"SELECT 'timeTableRows.{f}', count(*), count(*) FILTER (WHERE e.{f} IS NULL) "
+        f"FROM (SELECT unnest(timeTableRows) AS e FROM train_runs)"
+        for f in ["stationShortCode", "scheduledTime", "actualTime", "differenceInMinutes"]
+    ]
+)
+
+VALIDATE_RUNS_SQL = """
+SELECT trainNumber, departureDate, version, fetched_at, reasons FROM (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN operatorUICCode IS NULL OR operatorShortCode IS NULL THEN 'null_operator' END,
+      CASE WHEN timetableType IS NOT NULL AND timetableType NOT IN ('ADHOC', 'REGULAR') THEN 'bad_timetable_type' END,
+      CASE WHEN timeTableRows IS NULL OR len(timeTableRows) = 0 THEN 'no_events' END,
+      CASE WHEN coalesce(list_bool_or(list_transform(timeTableRows, lambda e: e.stationShortCode IS NULL)), false) THEN 'null_station' END,
+      CASE WHEN coalesce(list_bool_or(list_transform(timeTableRows, lambda e: e.scheduledTime IS NULL)), false) THEN 'null_schedule' END
+  ], lambda r: r IS NOT NULL)) AS reasons FROM train_runs)
+WHERE len(reasons) > 0"""
+
+ACCEPTED_VALUE_VIOLATIONS_SQL = """
+SELECT timetableType, count(*) AS rows FROM train_runs
+WHERE timetableType IS NOT NULL AND timetableType NOT IN ('ADHOC', 'REGULAR') GROUP BY timetableType"""
+
+DUPLICATE_ROUTE_KEYS_SQL = f"""
+WITH {KEYED_RUNS},
+distinct_rows AS (SELECT route_sk, count(*) AS n FROM (SELECT DISTINCT * FROM keyed) GROUP BY route_sk)
+SELECT route_sk, any_value(trainNumber) AS trainNumber, any_value(departureDate) AS departureDate,
+       count(*) AS rows, count(DISTINCT fetched_at) AS fetches, count(*) - any_value(d.n) AS exact_repeats
+FROM keyed JOIN distinct_rows d USING (route_sk)
+WHERE route_sk IS NOT NULL GROUP BY route_sk HAVING count(*) > 1"""
+
+MULTI_CATEGORY_TRAINS_SQL = """
+SELECT trainNumber, categories, runs FROM (
+  SELECT trainNumber, list_sort(list(DISTINCT trainCategory) FILTER (WHERE trainCategory IS NOT NULL)) AS categories,
+         count(DISTINCT departureDate) AS runs
+  FROM train_runs GROUP BY trainNumber) WHERE len(categories) >= 2"""
+
+EVENT_ORDER_VIOLATIONS_SQL = f"""
+WITH {ROW_EVENTS},
+t AS (SELECT *, {ts('e.scheduledTime')} AS st FROM row_events),
+l AS (SELECT *, lag(st) OVER (PARTITION BY rid ORDER BY position) AS prev FROM t)
+SELECT trainNumber, departureDate, fetched_at, CAST(position AS INTEGER) AS position, st AS scheduled_time, prev AS previous_time
+FROM l WHERE st < prev"""
+
+DELAY_MISMATCH_EVENTS_SQL = f"""
+WITH {ROW_EVENTS},
+g AS (SELECT *, CAST(epoch({ts('e.actualTime')}) - epoch({ts('e.scheduledTime')}) AS BIGINT) AS gap_seconds
+      FROM row_events WHERE e.scheduledTime IS NOT NULL AND e.actualTime IS NOT NULL AND e.differenceInMinutes IS NOT NULL)
+SELECT trainNumber, departureDate, fetched_at, CAST(position AS INTEGER) AS position, e.differenceInMinutes AS differenceInMinutes, gap_seconds
+FROM g WHERE abs(gap_seconds - 60 * e.differenceInMinutes) >= 60"""
+
+STATION_DAILY_DELAYS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS}
+SELECT e.stationShortCode AS station, CAST({ts('e.scheduledTime')} AS DATE) AS day, count(*) AS arrivals,
+       count(e.differenceInMinutes) AS measured, count(*) FILTER (WHERE e.differenceInMinutes > 0) AS late,
+       avg(e.differenceInMinutes) AS mean_delay, max(e.differenceInMinutes) AS max_delay
+FROM cur_events WHERE e.type = 'ARRIVAL' AND e.stationShortCode IS NOT NULL AND e.scheduledTime IS NOT NULL
+GROUP BY 1, 2"""
+
+CAUSE_CATEGORY_COUNTS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS},
+x AS (SELECT trainNumber, departureDate, position, unnest(e.causes) AS c FROM cur_events)
+SELECT c.categoryCode AS categoryCode, max(c.categoryName) AS category_name, count(*) AS causes,
+       count(DISTINCT (trainNumber, departureDate, position)) AS events, count(DISTINCT (trainNumber, departureDate)) AS runs
+FROM x GROUP BY 1"""
+
+CANCELLATION_SHARE_BY_CATEGORY_DAY_SQL = f"""
+WITH {CURRENT}
+SELECT departureDate, trainCategory, count(*) AS runs, count(*) FILTER (WHERE cancelled) AS cancelled_runs,
+       count(*) FILTER (WHERE cancelled) / count(*) AS cancelled_share
+FROM current GROUP BY 1, 2"""
+
+OPERATOR_DAILY_RUNS_SQL = f"""
+WITH {CURRENT}
+SELECT operatorUICCode, operatorShortCode, departureDate, count(*) AS runs, count(DISTINCT trainNumber) AS trains,
+       count(*) FILTER (WHERE timetableType = 'ADHOC') AS adhoc_runs, sum(coalesce(len(timeTableRows), 0)) AS events
+FROM current GROUP BY 1, 2, 3"""
+
+OVERNIGHT_RUNS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS},
+t AS (SELECT trainNumber, departureDate, trainCategory, {ts('e.scheduledTime')} AS st FROM cur_events WHERE e.scheduledTime IS NOT NULL)
+SELECT trainNumber, departureDate, any_value(trainCategory) AS trainCategory, CAST(min(st) AS DATE) AS first_date,
+       CAST(max(st) AS DATE) AS last_date, min(st) AS first_time, max(st) AS last_time
+FROM t GROUP BY trainNumber, departureDate HAVING CAST(min(st) AS DATE) < CAST(max(st) AS DATE)"""
+
+REPEATED_STATION_VISITS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS}
+SELECT trainNumber, departureDate, e.stationShortCode AS station, count(*) AS visits,
+       list(CAST(position AS INTEGER) ORDER BY position) AS positions
+FROM cur_events
+WHERE e.stationShortCode IS NOT NULL AND (e.type = 'ARRIVAL' OR (position = 1 AND e.type = 'DEPARTURE'))
+GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+RUN_ROUTES_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS},
+r AS (
+  SELECT trainNumber, departureDate,
+         list(e.stationShortCode ORDER BY position) FILTER (WHERE position = 1 OR e.type = 'ARRIVAL') AS stations
+  FROM cur_events GROUP BY 1, 2
+)
+SELECT c.trainNumber, c.departureDate, c.trainCategory, stations[1] AS origin, stations[len(stations)] AS terminus,
+       stations, CAST(len(stations) AS INTEGER) AS stops,
+       {ts('c.timeTableRows[1].scheduledTime')} AS departure_time,
+       {ts('c.timeTableRows[len(c.timeTableRows)].scheduledTime')} AS arrival_time
+FROM current c JOIN r USING (trainNumber, departureDate)"""
+
+SEGMENT_RUN_TIMES_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS}
+SELECT from_station, to_station, count(*) AS segments, min(m) AS min_minutes, max(m) AS max_minutes, avg(m) AS mean_minutes
+FROM (SELECT a.e.stationShortCode AS from_station, b.e.stationShortCode AS to_station,
+             (epoch({ts('b.e.scheduledTime')}) - epoch({ts('a.e.scheduledTime')})) / 60.0 AS m
+      FROM cur_events a JOIN cur_events b
+        ON a.trainNumber = b.trainNumber AND a.departureDate = b.departureDate AND b.position = a.position + 1
+      WHERE a.e.type = 'DEPARTURE' AND b.e.type = 'ARRIVAL' AND a.e.stationShortCode IS NOT NULL
+        AND b.e.stationShortCode IS NOT NULL AND a.e.scheduledTime IS NOT NULL AND b.e.scheduledTime IS NOT NULL)
+GROUP BY 1, 2"""
+
+TERMINUS_DELAYS_SQL = f"""
+WITH {CURRENT}
+SELECT trainNumber, departureDate, trainCategory, l.stationShortCode AS terminus,
+       {ts('l.scheduledTime')} AS scheduled_arrival, l.differenceInMinutes AS delay, cancelled
+FROM (SELECT *, timeTableRows[len(timeTableRows)] AS l FROM current WHERE len(timeTableRows) > 0)
+WHERE l.type = 'ARRIVAL'"""
+
+DELAY_REGRESSION_FIT_SQL = f"""
+WITH {CURRENT},
+p AS (SELECT trainCategory, CAST(timeTableRows[1].differenceInMinutes AS DOUBLE) AS x,
+             CAST(timeTableRows[len(timeTableRows)].differenceInMinutes AS DOUBLE) AS y
+      FROM current
+      WHERE NOT cancelled AND len(timeTableRows) > 0 AND timeTableRows[1].type = 'DEPARTURE'
+        AND timeTableRows[len(timeTableRows)].type = 'ARRIVAL'
+        AND timeTableRows[1].differenceInMinutes IS NOT NULL
+        AND timeTableRows[len(timeTableRows)].differenceInMinutes IS NOT NULL)
+SELECT trainCategory, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN corr(x, y) * corr(x, y) END AS r2
+FROM p GROUP BY trainCategory HAVING count(*) >= 2 AND var_pop(x) > 0"""
+
+TIMETABLE_EVENTS_SQL = f"""
+WITH {ROW_EVENTS}
+SELECT trainNumber, departureDate, fetched_at, version, CAST(position AS INTEGER) AS position,
+       e.stationShortCode AS station, e.stationUICCode AS station_id, e.type AS event_type,
+       {ts('e.scheduledTime')} AS scheduled_time, {ts('e.actualTime')} AS actual_time,
+       {ts('e.liveEstimateTime')} AS live_estimate_time, e.differenceInMinutes AS delay, e.cancelled AS cancelled,
+       CAST(coalesce(len(e.causes), 0) AS INTEGER) AS cause_count
+FROM row_events"""
+
+TIMELINESS_SUMMARY_SQL = GOLD_PREFIX + """
+SELECT list_sort(list(DISTINCT train_id)) AS trains, avg(KAJ_departure_timeliness) AS departure_mean,
+       avg(HKI_arrival_timeliness) AS arrival_mean, coalesce(sum(KAJ_departure_timeliness), 0) AS departure_total,
+       coalesce(sum(HKI_arrival_timeliness), 0) AS arrival_total,
+       CAST(round_even(avg(KAJ_departure_timeliness), 0) AS BIGINT) AS departure_mean_minutes,
+       CAST(round_even(avg(HKI_arrival_timeliness), 0) AS BIGINT) AS arrival_mean_minutes
+FROM gold"""
+
+REPORT_DAILY_SERIES_SQL = GOLD_PREFIX + """
+SELECT day, train_id, avg(KAJ_departure_timeliness) AS departure_timeliness, avg(HKI_arrival_timeliness) AS arrival_timeliness
+FROM gold GROUP BY day, train_id ORDER BY day NULLS FIRST, train_id"""
+
+WORST_CORRIDOR_TRAINS_TOPK_SQL = GOLD_PREFIX + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_arrival DESC, train_id) AS INTEGER) AS rank, train_id, total_arrival, total_departure, days
+  FROM (SELECT train_id, sum(HKI_arrival_timeliness) AS total_arrival, sum(KAJ_departure_timeliness) AS total_departure, count(*) AS days
+        FROM gold GROUP BY train_id))
+WHERE rank <= 10"""
+
+WEEKLY_CORRIDOR_SUMMARY_SQL = GOLD_PREFIX + """
+SELECT train_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS days,
+       sum(KAJ_departure_timeliness) AS departure_total, sum(HKI_arrival_timeliness) AS arrival_total,
+       avg(KAJ_departure_timeliness) AS departure_mean, avg(HKI_arrival_timeliness) AS arrival_mean
+FROM gold WHERE day IS NOT NULL GROUP BY 1, 2"""
+
+CORRIDOR_TRAINS_SQL = f"""WITH {KEYED_RUNS}, {EVENTS}, {TRAIN_ROUTES_BODY}
+SELECT train_id, train_category,
+       array_to_string(list_filter(stop_names, lambda x: x IS NOT NULL), '-') AS stop_names_string,
+       CAST(len(stop_names) AS INTEGER) AS stops
+FROM (SELECT *, array_to_string(list_filter(stop_names, lambda x: x IS NOT NULL), ',') AS r FROM train_routes)
+WHERE train_category = 'Long-distance' AND (r = 'KAJPSL' OR (starts_with(r, 'KAJ,') AND ends_with(r, 'PSL')))"""
+
+STOP_CAUSE_DETAILS_SQL = f"""WITH {KEYED_RUNS}, {EVENTS}, {STOP_FACTS_BODY},
+causes AS (
+  SELECT stop_sk, flatten(list(e.causes ORDER BY position, trainNumber, departureDate, fetched_at, version)
+                          FILTER (WHERE e.causes IS NOT NULL)) AS lateness_causes
+  FROM stops_ranked GROUP BY stop_sk
+),
+x AS (SELECT f.stop_sk, f.train_id, f.station_name, unnest(c.lateness_causes) AS c
+      FROM stop_facts f JOIN causes c ON f.stop_sk IS NOT DISTINCT FROM c.stop_sk)
+SELECT stop_sk, train_id, station_name, c.id AS cause_id, c.categoryCode AS category_code,
+       c.detailedCategoryCode AS detailed_category_code, c.thirdCategoryCode AS third_category_code,
+       c.passengerTerm.en AS cause_text_en
+FROM x"""

@@ -117,7 +117,8 @@ def build_layers(spark: SparkSession, runs: DataFrame, lake: Lake | None = None)
 
 def corridor_timeliness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold for the default corridor over every fetched run, written to the gold layer."""
-    return build_layers(spark, train_runs(spark, source_dir))["corridor_timeliness"]
+    lake = Lake.for_source(spark, source_dir)
+    return build_layers(spark, train_runs(spark, source_dir), lake)["corridor_timeliness"]
 
 
 def silver_frames(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -204,12 +204,12 @@ def build_silver(spark: SparkSession, bronze: DataFrame, lake: Lake | None = Non
 
 def stop_facts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver stop facts over every fetched run; the written table also keeps causes."""
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, source_dir)
     facts = lake.replace_table("silver", "stop_facts", stop_facts(bronze_runs(train_runs(spark, source_dir))))
     return facts.select(*STOP_FACT_COLUMNS)
 
 
 def train_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver train dimension over every fetched run."""
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, source_dir)
     return lake.replace_table("silver", "train_routes", train_routes(bronze_runs(train_runs(spark, source_dir))))

@@ -8,6 +8,9 @@ catalog entry is (re)pointed at it, so ad-hoc SQL sees the new data at once.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.config import lake_root
@@ -21,6 +24,18 @@ class Lake:
         self.root = (root or lake_root(spark)).rstrip("/")
         self.prefix = prefix
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str) -> "Lake":
+        """The lake built from one source folder, kept apart from other sources' lakes.
+
+        Incremental state (staged days, processed fetches, merged batches)
+        belongs to the source it came from, so two sources never share it.
+        """
+        clean = source_dir.rstrip("/")
+        tag = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1])
+        digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+        return cls(spark, root=f"{lake_root(spark)}/{tag}-{digest}")
+
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
 
