@@ -356,3 +356,30 @@ SELECT stop_sk, train_id, station_name, c.id AS cause_id, c.categoryCode AS cate
        c.detailedCategoryCode AS detailed_category_code, c.thirdCategoryCode AS third_category_code,
        c.passengerTerm.en AS cause_text_en
 FROM x"""
+
+VALID_REQUESTS = """
+valid_requests AS (
+  SELECT request_id, TRY_CAST(start_date AS DATE) AS s, TRY_CAST(end_date AS DATE) AS e
+  FROM fetch_requests
+  WHERE regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+spine AS (
+  SELECT request_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM valid_requests WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e
+)"""
+
+DATE_SPINE_SQL = f"WITH {VALID_REQUESTS} SELECT request_id, day FROM spine"
+
+MISSING_FEED_DAYS_SQL = f"""WITH {VALID_REQUESTS}
+SELECT day, count(*) AS requests FROM spine
+WHERE day NOT IN (SELECT CAST(departureDate AS DATE) FROM train_runs)
+GROUP BY day"""
+
+STAGE_FEED_DAYS_SQL = f"""WITH {VALID_REQUESTS}
+SELECT CAST(feed_date AS DATE) AS day, strftime(CAST(feed_date AS DATE), '%Y') AS year,
+       strftime(CAST(feed_date AS DATE), '%m') AS month,
+       strftime(CAST(feed_date AS DATE), '%Y/%m/%Y-%m-%d.json') AS path,
+       CAST(count(*) AS INTEGER) AS pages, sum(length(body)) AS payload_chars
+FROM feed_pages WHERE CAST(feed_date AS DATE) IN (SELECT day FROM spine)
+GROUP BY 1, 2, 3, 4"""
