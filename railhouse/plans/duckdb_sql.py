@@ -383,3 +383,86 @@ SELECT CAST(feed_date AS DATE) AS day, strftime(CAST(feed_date AS DATE), '%Y') A
        CAST(count(*) AS INTEGER) AS pages, sum(length(body)) AS payload_chars
 FROM feed_pages WHERE CAST(feed_date AS DATE) IN (SELECT day FROM spine)
 GROUP BY 1, 2, 3, 4"""
+
+STATION_HOURLY_DELAYS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS}
+SELECT e.stationShortCode AS station, date_trunc('hour', {ts('e.scheduledTime')}) AS hour, count(*) AS arrivals,
+       count(e.differenceInMinutes) AS measured, avg(e.differenceInMinutes) AS mean_delay
+FROM cur_events WHERE e.type = 'ARRIVAL' AND e.stationShortCode IS NOT NULL AND e.scheduledTime IS NOT NULL
+GROUP BY 1, 2"""
+
+# Gold over the latest fetch of each day.
+INCREMENTAL_REFRESH_SQL = CORRIDOR_TIMELINESS_SQL.replace(
+    "FROM train_runs\n)",
+    "FROM train_runs t WHERE fetched_at = (SELECT max(fetched_at) FROM train_runs u WHERE u.departureDate = t.departureDate)\n)",
+    1,
+)
+
+
+def _checks(select_status: bool) -> list[tuple[str, str, str, str, str]]:
+    """(layer, table, column, check, SQL giving the failure count) for the 23 declared checks."""
+    acc = "('ADHOC', 'REGULAR')"
+    out = []
+    for c in ["route_sk", "trainNumber", "operatorUICCode", "operatorShortCode"]:
+        out.append(("bronze", "bronze_runs", c, "not_null", f"SELECT count(*) FILTER (WHERE {c} IS NULL) FROM keyed"))
+    out.append(("bronze", "bronze_runs", "route_sk", "unique",
+                "SELECT count(*) FROM (SELECT route_sk FROM keyed WHERE route_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+    out.append(("bronze", "bronze_runs", "timetableType", "accepted_values",
+                f"SELECT count(DISTINCT timetableType) FILTER (WHERE timetableType NOT IN {acc}) FROM keyed"))
+    for c in ["stop_sk", "train_id", "station_id", "station_name"]:
+        out.append(("silver", "stop_facts", c, "not_null", f"SELECT count(*) FILTER (WHERE {c} IS NULL) FROM stop_facts"))
+    out.append(("silver", "stop_facts", "stop_sk", "unique",
+                "SELECT count(*) FROM (SELECT stop_sk FROM stop_facts WHERE stop_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+    for c in ["train_id", "train_category", "operator_id", "operator_code", "stop_ids", "stop_names"]:
+        out.append(("silver", "train_routes", c, "not_null", f"SELECT count(*) FILTER (WHERE {c} IS NULL) FROM train_routes"))
+    out.append(("silver", "train_routes", "stop_names_string", "not_null",
+                "SELECT count(*) FILTER (WHERE array_to_string(list_filter(stop_names, lambda x: x IS NOT NULL), '-') IS NULL) FROM train_routes"))
+    out.append(("silver", "train_routes", "timetable_type", "accepted_values",
+                f"SELECT count(DISTINCT timetable_type) FILTER (WHERE timetable_type NOT IN {acc}) FROM train_routes"))
+    for c in ["train_id", "day", "KAJ_departure_timeliness", "HKI_arrival_timeliness"]:
+        out.append(("gold", "corridor_timeliness", c, "not_null", f"SELECT count(*) FILTER (WHERE {c} IS NULL) FROM gold"))
+    return out
+
+
+QUALITY_REPORT_SQL = GOLD_PREFIX + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{k}' AS check_name, ({q}) AS failures, ({q}) = 0 AS passed"
+    for _, t, c, k, q in _checks(False)
+)
+
+# Full refresh: the layers over each day's latest fetch; a layer's checks are
+# skipped when a check on a layer it reads failed.
+_STAGED_PREFIX = GOLD_PREFIX.replace(
+    "FROM train_runs\n)",
+    "FROM train_runs t WHERE fetched_at = (SELECT max(fetched_at) FROM train_runs u WHERE u.departureDate = t.departureDate)\n)",
+    1,
+)
+_RESULTS = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{t}' AS table_name, '{c}' AS column_name, '{k}' AS check_name, ({q}) AS failures"
+    for layer, t, c, k, q in _checks(True)
+)
+FULL_REFRESH_SQL = _STAGED_PREFIX + f""",
+results AS ({_RESULTS}),
+layer_ok AS (
+  SELECT bool_and(failures = 0) FILTER (WHERE layer = 'bronze') AS bronze_ok,
+         bool_and(failures = 0) FILTER (WHERE layer IN ('bronze', 'silver')) AS silver_ok
+  FROM results
+)
+SELECT layer, table_name, column_name, check_name,
+       CASE WHEN (layer = 'silver' AND NOT bronze_ok) OR (layer = 'gold' AND NOT silver_ok) THEN 'skipped'
+            WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status,
+       CASE WHEN (layer = 'silver' AND NOT bronze_ok) OR (layer = 'gold' AND NOT silver_ok) THEN NULL
+            ELSE failures END AS failures
+FROM results, layer_ok"""
+
+CORRIDOR_TIMELINESS_ALL_SQL = f"""WITH {KEYED_RUNS}, {EVENTS}, {STOP_FACTS_BODY}, {TRAIN_ROUTES_BODY},
+routes AS (SELECT *, array_to_string(list_filter(stop_names, lambda x: x IS NOT NULL), ',') AS r FROM train_routes),
+qual AS (
+  SELECT DISTINCT c.corridor_id, t.train_id, c.origin, c.destination
+  FROM routes t JOIN corridors c ON t.train_category = c.train_category
+  WHERE t.r = c.origin || c.destination OR (starts_with(t.r, c.origin || ',') AND ends_with(t.r, c.destination))
+)
+SELECT corridor_id, f.train_id, CAST(coalesce(arrival_schedule, departure_schedule) AS DATE) AS day,
+       max(CASE WHEN station_name = origin THEN coalesce(departure_lateness, 0) ELSE 0 END) AS departure_timeliness,
+       max(CASE WHEN station_name = destination THEN coalesce(arrival_lateness, 0) ELSE 0 END) AS arrival_timeliness
+FROM stop_facts f JOIN qual q ON f.train_id = q.train_id
+GROUP BY 1, 2, 3"""
