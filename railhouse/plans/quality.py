@@ -115,4 +115,4 @@ def full_refresh(spark: SparkSession, runs: DataFrame, lake: Lake) -> DataFrame:
 
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the lake from every fetched row; one row per declared check."""
-    return full_refresh(spark, train_runs(spark, source_dir), Lake.for_source(spark, source_dir))
+    return full_refresh(spark, train_runs(spark, source_dir), Lake.for_source(spark, source_dir, "full_refresh"))

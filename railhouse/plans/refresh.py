@@ -33,7 +33,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> DataFram
 
 def incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the fetches not yet processed, then return the refreshed gold table."""
-    lake = Lake.for_source(spark, source_dir)
+    lake = Lake.for_source(spark, source_dir, "incremental")
     runs = train_runs(spark, source_dir)
     batch = new_fetches(spark, runs, lake)
     if batch.isEmpty() and read_staging(spark, lake) is not None:

@@ -25,16 +25,17 @@ class Lake:
         self.prefix = prefix
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str) -> "Lake":
-        """The lake built from one source folder, kept apart from other sources' lakes.
+    def for_source(cls, spark: SparkSession, source_dir: str, job: str = "layers") -> "Lake":
+        """The lake a job builds from one source folder, kept apart from other lakes.
 
         Incremental state (staged days, processed fetches, merged batches)
-        belongs to the source it came from, so two sources never share it.
+        belongs to the source and job it came from, so two sources or two
+        jobs with their own state never share it.
         """
         clean = source_dir.rstrip("/")
         tag = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1])
         digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
-        return cls(spark, root=f"{lake_root(spark)}/{tag}-{digest}")
+        return cls(spark, root=f"{lake_root(spark)}/{tag}-{digest}/{job}", prefix=f"rail_{job}")
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -51,23 +52,19 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
-        return self.register(layer, name)
+        self.register(layer, name)
+        return self.read(layer, name)
 
-    def register(self, layer: str, name: str) -> DataFrame:
-        """Point the catalog entry of a layer table at its folder and return the table."""
+    def register(self, layer: str, name: str) -> None:
+        """Point the catalog entry of a layer table at this lake's folder.
+
+        The entry is external: dropping it to re-point it never touches data.
+        """
         db = self.database(layer)
         full = self.table_name(layer, name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        if self.spark.catalog.tableExists(full):
-            self.spark.catalog.refreshTable(full)
-        else:
-            self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet")
-            if self.spark.table(full).schema.fieldNames() and self._is_partitioned(full):
-                self.spark.sql(f"MSCK REPAIR TABLE {full}")
-        return self.spark.table(full)
-
-    def _is_partitioned(self, full: str) -> bool:
-        return any(c.isPartition for c in self.spark.catalog.listColumns(full))
+        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet")
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Read a layer table straight from its folder."""
