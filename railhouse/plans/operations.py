@@ -38,6 +38,19 @@ def station_daily_delays(current: DataFrame) -> DataFrame:
     )
 
 
+def station_hourly_delays(current: DataFrame) -> DataFrame:
+    """Per station and hour of scheduled arrival: arrivals, measured arrivals and mean delay."""
+    ev = explode_events(current, ["stationShortCode", "type", "scheduledTime", "differenceInMinutes"]).filter(
+        (F.col("type") == "ARRIVAL") & F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull()
+    )
+    ts = zoneless("scheduledTime")
+    hour = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts))
+    d = F.col("differenceInMinutes")
+    return ev.groupBy(F.col("stationShortCode").alias("station"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count(d).alias("measured"), F.avg(d).alias("mean_delay")
+    )
+
+
 def cause_category_counts(current: DataFrame) -> DataFrame:
     """Per cause category code: causes, events and runs that carry one, and a category name."""
     ev = explode_events(current, ["causes"], keep=["trainNumber", "departureDate"], position="event_pos")
@@ -284,6 +297,12 @@ def station_daily_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_daily_delays(_current(spark, source_dir, [], ["stationShortCode", "type", "scheduledTime", "differenceInMinutes"]))
 
 
+def station_hourly_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_hourly_delays(
+        _current(spark, source_dir, [], ["stationShortCode", "type", "scheduledTime", "differenceInMinutes"])
+    )
+
+
 def cause_category_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = train_runs(spark, source_dir)
     ev = F.col("timeTableRows")
