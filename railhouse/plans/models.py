@@ -117,7 +117,7 @@ def run_examples(current: DataFrame) -> DataFrame:
         _as_text("timetableType"),
         _as_text("operatorShortCode"),
         F.dayofweek(F.to_date("departureDate")).cast("string").alias("weekday_s"),
-        F.when(has_events, F.hour(first)).otherwise(F.lit(-1)).cast("double").alias("start_hour"),
+        F.coalesce(F.when(has_events, F.hour(first)), F.lit(-1)).cast("double").alias("start_hour"),
         F.when(has_events, F.size(ev)).otherwise(F.lit(0)).cast("double").alias("events"),
     )
 
