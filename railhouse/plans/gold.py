@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions import route_matches, route_string, utc_date
 from railhouse.plans.bronze import bronze_runs
-from railhouse.plans.silver import stop_facts, train_routes
+from railhouse.plans.silver import order_columns, aggregate_stops, stop_events, stop_facts, train_routes
 from railhouse.sources.lake import Lake
 from railhouse.sources.tables import read_table, train_runs
 
@@ -67,6 +67,46 @@ def corridor_timeliness(
     )
 
 
+def candidate_trains(bronze: DataFrame, origin: str, category: str) -> DataFrame:
+    """Train numbers that can qualify for a corridor: a superset, cheap to find.
+
+    A qualifying train has a row of the corridor's category, and its route
+    string starts with the origin, so some event's station code starts with
+    the origin. Both conditions are checked with narrow scans and distinct
+    train numbers; the exact rule is applied afterwards on these trains only.
+    """
+    with_category = bronze.filter(F.col("trainCategory") == F.lit(category)).select("trainNumber").distinct()
+    stations = F.col("timeTableRows")["stationShortCode"]
+    at_origin = (
+        bronze.filter(F.exists(stations, lambda s: s.startswith(F.lit(origin))))
+        .select("trainNumber")
+        .distinct()
+    )
+    return with_category.join(at_origin, "trainNumber", "left_semi")
+
+
+def corridor_timeliness_from_bronze(
+    bronze: DataFrame,
+    origin: str = DEFAULT_ORIGIN,
+    destination: str = DEFAULT_DESTINATION,
+    category: str = DEFAULT_CATEGORY,
+) -> DataFrame:
+    """Gold straight from bronze, doing the per-stop and per-train work only for candidate trains.
+
+    Equal to ``corridor_timeliness(stop_facts(bronze), train_routes(bronze))``:
+    every row of a candidate train is kept, so its stops and route are exact,
+    and the one stop that mixes trains (events with a NULL key) is collapsed
+    over all of bronze.
+    """
+    candidates = candidate_trains(bronze, origin, category)
+    subset = bronze.join(candidates, "trainNumber", "left_semi")
+    order_cols = order_columns(bronze)
+    keyed = aggregate_stops(stop_events(subset).filter(F.col("stop_sk").isNotNull()), order_cols)
+    null_keyed = aggregate_stops(stop_events(bronze).filter(F.col("stop_sk").isNull()), order_cols)
+    facts = keyed.unionByName(null_keyed)
+    return corridor_timeliness(facts, train_routes(subset), origin, destination, category)
+
+
 def corridor_timeliness_all(facts: DataFrame, routes: DataFrame, corridors: DataFrame) -> DataFrame:
     """Gold for every corridor at once, one row per (corridor, train, day).
 
@@ -99,14 +139,20 @@ def build_gold(spark: SparkSession, facts: DataFrame, routes: DataFrame, lake: L
     return lake.replace_table("gold", "corridor_timeliness", corridor_timeliness(facts, routes))
 
 
-def build_layers(spark: SparkSession, runs: DataFrame, lake: Lake | None = None) -> dict[str, DataFrame]:
+def build_layers(
+    spark: SparkSession, runs: DataFrame, lake: Lake | None = None, write_bronze: bool = True
+) -> dict[str, DataFrame]:
     """Write bronze, both silver tables and gold from fetched runs; return them read back.
 
     Each layer is read back from its written table before the next one is
-    built, so no layer is computed twice and lineage stays short.
+    built, so no layer is computed twice and lineage stays short. With
+    ``write_bronze=False`` bronze stays a plan over the runs (it is the runs
+    plus a key, so reading it costs the same as reading a copy of it).
     """
     lake = lake or Lake(spark)
-    bronze = lake.replace_table("bronze", "bronze_runs", bronze_runs(runs))
+    bronze = (
+        lake.replace_table("bronze", "bronze_runs", bronze_runs(runs)) if write_bronze else bronze_runs(runs)
+    )
     facts, routes = (
         lake.replace_table("silver", "stop_facts", stop_facts(bronze)),
         lake.replace_table("silver", "train_routes", train_routes(bronze)),
@@ -118,7 +164,8 @@ def build_layers(spark: SparkSession, runs: DataFrame, lake: Lake | None = None)
 def corridor_timeliness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold for the default corridor over every fetched run, written to the gold layer."""
     lake = Lake.for_source(spark, source_dir)
-    return build_layers(spark, train_runs(spark, source_dir), lake)["corridor_timeliness"]
+    gold = corridor_timeliness_from_bronze(bronze_runs(train_runs(spark, source_dir)))
+    return lake.replace_table("gold", "corridor_timeliness", gold)
 
 
 def silver_frames(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -16,9 +16,9 @@ from railhouse.plans.gold import (
     DEFAULT_CATEGORY,
     DEFAULT_DESTINATION,
     DEFAULT_ORIGIN,
-    corridor_timeliness,
+    candidate_trains,
+    corridor_timeliness_from_bronze,
     qualifying_routes,
-    silver_frames,
 )
 from railhouse.plans.silver import stop_facts, train_routes
 from railhouse.sources.tables import train_runs
@@ -117,8 +117,7 @@ def preview_runs(bronze: DataFrame, n: int = 5) -> DataFrame:
 
 
 def _gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    facts, routes = silver_frames(spark, source_dir)
-    return corridor_timeliness(facts, routes)
+    return corridor_timeliness_from_bronze(bronze_runs(train_runs(spark, source_dir)))
 
 
 def timeliness_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,7 +137,9 @@ def weekly_corridor_summary_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def corridor_trains_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corridor_trains(train_routes(bronze_runs(train_runs(spark, source_dir))))
+    bronze = bronze_runs(train_runs(spark, source_dir))
+    subset = bronze.join(candidate_trains(bronze, DEFAULT_ORIGIN, DEFAULT_CATEGORY), "trainNumber", "left_semi")
+    return corridor_trains(train_routes(subset))
 
 
 def stop_cause_details_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,10 +45,20 @@ TRAIN_ROUTE_COLUMNS = [
 ]
 
 
-def _order_cols(bronze: DataFrame) -> list[str]:
+def order_columns(bronze: DataFrame) -> list[str]:
     return [c for c in ["trainNumber", "departureDate", "fetched_at", "version"] if c in bronze.columns]
 
 
+def stop_events(bronze: DataFrame) -> DataFrame:
+    """Events of bronze runs with their stop key and ordering columns."""
+    order_cols = order_columns(bronze)
+    return explode_events(
+        bronze,
+        ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes", "causes"],
+        keep=["route_sk", *order_cols],
+    ).withColumn("stop_sk", surrogate_key("route_sk", "stationShortCode"))
+
+
 def stop_facts(bronze: DataFrame) -> DataFrame:
     """One row per run and station (``stop_sk``), arrival and departure pivoted.
 
@@ -61,12 +71,11 @@ def stop_facts(bronze: DataFrame) -> DataFrame:
     Events whose station or run key is NULL share one NULL-keyed stop.
     The aggregation is a single hash aggregate with map-side partial merge.
     """
-    order_cols = _order_cols(bronze)
-    ev = explode_events(
-        bronze,
-        ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes", "causes"],
-        keep=["route_sk", *order_cols],
-    ).withColumn("stop_sk", surrogate_key("route_sk", "stationShortCode"))
+    return aggregate_stops(stop_events(bronze), order_columns(bronze))
+
+
+def aggregate_stops(ev: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Collapse stop events (from ``stop_events``) to one row per ``stop_sk``."""
     order = F.struct("position", *order_cols)
     is_arr = F.col("type") == "ARRIVAL"
     is_dep = F.col("type") == "DEPARTURE"

@@ -89,3 +89,16 @@ def test_results_do_not_depend_on_input_order_or_partitions(spark):
         a = build(runs).drop("lateness_causes") if "lateness_causes" in build(runs).columns else build(runs)
         b = build(shuffled).drop("lateness_causes") if "lateness_causes" in build(shuffled).columns else build(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_candidate_filtered_gold_equals_full_definition(spark, data_dir):
+    from railhouse.plans.gold import corridor_timeliness_from_bronze
+    from railhouse.sources.tables import read_table, train_runs
+
+    source = f"{data_dir}/odd"
+    bronze = bronze_runs(train_runs(spark, source))
+    facts, routes = stop_facts(bronze), train_routes(bronze)
+    for c in read_table(spark, source, "corridors").collect():
+        full = corridor_timeliness(facts, routes, c.origin, c.destination, c.train_category)
+        fast = corridor_timeliness_from_bronze(bronze, c.origin, c.destination, c.train_category)
+        assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0, c
