@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railhouse.functions import epoch_seconds, surrogate_key, zoneless
+from railhouse.functions import surrogate_key, zoneless
 from railhouse.operators.events import explode_events
 from railhouse.plans.bronze import bronze_runs
 from railhouse.sources.lake import Lake
@@ -30,9 +30,6 @@ STOP_FACT_COLUMNS = [
     "departure_actual",
 ]
 
-# Bucket of events with no scheduled time; sorts after every real hour.
-NO_TIME_BUCKET = 2**62
-
 TRAIN_ROUTE_COLUMNS = [
     "train_id",
     "train_category",
@@ -117,34 +114,34 @@ def number_train_events(bronze: DataFrame, fields: list[str], run_cols: list[str
     """Number each train's events across all its rows and days, from 1.
 
     Order: scheduled time (NULLs last), departure date, fetch time, version,
-    array position. Ranking is done in two levels so that a train with a huge
-    history is not sorted in one task: events are ranked inside (train, hour of
-    scheduled time) buckets, and each bucket's offset is the running total of
-    the train's earlier bucket sizes, taken from a small per-bucket count table.
+    array position. Ranking is a distributed prefix count, so neither a train
+    with a huge history nor a run repeated many times is sorted in one task:
+
+    1. a range-partitioned shuffle on (train, order) -- Spark samples the key
+       distribution, so a hot train spans many partitions; a row id from the
+       scan breaks ties between identical copies so they can split too;
+    2. events are numbered inside each (partition, train) piece;
+    3. each piece's offset is the running total of the same train's pieces in
+       earlier partitions, from a per-piece count table (at most partitions x
+       trains rows).
     """
     order_cols = [c for c in ["departureDate", "fetched_at", "version"] if c in bronze.columns]
-    ev = explode_events(bronze, fields, keep=["trainNumber", *order_cols, *run_cols]).withColumn(
-        "_ts", zoneless("scheduledTime")
-    )
-    # Hour number since the epoch; events without a time share the last bucket.
-    ev = ev.withColumn(
-        "_bucket", F.coalesce(F.floor(epoch_seconds("_ts") / 3600), F.lit(NO_TIME_BUCKET)).cast("long")
-    )
-    local = Window.partitionBy("trainNumber", "_bucket").orderBy("_ts", *order_cols, "position")
-    ev = ev.withColumn("_local", F.row_number().over(local))
-    counts = ev.groupBy("trainNumber", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = (
-        Window.partitionBy("trainNumber")
-        .orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        "trainNumber", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    ev = (
+        explode_events(bronze, fields, keep=["trainNumber", *order_cols, *run_cols])
+        .withColumn("_ts", zoneless("scheduledTime"))
+        .withColumn("_tie", F.monotonically_increasing_id())
     )
+    within = [F.col("_ts").asc_nulls_last(), *[F.col(c).asc() for c in order_cols], F.col("position").asc(), F.col("_tie").asc()]
+    ranged = ev.repartitionByRange(F.col("trainNumber").asc(), *within).withColumn("_piece", F.spark_partition_id())
+    local = Window.partitionBy("_piece", "trainNumber").orderBy(*within)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    pieces = numbered.groupBy("_piece", "trainNumber").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("trainNumber").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_piece", "trainNumber", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        ev.join(offsets, on=["trainNumber", "_bucket"], how="inner")
+        numbered.join(offsets, on=["_piece", "trainNumber"], how="inner")
         .withColumn("event_no", (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_local", "_offset", "_bucket", "_ts")
+        .drop("_local", "_offset", "_piece", "_ts", "_tie")
     )
 
 
