@@ -49,14 +49,9 @@ def _complete_array(body: F.Column) -> F.Column:
 def page_elements(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Split page bodies into elements: ``keep`` columns, ``element`` (1-based) and raw ``text``.
 
-    Also adds ``_array_ok`` per page (the body is one complete JSON array).
     Pages whose body is ``[]`` or unparsable give no element rows.
     """
-    parsed = pages.select(
-        *keep,
-        F.from_json("body", T.ArrayType(T.StringType())).alias("_els"),
-        _complete_array(F.col("body")).alias("_complete"),
-    )
+    parsed = pages.select(*keep, F.from_json("body", T.ArrayType(T.StringType())).alias("_els"))
     return parsed.select(
         *keep,
         F.posexplode("_els").alias("_pos", "text"),
