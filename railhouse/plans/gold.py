@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railhouse.config import cut_lineage
 from railhouse.functions import route_matches, route_string, utc_date
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.silver import order_columns, aggregate_stops, stop_events, stop_facts, train_routes
@@ -98,7 +99,7 @@ def corridor_timeliness_from_bronze(
     and the one stop that mixes trains (events with a NULL key) is collapsed
     over all of bronze.
     """
-    candidates = candidate_trains(bronze, origin, category)
+    candidates = cut_lineage(candidate_trains(bronze, origin, category))
     subset = bronze.join(candidates, "trainNumber", "left_semi")
     order_cols = order_columns(bronze)
     keyed = aggregate_stops(stop_events(subset).filter(F.col("stop_sk").isNotNull()), order_cols)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railhouse.config import cut_lineage
 from railhouse.plans.bronze import BRONZE_COLUMNS, bronze_runs
 from railhouse.plans.gold import (
     DEFAULT_CATEGORY,
@@ -138,7 +139,8 @@ def weekly_corridor_summary_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def corridor_trains_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze = bronze_runs(train_runs(spark, source_dir))
-    subset = bronze.join(candidate_trains(bronze, DEFAULT_ORIGIN, DEFAULT_CATEGORY), "trainNumber", "left_semi")
+    candidates = cut_lineage(candidate_trains(bronze, DEFAULT_ORIGIN, DEFAULT_CATEGORY))
+    subset = bronze.join(candidates, "trainNumber", "left_semi")
     return corridor_trains(train_routes(subset))
 
 

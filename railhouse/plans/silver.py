@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railhouse.config import cut_lineage
 from railhouse.functions import surrogate_key, zoneless
 from railhouse.operators.events import explode_events
 from railhouse.plans.bronze import bronze_runs
@@ -124,6 +125,10 @@ def number_train_events(bronze: DataFrame, fields: list[str], run_cols: list[str
     3. each piece's offset is the running total of the same train's pieces in
        earlier partitions, from a per-piece count table (at most partitions x
        trains rows).
+
+    The locally numbered events are checkpointed before the counts are taken:
+    both steps must see the same range split, and a second execution of the
+    range shuffle would sample its bounds anew.
     """
     order_cols = [c for c in ["departureDate", "fetched_at", "version"] if c in bronze.columns]
     ev = (
@@ -134,7 +139,7 @@ def number_train_events(bronze: DataFrame, fields: list[str], run_cols: list[str
     within = [F.col("_ts").asc_nulls_last(), *[F.col(c).asc() for c in order_cols], F.col("position").asc(), F.col("_tie").asc()]
     ranged = ev.repartitionByRange(F.col("trainNumber").asc(), *within).withColumn("_piece", F.spark_partition_id())
     local = Window.partitionBy("_piece", "trainNumber").orderBy(*within)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    numbered = cut_lineage(ranged.withColumn("_local", F.row_number().over(local)))
     pieces = numbered.groupBy("_piece", "trainNumber").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("trainNumber").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select("_piece", "trainNumber", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
