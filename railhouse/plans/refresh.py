@@ -1,41 +1,174 @@
-"""Incremental refresh: apply newly fetched days and rebuild the layers.
-
-A daily run takes the fetched rows whose fetch is not yet in the processed
-log, stages them (a later fetch of a day replaces that day's staged rows; an
-older one is ignored), and rebuilds bronze, silver and gold from staging.
-Because staging only ever keeps each day's latest fetch and the log skips
-fetches already applied, running a batch twice or resuming after a stop
-gives the same tables.
+"""Incremental refresh: apply newly fetched days and refresh only what they change.
+
+A batch of fetched rows replaces the staged days for which it brings a later
+fetch. The layers then change as follows, and nothing else is rewritten:
+
+- bronze and stop facts are stored by departure day, and a stop belongs to
+  one run and so to one day: only the replaced days' folders are rewritten;
+- events whose stop key is NULL share one stop across all days; they are kept
+  per day and collapsed when the table is read (they are rare);
+- a train's route and its gold rows depend on that train's rows only, so
+  they are recomputed for the affected trains (those with rows on a replaced
+  day before or after the batch, plus the trains of the NULL-keyed stop) and
+  recorded under the batch id; a train's current rows are those of the
+  latest batch that touched it.
+
+Steps run in an order that makes a rerun after a stop safe: the layers are
+written before staging, and staging before the processed-fetch log. A rerun
+before staging recomputes the same changes; a rerun after it finds nothing
+new to stage. Fetches already logged are skipped, so repeating a batch
+changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railhouse.plans.gold import build_layers
+from railhouse.config import cut_lineage
+from railhouse.plans.bronze import bronze_runs
+from railhouse.plans.gold import GOLD_COLUMNS, corridor_timeliness
+from railhouse.plans.silver import aggregate_stops, order_columns, stop_events, train_routes
+from railhouse.schema import FETCHED_RUN_SCHEMA
 from railhouse.sources.lake import Lake
-from railhouse.sources.staging import apply_fetch_batch, processed_fetches, read_staging
+from railhouse.sources.staging import log_fetches, read_staging, staging_winners, write_staged_days
 from railhouse.sources.tables import train_runs
 
+DAY = "stage_day"
+BATCH = "batch_id"
+
+
+class IncrementalLayers:
+    """Bronze, silver and gold kept current batch by batch in one lake."""
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark = spark
+        self.lake = lake
+        self.bronze_dir = lake.path("bronze", "bronze_runs")
+        self.facts_dir = lake.path("silver", "stop_facts_by_day")
+        self.null_events_dir = lake.path("silver", "null_key_stop_events")
+        self.routes_dir = lake.path("silver", "train_routes_by_batch")
+        self.gold_dir = lake.path("gold", "corridor_timeliness_by_batch")
+        self.touched_dir = lake.path("gold", "touched_trains_by_batch")
+
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    @staticmethod
+    def _write_days(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+
+    @staticmethod
+    def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(BATCH).parquet(path)
+
+    def _with_markers(self, rows: DataFrame, days: DataFrame) -> DataFrame:
+        """Add one marker row per replaced day so that a day left empty is still rewritten."""
+        markers = days.select(F.col("departureDate").alias(DAY), F.lit(True).alias("_marker"))
+        return rows.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+
+    def bronze(self) -> DataFrame | None:
+        b = self._read(self.bronze_dir)
+        return None if b is None else b.filter(~F.col("_marker")).drop("_marker", DAY)
+
+    def null_stop(self) -> DataFrame | None:
+        ev = self._read(self.null_events_dir)
+        if ev is None:
+            return None
+        ev = ev.filter(~F.col("_marker")).drop("_marker", DAY)
+        return aggregate_stops(ev, ["trainNumber", "departureDate", "fetched_at", "version"])
 
-def new_fetches(spark: SparkSession, runs: DataFrame, lake: Lake) -> DataFrame:
-    """Rows of ``runs`` whose fetch has not been applied yet."""
-    log = processed_fetches(spark, lake)
-    return runs if log is None else runs.join(log.select("fetched_at").distinct(), "fetched_at", "left_anti")
+    def stop_facts(self) -> DataFrame | None:
+        facts = self._read(self.facts_dir)
+        if facts is None:
+            return None
+        keyed = facts.filter(~F.col("_marker")).drop("_marker", DAY)
+        null = self.null_stop()
+        return keyed if null is None else keyed.unionByName(null)
+
+    def _latest(self, path: str) -> DataFrame | None:
+        rows, touched = self._read(path), self._read(self.touched_dir)
+        if rows is None or touched is None:
+            return None
+        latest = touched.groupBy("train_id").agg(F.max(BATCH).alias(BATCH))
+        return rows.join(latest, ["train_id", BATCH], "left_semi").drop(BATCH)
+
+    def train_routes(self) -> DataFrame | None:
+        return self._latest(self.routes_dir)
+
+    def gold(self) -> DataFrame:
+        g = self._latest(self.gold_dir)
+        if g is None:
+            return self.spark.createDataFrame(
+                [], "train_id bigint, day date, KAJ_departure_timeliness bigint, HKI_arrival_timeliness bigint"
+            )
+        return g.select(*GOLD_COLUMNS)
+
+    def _null_train(self) -> DataFrame:
+        null = self.null_stop()
+        if null is None:
+            return self.spark.createDataFrame([], "trainNumber bigint")
+        return null.select(F.col("train_id").alias("trainNumber"))
+
+    def _next_batch_id(self) -> int:
+        touched = self._read(self.touched_dir)
+        if touched is None:
+            return 0
+        return (touched.agg(F.max(BATCH)).first()[0] or 0) + 1
+
+    def apply(self, batch: DataFrame) -> int:
+        """Apply one batch of fetched rows; return the number of replaced days."""
+        winners = staging_winners(self.spark, batch, self.lake)
+        days = cut_lineage(winners.select("departureDate").distinct())
+        n_days = days.count()
+        if n_days == 0:
+            log_fetches(batch, self.lake)
+            return 0
+        staged = read_staging(self.spark, self.lake)
+        before = winners.select("trainNumber")
+        if staged is not None:
+            before = before.unionByName(staged.join(days, "departureDate", "left_semi").select("trainNumber"))
+        affected = cut_lineage(before.unionByName(self._null_train()).distinct())
+
+        new_bronze = bronze_runs(winners).withColumn(DAY, F.col("departureDate"))
+        self._write_days(self._with_markers(new_bronze, days), self.bronze_dir)
+        ev = stop_events(bronze_runs(winners))
+        keyed = aggregate_stops(ev.filter(F.col("stop_sk").isNotNull()), order_columns(winners), ["departureDate"])
+        self._write_days(self._with_markers(keyed.withColumnRenamed("departureDate", DAY), days), self.facts_dir)
+        null_events = ev.filter(F.col("stop_sk").isNull()).withColumn(DAY, F.col("departureDate"))
+        self._write_days(self._with_markers(null_events, days), self.null_events_dir)
+        affected = cut_lineage(affected.unionByName(self._null_train()).distinct())
+
+        batch_id = self._next_batch_id()
+        subset = self.bronze().join(affected, "trainNumber", "left_semi")
+        routes = cut_lineage(train_routes(subset))
+        facts = self.stop_facts().join(affected.select(F.col("trainNumber").alias("train_id")), "train_id", "left_semi")
+        self._write_batch(routes, self.routes_dir, batch_id)
+        self._write_batch(corridor_timeliness(facts, routes), self.gold_dir, batch_id)
+        self._write_batch(affected.select(F.col("trainNumber").alias("train_id")), self.touched_dir, batch_id)
+
+        write_staged_days(winners, self.lake)
+        log_fetches(batch, self.lake)
+        return n_days
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> DataFrame:
-    """Stage one batch of fetched rows, rebuild every layer from staging, return gold."""
-    apply_fetch_batch(spark, batch, lake)
-    staged = read_staging(spark, lake)
-    return build_layers(spark, staged, lake)["corridor_timeliness"]
+    """Apply one batch of fetched rows and return the refreshed gold rows."""
+    layers = IncrementalLayers(spark, lake)
+    layers.apply(batch)
+    return layers.gold()
 
 
 def incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the fetches not yet processed, then return the refreshed gold table."""
     lake = Lake.for_source(spark, source_dir, "incremental")
-    runs = train_runs(spark, source_dir)
-    batch = new_fetches(spark, runs, lake)
-    if batch.isEmpty() and read_staging(spark, lake) is not None:
-        return lake.read("gold", "corridor_timeliness")
-    return refresh_batch(spark, batch, lake)
+    runs = train_runs(spark, source_dir).select(*FETCHED_RUN_SCHEMA.fieldNames())
+    return refresh_batch(spark, runs, lake)
+
+

@@ -72,13 +72,13 @@ def stop_facts(bronze: DataFrame) -> DataFrame:
     return aggregate_stops(stop_events(bronze), order_columns(bronze))
 
 
-def aggregate_stops(ev: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Collapse stop events (from ``stop_events``) to one row per ``stop_sk``."""
+def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str] = ()) -> DataFrame:
+    """Collapse stop events (from ``stop_events``) to one row per ``stop_sk`` (and ``extra_keys``)."""
     order = F.struct("position", *order_cols)
     is_arr = F.col("type") == "ARRIVAL"
     is_dep = F.col("type") == "DEPARTURE"
     has_causes = F.col("causes").isNotNull() & (F.size("causes") > 0)
-    agg = ev.groupBy("stop_sk").agg(
+    agg = ev.groupBy("stop_sk", *extra_keys).agg(
         F.min_by(
             F.struct(
                 F.col("trainNumber").alias("train_id"),
@@ -98,6 +98,7 @@ def aggregate_stops(ev: DataFrame, order_cols: list[str]) -> DataFrame:
     first = F.col("first")
     return agg.select(
         "stop_sk",
+        *extra_keys,
         first["train_id"].alias("train_id"),
         first["station_id"].alias("station_id"),
         first["station_name"].alias("station_name"),

@@ -50,12 +50,14 @@ def processed_fetches(spark: SparkSession, lake: Lake) -> DataFrame | None:
     return _read_or_none(spark, fetch_log_path(lake))
 
 
-def apply_fetch_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> int:
-    """Stage one batch of fetched rows; return the number of day folders rewritten.
+def staging_winners(spark: SparkSession, batch: DataFrame, lake: Lake) -> DataFrame:
+    """Rows of ``batch`` that will replace staged days, checkpointed.
 
     Fetches already in the log are skipped. For each day in the rest of the
     batch, the batch's latest fetch replaces the staged day only when it is
     later than the staged fetch, so late-arriving older fetches never win.
+    The result is computed from the staged folders it replaces, so its
+    lineage is cut before anything is overwritten.
     """
     rows = batch.select(*FETCHED_RUN_SCHEMA.fieldNames())
     log = processed_fetches(spark, lake)
@@ -73,19 +75,33 @@ def apply_fetch_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> int:
         .filter(F.col("fetched_at") == F.col("_latest"))
         .select(*FETCHED_RUN_SCHEMA.fieldNames())
     )
-    # The winners are computed from the staged folders they replace; cut that
-    # lineage before the overwrite.
-    winners = cut_lineage(winners.withColumn(DAY_PARTITION, F.col("departureDate")))
-    days = winners.select(DAY_PARTITION).distinct().count()
-    if days:
-        (
-            winners.repartition(DAY_PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY_PARTITION)
-            .parquet(staging_path(lake))
-        )
+    return cut_lineage(winners)
+
+
+def write_staged_days(winners: DataFrame, lake: Lake) -> None:
+    """Replace the staged folders of the days present in ``winners``."""
+    (
+        winners.withColumn(DAY_PARTITION, F.col("departureDate"))
+        .repartition(DAY_PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_PARTITION)
+        .parquet(staging_path(lake))
+    )
+
+
+def log_fetches(batch: DataFrame, lake: Lake) -> None:
+    """Record the batch's fetches as processed."""
     batch.select("fetched_at").distinct().write.mode("append").parquet(fetch_log_path(lake))
+
+
+def apply_fetch_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> int:
+    """Stage one batch of fetched rows; return the number of day folders rewritten."""
+    winners = staging_winners(spark, batch, lake)
+    days = winners.select("departureDate").distinct().count()
+    if days:
+        write_staged_days(winners, lake)
+    log_fetches(batch, lake)
     return days
 
 
