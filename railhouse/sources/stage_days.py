@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railhouse.sources.lake import Lake
 from railhouse.sources.requests import date_spine
@@ -28,7 +29,15 @@ def stage_feed_days(requested_days: DataFrame, pages: DataFrame, staging_root: s
         "month", F.date_format("day", "MM")
     )
     (
-        payloads.select("year", "month", F.date_format("day", "yyyy-MM-dd").alias("stage_day"), "page_no", "fetched_at", "body")
+        payloads.select(
+            "year",
+            "month",
+            F.date_format("day", "yyyy-MM-dd").alias("stage_day"),
+            *[c for c in ["page_id"] if c in payloads.columns],
+            "page_no",
+            "fetched_at",
+            "body",
+        )
         .repartition("stage_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -47,6 +56,36 @@ def stage_feed_days(requested_days: DataFrame, pages: DataFrame, staging_root: s
     )
 
 
+# Columns of a staged day file, with its folder names as string columns.
+STAGED_PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("year", T.StringType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("stage_day", T.StringType()),
+    ]
+)
+
+
+def read_staged_days(spark: SparkSession, staging_root: str) -> DataFrame:
+    """Every staged page under a staging root, whatever days were staged last.
+
+    Returns feed-page columns: page_id, path, feed_date, fetched_at, page_no, body.
+    """
+    staged = spark.read.schema(STAGED_PAGE_SCHEMA).json(staging_root)
+    return staged.select(
+        "page_id",
+        F.concat_ws("/", "year", "month", F.concat(F.col("stage_day"), F.lit(".json"))).alias("path"),
+        F.col("stage_day").alias("feed_date"),
+        "fetched_at",
+        "page_no",
+        "body",
+    )
+
+
 def stage_feed_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
     spine = date_spine(read_table(spark, source_dir, "fetch_requests"))
     pages = read_table(spark, source_dir, "feed_pages")

@@ -99,3 +99,23 @@ def test_json_lines_round_trip(spark, data_dir):
     assert lines.filter(F.col("json").contains("\n")).count() == 0
     back = lines.select("route_sk", F.from_json("json", RUN_SCHEMA).alias("r")).select("route_sk", "r.*")
     assert back.exceptAll(bronze).count() == 0 and bronze.exceptAll(back).count() == 0
+
+
+def test_staged_days_read_back_and_load_like_the_pages(spark, data_dir, scratch_dir):
+    from railhouse.sources.requests import date_spine
+    from railhouse.sources.stage_days import read_staged_days, stage_feed_days
+
+    source = f"{data_dir}/sf0.01"
+    pages = spark.read.parquet(f"{source}/feed_pages.parquet")
+    spine = date_spine(spark.read.parquet(f"{source}/fetch_requests.parquet"))
+    root = f"{scratch_dir}/staged"
+    summary = stage_feed_days(spine, pages, root)
+    staged = read_staged_days(spark, root)
+    days = [r.day.isoformat() for r in summary.collect()]
+    expected = pages.filter(F.col("feed_date").isin(days))
+    cols = ["page_id", "path", "feed_date", "page_no", "body"]
+    assert staged.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    assert expected.select(*cols).exceptAll(staged.select(*cols)).count() == 0
+    got = feed.parse_pages(staged).select("page_id", "element", "trainNumber")
+    want = feed.parse_pages(expected).select("page_id", "element", "trainNumber")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
