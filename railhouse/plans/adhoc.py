@@ -41,5 +41,5 @@ def run_sql(spark: SparkSession, statement: str, tables: dict[str, DataFrame]) -
 
 def adhoc_sql_job(spark: SparkSession, source_dir: str, statement: str = EXAMPLE_QUERY) -> DataFrame:
     """Build the layers from every fetched row and run a statement over them."""
-    layers = build_layers(spark, train_runs(spark, source_dir), Lake.for_source(spark, source_dir))
+    layers = build_layers(spark, train_runs(spark, source_dir), Lake.for_source(spark, source_dir, "adhoc"))
     return run_sql(spark, statement, {**layers, "corridors": read_table(spark, source_dir, "corridors")})

@@ -69,7 +69,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every layer from all fetched rows, then check each written table."""
-    lake = Lake.for_source(spark, source_dir)
+    lake = Lake.for_source(spark, source_dir, "quality")
     return quality_report(build_layers(spark, train_runs(spark, source_dir), lake, write_bronze=False))
 
 
