@@ -439,3 +439,14 @@ SELECT e.stationShortCode AS station, date_trunc('hour', {ts('e.scheduledTime')}
        count(e.differenceInMinutes) AS measured, avg(e.differenceInMinutes) AS mean_delay
 FROM cur_events WHERE e.type = 'ARRIVAL' AND e.stationShortCode IS NOT NULL AND e.scheduledTime IS NOT NULL
 GROUP BY 1, 2"""
+
+ROUTE_VARIANTS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS},
+r AS (
+  SELECT trainNumber, departureDate,
+         list(e.stationShortCode ORDER BY position) FILTER (WHERE position = 1 OR e.type = 'ARRIVAL') AS stations
+  FROM cur_events GROUP BY 1, 2
+)
+SELECT trainNumber, array_to_string(list_filter(stations, lambda x: x IS NOT NULL), '-') AS route, stations,
+       count(DISTINCT departureDate) AS days, min(departureDate) AS first_day, max(departureDate) AS last_day
+FROM r GROUP BY trainNumber, stations"""

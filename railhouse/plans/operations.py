@@ -148,6 +148,27 @@ def run_routes(current: DataFrame) -> DataFrame:
     )
 
 
+def route_variants(current: DataFrame) -> DataFrame:
+    """Per train number, each distinct station sequence it ran and on how many days.
+
+    Built on ``run_routes``: one partial aggregate keyed by (train, sequence),
+    so a train with a long history is pre-aggregated in every task.
+    """
+    routes = run_routes(current)
+    return routes.groupBy("trainNumber", "stations").agg(
+        F.countDistinct("departureDate").alias("days"),
+        F.min("departureDate").alias("first_day"),
+        F.max("departureDate").alias("last_day"),
+    ).select(
+        "trainNumber",
+        F.array_join("stations", "-").alias("route"),
+        "stations",
+        "days",
+        "first_day",
+        "last_day",
+    )
+
+
 def segment_run_times(current: DataFrame) -> DataFrame:
     """Per consecutive (departure station, arrival station): scheduled running-time statistics."""
     pairs = current.select(F.explode(with_next(F.col("timeTableRows"))).alias("p")).select(
@@ -339,6 +360,10 @@ def run_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_routes(_current(spark, source_dir, ["trainCategory"], ["stationShortCode", "type", "scheduledTime"]))
 
 
+def route_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return route_variants(_current(spark, source_dir, ["trainCategory"], ["stationShortCode", "type", "scheduledTime"]))
+
+
 def segment_run_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return segment_run_times(_current(spark, source_dir, [], ["stationShortCode", "type", "scheduledTime"]))
 
