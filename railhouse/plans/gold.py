@@ -134,12 +134,6 @@ def corridor_timeliness_all(facts: DataFrame, routes: DataFrame, corridors: Data
     )
 
 
-def build_gold(spark: SparkSession, facts: DataFrame, routes: DataFrame, lake: Lake | None = None) -> DataFrame:
-    """Write the default corridor's gold table and return it read back."""
-    lake = lake or Lake(spark)
-    return lake.replace_table("gold", "corridor_timeliness", corridor_timeliness(facts, routes))
-
-
 def build_layers(
     spark: SparkSession, runs: DataFrame, lake: Lake | None = None, write_bronze: bool = True
 ) -> dict[str, DataFrame]:

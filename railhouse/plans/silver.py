@@ -206,14 +206,6 @@ def train_routes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(spark: SparkSession, bronze: DataFrame, lake: Lake | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write both silver tables from a bronze table and return them read back."""
-    lake = lake or Lake(spark)
-    facts = lake.replace_table("silver", "stop_facts", stop_facts(bronze))
-    routes = lake.replace_table("silver", "train_routes", train_routes(bronze))
-    return facts, routes
-
-
 def stop_facts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver stop facts over every fetched run; the written table also keeps causes."""
     lake = Lake.for_source(spark, source_dir)

@@ -39,12 +39,14 @@ class HttpTransport:
             return [response.read().decode("utf-8")]
 
 
-def fetch_days(requested: DataFrame, transport, base_url: str, partitions: int = 8) -> DataFrame:
+def fetch_days(requested: DataFrame, transport=None, base_url: str = "", partitions: int = 8) -> DataFrame:
     """Fetch every distinct (day, url) of ``requested`` (columns day, api_path) through ``transport``.
 
     URLs are built with column expressions; the task function only calls the
-    transport, so executors need nothing beyond the transport itself.
+    transport (``HttpTransport`` when none is given), so executors need
+    nothing beyond the transport itself.
     """
+    transport = transport or HttpTransport()
     wanted = requested.select("day", day_url(base_url, F.col("api_path"), F.col("day")).alias("url")).distinct()
 
     def fetch(batches):
