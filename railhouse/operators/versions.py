@@ -7,8 +7,9 @@ best row per run before anything is shuffled: a run fetched a thousand times
 costs one row per task in the exchange, not a thousand.
 
 ``RunVersionTable`` keeps that pick as an upsertable table. Each merged batch
-writes its own winners into a ``batch_id=<n>`` partition (rewriting only that
-partition), and the table's current content is the winner over all batches.
+writes its own winners into ``day_key=<run day>/batch_id=<n>`` partitions
+(rewriting only those), and the table's current content is the winner over
+all batches. Reading the runs of some days prunes to those days' folders.
 Re-merging a batch rewrites the same partition with the same rows, and the
 winner rule is order-free, so batches may arrive in any order, be repeated,
 or be replayed after a stop without changing the result.
@@ -49,6 +50,15 @@ def current_runs(
     return latest_versions(runs.select(*cols), key)
 
 
+def day_key(departure_date: F.Column) -> F.Column:
+    """Folder key of a run's departure day; the prefix keeps it text when folders are read back."""
+    return F.concat(F.lit("d"), F.coalesce(departure_date, F.lit("none")))
+
+
+def _day_key_text(day: str | None) -> str:
+    return "d" + (day if day is not None else "none")
+
+
 class RunVersionTable:
     """Upsert table holding one current row per run, merged batch by batch."""
 
@@ -61,10 +71,11 @@ class RunVersionTable:
         """Merge one batch of fetched rows; re-merging the same batch changes nothing."""
         (
             latest_versions(batch, self.key)
+            .withColumn("day_key", day_key(F.col("departureDate")))
             .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("day_key", "batch_id")
             .parquet(self.path)
         )
 
@@ -81,11 +92,17 @@ class RunVersionTable:
             return []
         return sorted(r[0] for r in log.select("batch_id").distinct().collect())
 
-    def current(self, before_batch: int | None = None) -> DataFrame | None:
-        """Current row per run, optionally as it stood before batch ``before_batch``."""
+    def current(self, before_batch: int | None = None, days: list[str] | None = None) -> DataFrame | None:
+        """Current row per run, optionally as it stood before batch ``before_batch``.
+
+        ``days`` restricts the read to runs departing on those days; the
+        filter is on the partition column, so other days' folders are not read.
+        """
         log = self._log()
         if log is None:
             return None
         if before_batch is not None:
             log = log.filter(F.col("batch_id") < before_batch)
-        return latest_versions(log.drop("batch_id"), self.key)
+        if days is not None:
+            log = log.filter(F.col("day_key").isin([_day_key_text(d) for d in days]))
+        return latest_versions(log.drop("batch_id", "day_key"), self.key)

@@ -92,7 +92,9 @@ class HourlyDelayState:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = ["trainNumber", "departureDate"]
         incoming = latest_versions(batch)
-        before = self.runs.current(before_batch=batch_id)
+        # The batch's departure days: a short list (a fetch covers one day).
+        days = [r[0] for r in batch.select("departureDate").distinct().collect()]
+        before = self.runs.current(before_batch=batch_id, days=days)
         if before is None:
             old = incoming.limit(0)
         else:
