@@ -28,6 +28,22 @@ SESSION_DEFAULTS = {
 }
 
 
+# Starting points for a large cluster reading the whole feed history. Nested
+# run rows are wide, so input splits stay moderate; shuffles start with many
+# partitions and adaptive execution merges small ones and splits skewed ones.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.enableNestedColumnVectorizedReader": "true",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "railhouse", conf: dict | None = None) -> SparkSession:
     """Create (or fetch) a session with the settings the jobs rely on."""
     builder = SparkSession.builder.appName(app_name)
