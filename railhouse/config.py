@@ -71,12 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session names none, a folder inside the lake (shared storage,
     like the tables themselves) is used and set as the checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = lake_root(spark) + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
