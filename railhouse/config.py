@@ -79,8 +79,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None:
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints")
         root = lake_root(spark) + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
