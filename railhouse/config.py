@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove a checkpoint's files once nothing references it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -10,6 +10,8 @@ costs one row per task in the exchange, not a thousand.
 writes its own winners into ``day_key=<run day>/batch_id=<n>`` partitions
 (rewriting only those), and the table's current content is the winner over
 all batches. Reading the runs of some days prunes to those days' folders.
+Writes use a rebalance hint on the day: adaptive execution merges small
+pieces into few files and splits a hot day over several tasks.
 Re-merging a batch rewrites the same partition with the same rows, and the
 winner rule is order-free, so batches may arrive in any order, be repeated,
 or be replayed after a stop without changing the result.
@@ -73,6 +75,7 @@ class RunVersionTable:
             latest_versions(batch, self.key)
             .withColumn("day_key", day_key(F.col("departureDate")))
             .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            .hint("rebalance", "day_key")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day_key", "batch_id")

@@ -60,7 +60,9 @@ class IncrementalLayers:
 
     @staticmethod
     def _write_days(df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+        df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            DAY
+        ).parquet(path)
 
     @staticmethod
     def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -38,7 +38,7 @@ def stage_feed_days(requested_days: DataFrame, pages: DataFrame, staging_root: s
             "fetched_at",
             "body",
         )
-        .repartition("stage_day")
+        .hint("rebalance", "stage_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "stage_day")

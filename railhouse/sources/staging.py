@@ -82,7 +82,7 @@ def write_staged_days(winners: DataFrame, lake: Lake) -> None:
     """Replace the staged folders of the days present in ``winners``."""
     (
         winners.withColumn(DAY_PARTITION, F.col("departureDate"))
-        .repartition(DAY_PARTITION)
+        .hint("rebalance", DAY_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_PARTITION)
