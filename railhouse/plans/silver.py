@@ -73,12 +73,19 @@ def stop_facts(bronze: DataFrame) -> DataFrame:
 
 
 def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str] = ()) -> DataFrame:
-    """Collapse stop events (from ``stop_events``) to one row per ``stop_sk`` (and ``extra_keys``)."""
+    """Collapse stop events (from ``stop_events``) to one row per ``stop_sk`` (and ``extra_keys``).
+
+    Two aggregates keyed the same way: the pivot over every event (first
+    event, greatest delays and actual times), and the cause lists over only
+    the events that carry causes, joined back by key (NULL-safe, so the
+    NULL-keyed stop keeps its causes). Keeping the nested cause lists out of
+    the main aggregate lets it run without buffering objects for every event.
+    """
+    keys = ["stop_sk", *extra_keys]
     order = F.struct("position", *order_cols)
     is_arr = F.col("type") == "ARRIVAL"
     is_dep = F.col("type") == "DEPARTURE"
-    has_causes = F.col("causes").isNotNull() & (F.size("causes") > 0)
-    agg = ev.groupBy("stop_sk", *extra_keys).agg(
+    main = ev.groupBy(*keys).agg(
         F.min_by(
             F.struct(
                 F.col("trainNumber").alias("train_id"),
@@ -93,12 +100,20 @@ def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str]
         F.max(F.when(is_dep, F.col("differenceInMinutes"))).alias("departure_lateness"),
         F.max(F.when(is_arr, F.col("actualTime"))).alias("arrival_actual"),
         F.max(F.when(is_dep, F.col("actualTime"))).alias("departure_actual"),
-        F.collect_list(F.when(has_causes, F.struct(order.alias("o"), F.col("causes").alias("c")))).alias("cause_lists"),
     )
+    cause_type = ev.schema["causes"].dataType
+    with_causes = ev.filter(F.col("causes").isNotNull() & (F.size("causes") > 0))
+    causes = with_causes.groupBy(*keys).agg(
+        F.collect_list(F.struct(order.alias("o"), F.col("causes").alias("c"))).alias("_lists")
+    ).select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.flatten(F.transform(F.array_sort("_lists"), lambda x: x["c"])).alias("_causes"),
+    )
+    on = [main[k].eqNullSafe(causes[f"_c_{k}"]) for k in keys]
+    joined = main.join(causes, on, "left")
     first = F.col("first")
-    return agg.select(
-        "stop_sk",
-        *extra_keys,
+    return joined.select(
+        *[main[k] for k in keys],
         first["train_id"].alias("train_id"),
         first["station_id"].alias("station_id"),
         first["station_name"].alias("station_name"),
@@ -108,7 +123,7 @@ def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str]
         F.when(first["type"] == "DEPARTURE", zoneless(first["scheduled"])).alias("departure_schedule"),
         "arrival_actual",
         "departure_actual",
-        F.flatten(F.transform(F.array_sort("cause_lists"), lambda x: x["c"])).alias("lateness_causes"),
+        F.coalesce(F.col("_causes"), F.array().cast(cause_type)).alias("lateness_causes"),
     )
 
 
