@@ -241,7 +241,7 @@ FROM current GROUP BY 1, 2"""
 OPERATOR_DAILY_RUNS_SQL = f"""
 WITH {CURRENT}
 SELECT operatorUICCode, operatorShortCode, departureDate, count(*) AS runs, count(DISTINCT trainNumber) AS trains,
-       count(*) FILTER (WHERE timetableType = 'ADHOC') AS adhoc_runs, sum(coalesce(len(timeTableRows), 0)) AS events
+       count(*) FILTER (WHERE timetableType = 'ADHOC') AS adhoc_runs, CAST(sum(coalesce(len(timeTableRows), 0)) AS BIGINT) AS events
 FROM current GROUP BY 1, 2, 3"""
 
 OVERNIGHT_RUNS_SQL = f"""
@@ -314,8 +314,8 @@ FROM row_events"""
 
 TIMELINESS_SUMMARY_SQL = GOLD_PREFIX + """
 SELECT list_sort(list(DISTINCT train_id)) AS trains, avg(KAJ_departure_timeliness) AS departure_mean,
-       avg(HKI_arrival_timeliness) AS arrival_mean, coalesce(sum(KAJ_departure_timeliness), 0) AS departure_total,
-       coalesce(sum(HKI_arrival_timeliness), 0) AS arrival_total,
+       avg(HKI_arrival_timeliness) AS arrival_mean, CAST(coalesce(sum(KAJ_departure_timeliness), 0) AS BIGINT) AS departure_total,
+       CAST(coalesce(sum(HKI_arrival_timeliness), 0) AS BIGINT) AS arrival_total,
        CAST(round_even(avg(KAJ_departure_timeliness), 0) AS BIGINT) AS departure_mean_minutes,
        CAST(round_even(avg(HKI_arrival_timeliness), 0) AS BIGINT) AS arrival_mean_minutes
 FROM gold"""
@@ -327,13 +327,13 @@ FROM gold GROUP BY day, train_id ORDER BY day NULLS FIRST, train_id"""
 WORST_CORRIDOR_TRAINS_TOPK_SQL = GOLD_PREFIX + """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY total_arrival DESC, train_id) AS INTEGER) AS rank, train_id, total_arrival, total_departure, days
-  FROM (SELECT train_id, sum(HKI_arrival_timeliness) AS total_arrival, sum(KAJ_departure_timeliness) AS total_departure, count(*) AS days
+  FROM (SELECT train_id, CAST(sum(HKI_arrival_timeliness) AS BIGINT) AS total_arrival, CAST(sum(KAJ_departure_timeliness) AS BIGINT) AS total_departure, count(*) AS days
         FROM gold GROUP BY train_id))
 WHERE rank <= 10"""
 
 WEEKLY_CORRIDOR_SUMMARY_SQL = GOLD_PREFIX + """
 SELECT train_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS days,
-       sum(KAJ_departure_timeliness) AS departure_total, sum(HKI_arrival_timeliness) AS arrival_total,
+       CAST(sum(KAJ_departure_timeliness) AS BIGINT) AS departure_total, CAST(sum(HKI_arrival_timeliness) AS BIGINT) AS arrival_total,
        avg(KAJ_departure_timeliness) AS departure_mean, avg(HKI_arrival_timeliness) AS arrival_mean
 FROM gold WHERE day IS NOT NULL GROUP BY 1, 2"""
 

@@ -27,7 +27,7 @@ STAGE_FEED_DAYS_SQL = f"""WITH {VALID_REQUESTS}
 SELECT CAST(feed_date AS DATE) AS day, strftime(CAST(feed_date AS DATE), '%Y') AS year,
        strftime(CAST(feed_date AS DATE), '%m') AS month,
        strftime(CAST(feed_date AS DATE), '%Y/%m/%Y-%m-%d.json') AS path,
-       CAST(count(*) AS INTEGER) AS pages, sum(length(body)) AS payload_chars
+       CAST(count(*) AS INTEGER) AS pages, CAST(sum(length(body)) AS BIGINT) AS payload_chars
 FROM feed_pages WHERE CAST(feed_date AS DATE) IN (SELECT day FROM spine)
 GROUP BY 1, 2, 3, 4"""
 
