@@ -13,10 +13,14 @@ from railhouse.schema import FETCHED_RUN_SCHEMA
 FETCH = datetime.datetime(2024, 3, 10, 6, 0, 0)
 
 
+# Made-up station ids for the fixture stations.
+STATION_IDS = {"HKI": 1, "PSL": 2, "KV": 3, "KUO": 4, "ILM": 5, "KAJ": 6, "OL": 7, "TKL": 8, "LEN": 9}
+
+
 def event(station, typ, time, delay=None, causes=None, uic=None):
     return {
         "stationShortCode": station,
-        "stationUICCode": uic,
+        "stationUICCode": uic if uic is not None else STATION_IDS.get(station),
         "type": typ,
         "scheduledTime": time,
         "actualTime": None,
