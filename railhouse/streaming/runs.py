@@ -11,7 +11,8 @@ from railhouse.operators.events import explode_events
 from railhouse.operators.versions import RunVersionTable, latest_versions
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import corridor_timeliness
-from railhouse.plans.silver import stop_facts, train_routes
+from railhouse.config import cut_lineage
+from railhouse.plans.silver import aggregate_stops, order_columns, stop_events, train_routes
 from railhouse.schema import FETCHED_RUN_SCHEMA
 
 
@@ -152,16 +153,20 @@ class CorridorGoldState:
     """Default-corridor gold kept current train by train.
 
     A train's gold rows depend only on that train's own bronze rows (its
-    stops are keyed by its runs, its route by its number). So each batch
-    appends its rows to bronze, recomputes gold for the train numbers the
-    batch touched from all their bronze rows, and records those rows under
-    the batch id. A train's current gold is what its latest touching batch
-    recorded (possibly nothing, when it no longer qualifies).
+    stops are keyed by its runs, its route by its number), except for the one
+    stop whose key is NULL, which collects the NULL-keyed events of all trains
+    and belongs to the train of its first event. So each batch appends its
+    rows to bronze and its NULL-keyed events to their own log, recomputes gold
+    for the train numbers the batch touched plus the owners of the NULL-keyed
+    stop before and after the batch, and records those rows under the batch
+    id. A train's current gold is what its latest touching batch recorded
+    (possibly nothing, when it no longer qualifies).
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.bronze_dir = f"{state_dir}/bronze"
+        self.null_events_dir = f"{state_dir}/null_key_events"
         self.gold_dir = f"{state_dir}/gold"
         self.touched_dir = f"{state_dir}/touched"
 
@@ -171,9 +176,31 @@ class CorridorGoldState:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(path)
 
+    def _null_stop(self, up_to: int) -> DataFrame | None:
+        try:
+            ev = self.spark.read.parquet(self.null_events_dir)
+        except AnalysisException:
+            return None
+        ev = ev.filter(F.col("batch_id") <= up_to).drop("batch_id")
+        return aggregate_stops(ev, ["trainNumber", "departureDate", "fetched_at", "version"])
+
+    def _null_owner(self, up_to: int) -> DataFrame:
+        null = self._null_stop(up_to)
+        if null is None:
+            return self.spark.createDataFrame([], "train_id bigint")
+        return null.select("train_id")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(bronze_runs(batch), self.bronze_dir, batch_id)
-        touched = batch.select(F.col("trainNumber").alias("train_id")).distinct()
+        bronze_batch = bronze_runs(batch)
+        self._write(bronze_batch, self.bronze_dir, batch_id)
+        previous_owner = cut_lineage(self._null_owner(batch_id - 1))
+        self._write(stop_events(bronze_batch).filter(F.col("stop_sk").isNull()), self.null_events_dir, batch_id)
+        touched = cut_lineage(
+            batch.select(F.col("trainNumber").alias("train_id"))
+            .unionByName(previous_owner)
+            .unionByName(self._null_owner(batch_id))
+            .distinct()
+        )
         self._write(touched, self.touched_dir, batch_id)
         bronze = (
             self.spark.read.parquet(self.bronze_dir)
@@ -181,7 +208,10 @@ class CorridorGoldState:
             .drop("batch_id")
             .join(touched.select(F.col("train_id").alias("trainNumber")), on="trainNumber", how="left_semi")
         )
-        self._write(corridor_timeliness(stop_facts(bronze), train_routes(bronze)), self.gold_dir, batch_id)
+        keyed = aggregate_stops(stop_events(bronze).filter(F.col("stop_sk").isNotNull()), order_columns(bronze))
+        null = self._null_stop(batch_id)
+        facts = keyed if null is None else keyed.unionByName(null)
+        self._write(corridor_timeliness(facts, train_routes(bronze)), self.gold_dir, batch_id)
 
     def result(self) -> DataFrame:
         try:

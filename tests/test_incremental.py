@@ -36,3 +36,30 @@ def test_batches_in_any_order_with_replays(spark, data_dir, scratch_dir):
     assert _same(layers.stop_facts().select(*STOP_FACT_COLUMNS), want_facts.select(*STOP_FACT_COLUMNS))
     assert _same(layers.train_routes().select(*want_routes.columns), want_routes)
     assert _same(layers.gold(), corridor_timeliness(want_facts, want_routes))
+
+
+def test_null_keyed_stop_moving_between_trains(spark, scratch_dir):
+    import datetime
+
+    from tests.fixtures import event, frame, golden_runs, run, ts
+
+    # Made-up runs whose operator is missing: their events share the NULL-keyed stop.
+    late62 = run(62, "2024-03-06", "Long-distance", [
+        event("KAJ", "DEPARTURE", ts(6, "05:00"), 20),
+        event("PSL", "ARRIVAL", ts(6, "09:00"), 3),
+        event("PSL", "DEPARTURE", ts(6, "09:01"), 3),
+        event("HKI", "ARRIVAL", ts(6, "09:06"), 3),
+    ], operator=None)
+    early61 = run(61, "2024-03-07", "Long-distance", [
+        event("KAJ", "DEPARTURE", ts(7, "06:00"), 9),
+        event("PSL", "ARRIVAL", ts(7, "12:00"), 1),
+        event("PSL", "DEPARTURE", ts(7, "12:01"), 1),
+        event("HKI", "ARRIVAL", ts(7, "12:06"), 1),
+    ], operator=None, fetched=datetime.datetime(2024, 3, 11, 6, 0))
+    first = [r for r in golden_runs() if r["timeTableRows"]] + [late62]
+    layers = IncrementalLayers(spark, Lake(spark, root=f"{scratch_dir}/lake"))
+    layers.apply(frame(spark, first))
+    layers.apply(frame(spark, [early61]))
+    bronze = bronze_runs(frame(spark, first + [early61]))
+    want = corridor_timeliness(stop_facts(bronze), train_routes(bronze))
+    assert _same(layers.gold(), want)

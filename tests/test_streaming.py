@@ -61,3 +61,37 @@ def test_latest_state_and_hourly_delays_follow_current_versions(spark, data_dir,
     got = {(r.station, r.hour): (r.arrivals, r.measured, None if r.mean_delay is None else round(r.mean_delay, 9)) for r in hourly.collect()}
     ref = {(r.station, r.hour): (r.arrivals, r.measured, None if r.mean_delay is None else round(r.mean_delay, 9)) for r in exact.collect()}
     assert got == ref
+
+
+def test_streaming_gold_keeps_the_null_keyed_stop_global(spark, scratch_dir):
+    import copy
+
+    from railhouse.plans.gold import corridor_timeliness
+    from railhouse.plans.silver import stop_facts, train_routes
+    from tests.fixtures import event, frame, golden_runs, run, ts
+
+    # Made-up runs whose operator is missing: their events share the NULL-keyed stop.
+    late62 = run(62, "2024-03-06", "Long-distance", [
+        event("KAJ", "DEPARTURE", ts(6, "05:00"), 20),
+        event("PSL", "ARRIVAL", ts(6, "09:00"), 3),
+        event("PSL", "DEPARTURE", ts(6, "09:01"), 3),
+        event("HKI", "ARRIVAL", ts(6, "09:06"), 3),
+    ], operator=None)
+    early61 = run(61, "2024-03-07", "Long-distance", [
+        event("KAJ", "DEPARTURE", ts(7, "06:00"), 9),
+        event("PSL", "ARRIVAL", ts(7, "12:00"), 1),
+        event("PSL", "DEPARTURE", ts(7, "12:01"), 1),
+        event("HKI", "ARRIVAL", ts(7, "12:06"), 1),
+    ], operator=None)
+    first = [r for r in golden_runs() if r["timeTableRows"]] + [late62]
+    second = [copy.deepcopy(early61)]
+    landing = f"{scratch_dir}/landing"
+    frame(spark, first).coalesce(1).write.mode("append").parquet(landing)
+    streams.stream_corridor_timeliness(spark, landing, f"{scratch_dir}/state", f"{scratch_dir}/ckpt")
+    frame(spark, second).coalesce(1).write.mode("append").parquet(landing)
+    got = streams.stream_corridor_timeliness(spark, landing, f"{scratch_dir}/state", f"{scratch_dir}/ckpt")
+    bronze = bronze_runs(frame(spark, first + second))
+    want = corridor_timeliness(stop_facts(bronze), train_routes(bronze))
+    # The NULL-keyed stop moved from train 62 to train 61 and carries the larger delay.
+    assert {(r.train_id, str(r.day)): r.KAJ_departure_timeliness for r in want.collect()}[(61, "2024-03-07")] == 20
+    assert _same(got, want)
