@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railhouse.config import cut_lineage
 from railhouse.plans.bronze import route_key
 from railhouse.schema import RUN_FIELDS, RUN_FLAT_FIELDS, RUN_SCHEMA
 from railhouse.sources.lake import Lake
@@ -91,8 +92,12 @@ def classify_pages(pages: DataFrame, schema: T.StructType = RUN_SCHEMA) -> DataF
 
 def parse_pages(pages: DataFrame, schema: T.StructType = RUN_SCHEMA) -> DataFrame:
     """One row per element of every good page: page_id, element and the schema's fields."""
-    classified = classify_pages(pages, schema).filter(F.col("reason").isNull())
-    els = page_elements(classified, ["page_id"])
+    return parse_good_pages(classify_pages(pages, schema), schema)
+
+
+def parse_good_pages(classified: DataFrame, schema: T.StructType = RUN_SCHEMA) -> DataFrame:
+    """Records of the pages that ``classify_pages`` found good."""
+    els = page_elements(classified.filter(F.col("reason").isNull()), ["page_id"])
     return els.select("page_id", "element", F.from_json("text", schema).alias("r")).select(
         "page_id", "element", *[F.col("r")[f.name].alias(f.name) for f in schema.fields]
     )
@@ -139,10 +144,18 @@ def schema_drift_fields_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_feed_pages(spark: SparkSession, pages: DataFrame, lake: Lake) -> DataFrame:
-    """Load good pages into the feed bronze table and quarantine bad pages whole."""
-    classified = classify_pages(pages)
-    lake.replace_table("staging", "quarantined_pages", classified.filter(F.col("reason").isNotNull()).select("page_id", "path", "feed_date", "reason"))
-    runs = parse_pages(pages)
+    """Load good pages into the feed bronze table and quarantine bad pages whole.
+
+    Pages are classified once; the verdicts are checkpointed and feed both
+    the quarantine table and the load.
+    """
+    classified = cut_lineage(classify_pages(pages))
+    lake.replace_table(
+        "staging",
+        "quarantined_pages",
+        classified.filter(F.col("reason").isNotNull()).select("page_id", "path", "feed_date", "reason"),
+    )
+    runs = parse_good_pages(classified)
     bronze = runs.select(route_key().alias("route_sk"), *RUN_FIELDS, "page_id", "element")
     return lake.replace_table("bronze", "feed_runs", bronze)
 
