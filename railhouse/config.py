@@ -90,6 +90,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Reliably checkpoint ``df`` into the shared checkpoint folder and return it."""
+    """Reliably checkpoint ``df`` into the shared checkpoint folder and return it.
+
+    The frame is persisted while the checkpoint is written, so the files are
+    written from the computed result instead of computing the plan a second
+    time; the returned frame reads the checkpoint files only.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
