@@ -89,16 +89,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cut_lineage(df):
+def cut_lineage(df, persist: bool = True):
     """Reliably checkpoint ``df`` into the shared checkpoint folder and return it.
 
-    The frame is persisted while the checkpoint is written, so the files are
-    written from the computed result instead of computing the plan a second
-    time; the returned frame reads the checkpoint files only.
+    With ``persist`` the frame is cached while the checkpoint is written, so
+    the files are written from the computed result instead of computing the
+    plan a second time (needed when the plan is costly or must run once, such
+    as a fetch); cheap plans skip the cache. The returned frame reads the
+    checkpoint files only.
     """
     from pyspark import StorageLevel
 
     checkpoint_root(df.sparkSession)
+    if not persist:
+        return df.checkpoint(eager=True)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)

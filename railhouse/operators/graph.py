@@ -6,8 +6,8 @@ graph's size follows the network (stations and lines), not the feed volume.
 
 Closure and components are computed level by level with joins, the way
 graph engines on Spark do it: each step is one join against the link table,
-and each step's result is checkpointed to the shared checkpoint folder so the
-lineage stays one step deep and a lost executor recomputes only that step.
+and each step's new rows are checkpointed to the shared checkpoint folder so
+the lineage stays one step deep and a lost executor recomputes only that step.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ from railhouse.config import cut_lineage
 from railhouse.operators.events import pruned_events, with_next
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    # Each level is a small join; recomputing it while writing is cheaper than caching it.
+    return cut_lineage(df, persist=False)
+
+
 def station_links(runs: DataFrame) -> DataFrame:
     """Distinct directed links (src, dst) between different, non-NULL station codes."""
     pairs = runs.select(F.explode(with_next(pruned_events(["stationShortCode", "type"]))).alias("p"))
@@ -44,23 +49,25 @@ def reachability(links: DataFrame) -> DataFrame:
     shortest path length. Stops when a level adds nothing.
     """
     links = cut_lineage(links)
-    known = cut_lineage(links.select(F.col("src").alias("from_station"), F.col("dst").alias("to_station"), F.lit(1).alias("hops")))
+    known = links.select(F.col("src").alias("from_station"), F.col("dst").alias("to_station"), F.lit(1).alias("hops"))
     frontier = known
     hops = 1
     while True:
         hops += 1
         step = (
-            frontier.join(links, frontier["to_station"] == links["src"], "inner")
-            .select(frontier["from_station"], links["dst"].alias("to_station"))
+            frontier.alias("f")
+            .join(links.alias("l"), F.col("f.to_station") == F.col("l.src"), "inner")
+            .select(F.col("f.from_station").alias("from_station"), F.col("l.dst").alias("to_station"))
             .filter(F.col("from_station") != F.col("to_station"))
             .distinct()
         )
-        new = cut_lineage(
+        new = _checkpoint(
             step.join(known, ["from_station", "to_station"], "left_anti").withColumn("hops", F.lit(hops))
         )
         if new.isEmpty():
             return known
-        known = cut_lineage(known.unionByName(new))
+        # A union of checkpointed levels: its lineage stays one step deep.
+        known = known.unionByName(new)
         frontier = new
 
 
@@ -71,13 +78,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     repeatedly takes the smallest label among itself and its neighbours, until
     no label changes.
     """
-    edges = cut_lineage(links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = cut_lineage(edges.select(F.col("src").alias("station")).distinct().withColumn("component", F.col("station")))
+    edges = cut_lineage(
+        links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    )
+    labels = _checkpoint(edges.select(F.col("src").alias("station")).distinct().withColumn("component", F.col("station")))
     while True:
         offered = edges.join(labels, edges["src"] == labels["station"], "inner").select(
             edges["dst"].alias("station"), labels["component"]
         )
-        updated = cut_lineage(
+        updated = _checkpoint(
             labels.unionByName(offered).groupBy("station").agg(F.min("component").alias("component"))
         )
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "station").filter(
