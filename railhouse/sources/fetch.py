@@ -28,6 +28,12 @@ def day_url(base_url: str, api_path, day) -> F.Column:
     return F.when(path.rlike(r"[0-9]{4}-[0-9]{2}-[0-9]{2}/?$"), F.concat(F.lit(base_url.rstrip("/")), path)).otherwise(with_day)
 
 
+def fetched_day(api_path, day) -> F.Column:
+    """The day a request is answered for: the date its path ends in, else the requested day."""
+    in_path = F.try_to_date(F.regexp_extract(api_path, r"([0-9]{4}-[0-9]{2}-[0-9]{2})/?$", 1), "yyyy-MM-dd")
+    return F.coalesce(in_path, day)
+
+
 class HttpTransport:
     """GET a URL and return its body as the single page of that day."""
 
@@ -42,12 +48,19 @@ class HttpTransport:
 def fetch_days(requested: DataFrame, transport=None, base_url: str = "", partitions: int = 8) -> DataFrame:
     """Fetch every distinct (day, url) of ``requested`` (columns day, api_path) through ``transport``.
 
+    A path that already ends in a date is answered for that date, so the
+    fetched rows carry that day; a URL reached by several requests is
+    fetched once.
+
     URLs are built with column expressions; the task function only calls the
     transport (``HttpTransport`` when none is given), so executors need
     nothing beyond the transport itself.
     """
     transport = transport or HttpTransport()
-    wanted = requested.select("day", day_url(base_url, F.col("api_path"), F.col("day")).alias("url")).distinct()
+    wanted = requested.select(
+        fetched_day(F.col("api_path"), F.col("day")).alias("day"),
+        day_url(base_url, F.col("api_path"), F.col("day")).alias("url"),
+    ).distinct()
 
     def fetch(batches):
         for pdf in batches:
@@ -73,4 +86,4 @@ def fetch_and_stage(spark, requested: DataFrame, transport, base_url: str, stagi
 
     fetched = cut_lineage(fetch_days(requested, transport, base_url, partitions))
     pages = fetched.select(F.date_format("day", "yyyy-MM-dd").alias("feed_date"), "page_no", "fetched_at", "body")
-    return stage_feed_days(requested.select("day"), pages, staging_root)
+    return stage_feed_days(fetched.select("day"), pages, staging_root)

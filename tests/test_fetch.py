@@ -47,7 +47,7 @@ def test_urls_and_pages(spark):
         "https://feed.example/api/v1/trains/2024-01-05",
     ]
     assert sorted((r.day.isoformat(), r.page_no) for r in got) == [
-        ("2023-12-31", 1), ("2023-12-31", 2), ("2024-01-01", 1), ("2024-01-01", 2), ("2024-01-02", 1), ("2024-01-02", 2)
+        ("2023-12-31", 1), ("2023-12-31", 2), ("2024-01-01", 1), ("2024-01-01", 2), ("2024-01-05", 1), ("2024-01-05", 2)
     ]
 
 
