@@ -114,20 +114,35 @@ def within_radius(
 def with_next(rows: DataFrame, key: str, tie: str, value: str) -> DataFrame:
     """Add as ``_next`` the ``value`` of the next row by ascending key (and ``tie``); the last row gets the first one's.
 
-    The table is dealt out by ranges of the key, so each task looks ahead
-    within its own range; only the first row of each range is fetched from
-    another one. ``value`` must not be NULL.
+    The table is dealt out by ranges of its integer key, so each task looks
+    ahead within its own range; only the first row of each range is fetched
+    from another one. ``value`` must not be NULL.
     """
-    ranged = rows.repartitionByRange(key, tie).withColumn("_range", F.spark_partition_id())
-    ahead = ranged.withColumn("_ahead", F.lead(value).over(Window.partitionBy("_range").orderBy(key, tie)))
+    spark = rows.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    edges = rows.agg(F.percentile_approx(key, shares, 100 * ranges)).first()[0] or []
+    above = F.lit(0)
+    if edges:
+        above = F.size(F.filter(F.lit(sorted(set(edges))), lambda edge: edge <= F.col(key)))
+    ranged = rows.withColumn("_range", above)
     # One row for each range that holds rows.
-    first = ranged.groupBy("_range").agg(F.min_by(value, F.struct(key, tie)).alias("_first"))
+    first = F.broadcast(ranged.groupBy("_range").agg(F.min(F.struct(key, tie)).alias("_first")))
     by_range = Window.orderBy("_range")
-    following = first.select(
-        "_range", F.coalesce(F.lead("_first").over(by_range), F.first("_first").over(by_range)).alias("_following")
+    opening = (
+        ranged.join(first, "_range")
+        .filter(F.struct(key, tie).eqNullSafe(F.col("_first")))
+        .groupBy("_range")
+        .agg(F.first(value).alias("_opening"))
+        .select(
+            "_range", F.coalesce(F.lead("_opening").over(by_range), F.first("_opening").over(by_range)).alias("_following")
+        )
     )
-    return ahead.join(F.broadcast(following), "_range").select(
-        *rows.columns, F.coalesce("_ahead", "_following").alias("_next")
+    ahead = F.lead(value).over(Window.partitionBy("_range").orderBy(key, tie))
+    return (
+        ranged.withColumn("_ahead", ahead)
+        .join(F.broadcast(opening), "_range")
+        .select(*rows.columns, F.coalesce("_ahead", "_following").alias("_next"))
     )
 
 
