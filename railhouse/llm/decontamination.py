@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.llm.text import words_of
+from railhouse.llm.text import FOLD, words_of
 from railhouse.sources.tables import read_table
 
 WINDOW = 10
@@ -24,7 +24,7 @@ WINDOW = 10
 WORDS_PER_SET = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, hit_spans array<struct<start:int,stop:int>>"
+_RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, cleaned string"
 
 
 def _rolling(ids: np.ndarray, width: int) -> np.ndarray:
@@ -36,6 +36,18 @@ def _rolling(ids: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
+    """The text without the given runs of words, each cut up to the start of the word after it."""
+    held = np.frombuffer(text.translate(FOLD), np.uint8) != 32
+    starts = np.flatnonzero(held & ~np.concatenate([[False], held[:-1]]))
+    edges = [*starts.tolist(), len(text)]
+    kept, end = [], 0
+    for first, stop in spans:
+        kept.append(text[end : edges[first]])
+        end = edges[stop]
+    return b"".join([*kept, text[end:]]).decode()
+
+
 class WindowSet:
     """The windows of some benchmark items: for each width, sorted hashes with their words and items."""
 
@@ -104,7 +116,7 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = WINDOW) ->
     n_words; n_hit (words inside any occurring window); n_items and
     items_sha256 (the items whose windows occur: their number, and the hash of
     their ids as strings, sorted and joined by commas); contaminated; and
-    hit_spans, the runs of hit words as (first, end). A NULL or empty text, or
+    cleaned, the text without its hit words (NULL if it has none). A NULL or empty text, or
     an empty benchmark, has no hits. Benchmark rows without id or words are
     skipped; repeated items count once.
     """
@@ -124,14 +136,15 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = WINDOW) ->
                         hit[i][start + 1 : start + width + 1] = 1
                         found[i] |= items
             rows = []
-            for own, mask, items in zip(words, hit, found, strict=True):
+            for text, own, mask, items in zip(texts, words, hit, found, strict=True):
                 spans = []
                 if mask is not None:
                     edges = np.flatnonzero(np.diff(mask))
-                    spans = [{"start": int(a), "stop": int(b)} for a, b in zip(edges[::2], edges[1::2], strict=True)]
+                    spans = list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
                 digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-                rows.append((len(own), sum(s["stop"] - s["start"] for s in spans), len(items), digest, bool(spans), spans))
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "n_items", "items_sha256", "contaminated", "hit_spans"])
+                cleaned = _without(text, spans) if spans else None
+                rows.append((len(own), sum(b - a for a, b in spans), len(items), digest, bool(spans), cleaned))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "n_items", "items_sha256", "contaminated", "cleaned"])
 
     return scan(text.cast("binary"))
 
@@ -140,4 +153,4 @@ def decontamination_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document of a source folder shares with its benchmark."""
     docs = read_table(spark, source_dir, "documents")
     hits = benchmark_hits(F.col("text"), read_table(spark, source_dir, "benchmark"))
-    return docs.select("doc_id", hits.alias("_hits")).select("doc_id", "_hits.*").drop("hit_spans")
+    return docs.select("doc_id", hits.alias("_hits")).select("doc_id", "_hits.*").drop("cleaned")

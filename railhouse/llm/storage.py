@@ -13,7 +13,7 @@ def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's checkpoint folder and read it from there.
 
     Later steps neither recompute it nor depend on the executors that made it.
-    The files are small digests, not texts; they stay until the folder is cleared.
+    The files stay until the folder is cleared.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/railhouse-{uuid.uuid4().hex}"
