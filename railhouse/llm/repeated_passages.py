@@ -23,19 +23,21 @@ task more than any other.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from railhouse.llm.storage import saved
 from railhouse.sources.tables import read_table
 
 PASSAGE = 400
-#: Bytes of the q-grams that name the first buckets.
-GRAM = 128
+#: Bytes of the q-grams that name the first buckets. Shorter ones make longer runs but meet in text too short to repeat.
+GRAM = 256
 #: Bytes hashed at a time; the running position must fit the low bits of an order key.
 PIECE = 1 << 19
 _POSITION = np.uint64((1 << 20) - 1)
@@ -112,6 +114,12 @@ def passage_runs(text: bytes, passage: int = PASSAGE, gram: int = GRAM) -> Itera
         yield starts + begin, stops + begin, grams[anchor], _mixed(context ^ _mixed(place))
 
 
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts for a shuffle, which is most of what this operator moves."""
+    return texts.map(lambda text: zlib.compress(text, 1))
+
+
 def _runs_schema(key: str) -> str:
     return f"doc_id {key}, start int, stop int, bucket long, context long"
 
@@ -136,20 +144,20 @@ def _all_runs(passage: int, gram: int):
 
 
 def _single_passages(passage: int):
-    """Every passage of the listed runs with its bucket and the hash of its bytes."""
+    """Every passage of the listed runs with the hash of its bucket and bytes."""
 
     def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                data = np.frombuffer(text, np.uint8)
+                data = np.frombuffer(zlib.decompress(text), np.uint8)
                 parts = []
                 for run in runs:
                     span = _Hashes(data[run["start"] : run["stop"] + passage - 1], _SECOND)
                     at = np.arange(run["stop"] - run["start"])
-                    bucket = np.full(len(at), run["bucket"], np.int64).view(np.uint64)
-                    parts.append((at + run["start"], bucket, span.of(at, at + passage)))
+                    bucket = _mixed(np.array([run["bucket"]], np.int64).view(np.uint64))
+                    parts.append((at + run["start"], _mixed(bucket ^ span.of(at, at + passage))))
                 if parts:
-                    yield _frame([doc] * len(parts), parts, ["start", "bucket", "context"])
+                    yield _frame([doc] * len(parts), parts, ["start", "bytes"])
 
     return refine
 
@@ -159,7 +167,7 @@ def _cut(passage: int):
         for batch in batches:
             rows = []
             for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                data = np.frombuffer(text, np.uint8)
+                data = np.frombuffer(zlib.decompress(text), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int64)
                 for run in runs if runs is not None else ():
                     depth[run["start"]] += 1
@@ -203,17 +211,19 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
         )
     )
     open_runs = split.filter("refined").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "bucket")).alias("runs"))
-    single = saved(
-        texts.join(open_runs, "doc_id").mapInPandas(
-            _single_passages(passage), f"doc_id {key}, start int, bucket long, context long"
-        )
+    # Dealt out once, for the counts as well as for the rows that they mark.
+    single = (
+        texts.select("doc_id", _packed("text").alias("text"))
+        .join(open_runs, "doc_id")
+        .mapInPandas(_single_passages(passage), f"doc_id {key}, start int, bytes long")
+        .repartition("bytes")
     )
-    again = single.groupBy("bucket", "context").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    again = single.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bytes")
     return (
         split.filter("settled")
         .select("doc_id", "start", "stop")
         .unionByName(
-            single.join(again, ["bucket", "context"]).select("doc_id", "start", (F.col("start") + 1).alias("stop"))
+            single.join(again, "bytes").select("doc_id", "start", (F.col("start") + 1).alias("stop"))
         )
     )
 
@@ -230,7 +240,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
     key = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found = repeated_runs(texts, passage, gram).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    return texts.join(found, "doc_id", "left").mapInPandas(
+    return texts.select("doc_id", _packed("text").alias("text")).join(found, "doc_id", "left").mapInPandas(
         _cut(passage), f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
