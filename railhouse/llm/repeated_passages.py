@@ -218,7 +218,13 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
         .mapInPandas(_single_passages(passage), f"doc_id {key}, start int, bytes long")
         .repartition("bytes")
     )
-    again = single.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bytes")
+    # Two different places show a repeat. Reading every column here lets both uses share one shuffle.
+    again = (
+        single.groupBy("bytes")
+        .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("start").alias("c"), F.max("start").alias("d"))
+        .filter("a != b or c != d")
+        .select("bytes")
+    )
     return (
         split.filter("settled")
         .select("doc_id", "start", "stop")
