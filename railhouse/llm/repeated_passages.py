@@ -40,6 +40,8 @@ PASSAGE = 400
 GRAM = 256
 #: Bytes hashed at a time; the running position must fit the low bits of an order key.
 PIECE = 1 << 19
+#: Rows that a task gathers before it hands them on.
+ROWS_HELD = 50_000
 _POSITION = np.uint64((1 << 20) - 1)
 
 _RANDOM = np.random.default_rng(20)
@@ -133,11 +135,15 @@ def _frame(ids: list, parts: list[tuple[np.ndarray, ...]], names: list[str]) ->
 def _all_runs(passage: int, gram: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, parts = [], []
+            ids, parts, held = [], [], 0
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 for found in passage_runs(text, passage, gram):
                     ids.append(doc)
                     parts.append(found)
+                    held += len(found[0])
+                if held > ROWS_HELD:
+                    yield _frame(ids, parts, ["start", "stop", "bucket", "context"])
+                    ids, parts, held = [], [], 0
             yield _frame(ids, parts, ["start", "stop", "bucket", "context"])
 
     return find
@@ -211,20 +217,12 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
         )
     )
     open_runs = split.filter("refined").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "bucket")).alias("runs"))
-    # Dealt out once, for the counts as well as for the rows that they mark.
-    single = (
+    single = saved(
         texts.select("doc_id", _packed("text").alias("text"))
         .join(open_runs, "doc_id")
         .mapInPandas(_single_passages(passage), f"doc_id {key}, start int, bytes long")
-        .repartition("bytes")
-    )
-    # Two different places show a repeat. Reading every column here lets both uses share one shuffle.
-    again = (
-        single.groupBy("bytes")
-        .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("start").alias("c"), F.max("start").alias("d"))
-        .filter("a != b or c != d")
-        .select("bytes")
     )
+    again = single.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bytes")
     return (
         split.filter("settled")
         .select("doc_id", "start", "stop")
