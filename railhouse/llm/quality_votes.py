@@ -18,13 +18,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import BinaryType
 
 from railhouse.llm.text import words_of
 from railhouse.sources.tables import read_table
 
 #: Labelled documents to learn from; of more, those with the smallest key hashes are taken.
-MAX_LABELLED = 6000
+MAX_LABELLED = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 25
 #: Documents compared with all labelled vectors at a time.
@@ -75,9 +75,9 @@ def describe(texts: list[bytes | None]) -> np.ndarray:
     return rows
 
 
-@F.pandas_udf(ArrayType(FloatType()))
+@F.pandas_udf(BinaryType())
 def _described(texts: pd.Series) -> pd.Series:
-    return pd.Series(list(describe(list(texts))))
+    return texts.map(lambda text: describe([text]).tobytes(), na_action=None)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -94,7 +94,8 @@ class QualityModel:
         self.weights = np.log((1 + len(labels)) / (1 + held)).astype(np.float32) + 1
         weighted = _unit(described * self.weights)
         self.centre = weighted.mean(axis=0) if len(labels) else np.zeros(described.shape[1], np.float32)
-        _, vectors = np.linalg.eigh((weighted - self.centre).T @ (weighted - self.centre))
+        weighted -= self.centre
+        _, vectors = np.linalg.eigh(weighted.T @ weighted)
         self.projection = vectors[:, ::-1][:, :dimensions].astype(np.float32)
         self.vectors = self._place(described)
 
@@ -137,11 +138,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", _described("text").alias("described"))
-        .toPandas()
-        .sort_values("doc_id", kind="stable")
+        .orderBy("doc_id")
+        .collect()
     )
-    described = np.array(list(rows["described"]), np.float32).reshape(-1, _TERMS)
-    return QualityModel(described, rows["quality"].to_numpy(np.float32))
+    described = np.frombuffer(b"".join(r["described"] for r in rows), np.float32).reshape(-1, _TERMS)
+    return QualityModel(described, np.array([r["quality"] for r in rows], np.float32))
 
 
 def quality_score(text: Column, model: QualityModel, spark: SparkSession) -> Column:
