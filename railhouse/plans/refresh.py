@@ -1,7 +1,7 @@
 """Incremental refresh: apply newly fetched days and refresh only what they change.
 
 A batch of fetched rows replaces the staged days for which it brings a later
-fetch. The layers then change as follows, and nothing else is rewritten:
+fetch or more rows of the same one. The layers then change as follows, and nothing else is rewritten:
 
 - bronze and stop facts are stored by departure day, and a stop belongs to
   one run and so to one day: only the replaced days' folders are rewritten;
@@ -13,11 +13,10 @@ fetch. The layers then change as follows, and nothing else is rewritten:
   recorded under the batch id; a train's current rows are those of the
   latest batch that touched it.
 
-Steps run in an order that makes a rerun after a stop safe: the layers are
-written before staging, and staging before the processed-fetch log. A rerun
-before staging recomputes the same changes; a rerun after it finds nothing
-new to stage. Fetches already logged are skipped, so repeating a batch
-changes nothing.
+Steps run in an order that makes a rerun after a stop safe: the affected trains
+are recorded before any table is replaced, and staging is written last. A rerun
+before that finds the same changes and the recorded trains; a rerun after it
+finds nothing new to stage, so repeating a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from railhouse.plans.gold import GOLD_COLUMNS, corridor_timeliness
 from railhouse.plans.silver import aggregate_stops, order_columns, stop_events, train_routes
 from railhouse.schema import FETCHED_RUN_SCHEMA
 from railhouse.sources.lake import Lake
-from railhouse.sources.staging import log_fetches, read_staging, staging_winners, write_staged_days
+from railhouse.sources.staging import read_staging, staging_winners, write_staged_days
 from railhouse.sources.tables import train_runs
 
 DAY = "stage_day"
@@ -51,6 +50,7 @@ class IncrementalLayers:
         self.routes_dir = lake.path("silver", "train_routes_by_batch")
         self.gold_dir = lake.path("gold", "corridor_timeliness_by_batch")
         self.touched_dir = lake.path("gold", "touched_trains_by_batch")
+        self.pending_dir = lake.path("gold", "pending_trains_by_batch")
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -130,13 +130,19 @@ class IncrementalLayers:
         days = cut_lineage(winners.select("departureDate").distinct())
         n_days = days.count()
         if n_days == 0:
-            log_fetches(batch, self.lake)
             return 0
         staged = read_staging(self.spark, self.lake)
         before = winners.select("trainNumber")
         if staged is not None:
             before = before.unionByName(staged.join(days, "departureDate", "left_semi").select("trainNumber"))
-        affected = cut_lineage(before.unionByName(self._null_train()).distinct())
+        batch_id = self._next_batch_id()
+        affected = before.unionByName(self._null_train())
+        # Trains that a stopped run of this batch had found before it replaced any table.
+        stopped = self._read(self.pending_dir)
+        if stopped is not None:
+            affected = affected.unionByName(stopped.filter(F.col(BATCH) == batch_id).select("trainNumber"))
+        affected = cut_lineage(affected.distinct())
+        self._write_batch(affected, self.pending_dir, batch_id)
 
         new_bronze = bronze_runs(winners).withColumn(DAY, F.col("departureDate"))
         self._write_days(self._with_markers(new_bronze, days), self.bronze_dir)
@@ -147,7 +153,6 @@ class IncrementalLayers:
         self._write_days(self._with_markers(null_events, days), self.null_events_dir)
         affected = cut_lineage(affected.unionByName(self._null_train()).distinct())
 
-        batch_id = self._next_batch_id()
         subset = self.bronze().join(affected, "trainNumber", "left_semi")
         routes = cut_lineage(train_routes(subset))
         facts = self.stop_facts().join(affected.select(F.col("trainNumber").alias("train_id")), "train_id", "left_semi")
@@ -156,7 +161,6 @@ class IncrementalLayers:
         self._write_batch(affected.select(F.col("trainNumber").alias("train_id")), self.touched_dir, batch_id)
 
         write_staged_days(winners, self.lake)
-        log_fetches(batch, self.lake)
         return n_days
 
 

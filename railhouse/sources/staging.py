@@ -2,15 +2,15 @@
 
 The staging table holds, per departure day, the rows of that day's latest
 fetch, in one folder per day. Applying a batch of fetched rows replaces only
-the days for which the batch brings a later fetch than the one staged; other
-days are not touched. A log of processed fetch times lets a batch be applied
-twice, or a load resume after a stop, without double counting.
+the days for which the batch brings a later fetch than the one staged, or more
+rows of it; other days are not touched. A batch can be applied twice, and a
+load resume after a stop, without double counting.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ from railhouse.schema import FETCHED_RUN_SCHEMA
 from railhouse.sources.lake import Lake
 
 DAY_PARTITION = "stage_day"
+# Rows of one fetch that agree in these are copies of each other.
+FETCHED_ROW_KEY = ["departureDate", "fetched_at", "trainNumber", "version"]
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -35,10 +37,6 @@ def staging_path(lake: Lake) -> str:
     return lake.path("staging", "latest_runs")
 
 
-def fetch_log_path(lake: Lake) -> str:
-    return lake.path("staging", "processed_fetches")
-
-
 def read_staging(spark: SparkSession, lake: Lake) -> DataFrame | None:
     """The staged rows (latest fetch per day), or None before anything is staged."""
     schema = T.StructType(FETCHED_RUN_SCHEMA.fields + [T.StructField(DAY_PARTITION, T.StringType(), True)])
@@ -46,53 +44,66 @@ def read_staging(spark: SparkSession, lake: Lake) -> DataFrame | None:
     return None if staged is None else staged.drop(DAY_PARTITION)
 
 
-def processed_fetches(spark: SparkSession, lake: Lake) -> DataFrame | None:
-    return _read_or_none(spark, fetch_log_path(lake))
+def _day_fetches(rows: DataFrame) -> DataFrame:
+    """Per departure day: its latest fetch, and the number and a checksum of that fetch's rows."""
+    by_fetch = rows.groupBy("departureDate", "fetched_at").agg(
+        F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("trainNumber", "version").cast("decimal(20,0)"))).alias("content")
+    )
+    return by_fetch.groupBy("departureDate").agg(F.max(F.struct("fetched_at", "content")).alias("f")).select(
+        "departureDate", F.col("f.fetched_at").alias("latest"), F.col("f.content").alias("content")
+    )
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the copies of each run version of a fetch."""
+    return rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*FETCHED_ROW_KEY).orderBy(F.lit(1))))
 
 
 def staging_winners(spark: SparkSession, batch: DataFrame, lake: Lake) -> DataFrame:
-    """Rows of ``batch`` that will replace staged days, checkpointed.
+    """Whole new content of each day that ``batch`` changes, checkpointed.
 
-    Fetches already in the log are skipped. For each day in the rest of the
-    batch, the batch's latest fetch replaces the staged day only when it is
-    later than the staged fetch, so late-arriving older fetches never win.
-    The result is computed from the staged folders it replaces, so its
-    lineage is cut before anything is overwritten.
+    A later fetch replaces a day's staged rows. More rows of the staged fetch
+    join them, so a fetch may arrive in any number of batches; rows that are
+    already staged add nothing, so a batch may be applied again. An older
+    fetch changes nothing. The result is computed from the staged folders it
+    replaces, so its lineage is cut before anything is overwritten.
     """
-    rows = batch.select(*FETCHED_RUN_SCHEMA.fieldNames())
-    log = processed_fetches(spark, lake)
-    if log is not None:
-        rows = rows.join(log.select("fetched_at"), on="fetched_at", how="left_anti")
-    day_latest = rows.groupBy("departureDate").agg(F.max("fetched_at").alias("_latest"))
+    columns = FETCHED_RUN_SCHEMA.fieldNames()
+    rows = batch.select(*columns)
+    days = _day_fetches(rows)
     staged = read_staging(spark, lake)
-    if staged is not None:
-        staged_latest = staged.groupBy("departureDate").agg(F.max("fetched_at").alias("_staged"))
-        day_latest = day_latest.join(staged_latest, on="departureDate", how="left").filter(
-            F.col("_staged").isNull() | (F.col("_latest") > F.col("_staged"))
-        )
-    winners = (
-        rows.join(day_latest.select("departureDate", "_latest"), on="departureDate", how="inner")
-        .filter(F.col("fetched_at") == F.col("_latest"))
-        .select(*FETCHED_RUN_SCHEMA.fieldNames())
+    if staged is None:
+        newer, same = days, None
+    else:
+        held = _day_fetches(staged).select("departureDate", F.col("latest").alias("_staged"), F.col("content").alias("_held"))
+        compared = days.join(held, "departureDate", "left")
+        newer = compared.filter(F.col("_staged").isNull() | (F.col("latest") > F.col("_staged")))
+        same = compared.filter((F.col("latest") == F.col("_staged")) & (F.col("content") != F.col("_held")))
+    latest = lambda chosen: (
+        rows.join(chosen.select("departureDate", "latest"), "departureDate").filter(F.col("fetched_at") == F.col("latest")).select(*columns)
     )
+    winners = latest(newer)
+    if same is not None:
+        before = _numbered(staged.join(same.select("departureDate"), "departureDate", "left_semi").select(*columns))
+        added = _numbered(latest(same)).join(before, [*FETCHED_ROW_KEY, "_copy"], "left_anti").select(*columns)
+        grown = added.select("departureDate").distinct()
+        winners = winners.unionByName(added).unionByName(before.join(grown, "departureDate", "left_semi").select(*columns))
     return cut_lineage(winners)
 
 
-def write_staged_days(winners: DataFrame, lake: Lake) -> None:
-    """Replace the staged folders of the days present in ``winners``."""
-    (
-        winners.withColumn(DAY_PARTITION, F.col("departureDate"))
+def _partitioned(rows: DataFrame) -> DataFrameWriter:
+    return (
+        rows.withColumn(DAY_PARTITION, F.col("departureDate"))
         .hint("rebalance", DAY_PARTITION)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(DAY_PARTITION)
-        .parquet(staging_path(lake))
     )
 
 
-def log_fetches(batch: DataFrame, lake: Lake) -> None:
-    """Record the batch's fetches as processed."""
-    batch.select("fetched_at").distinct().write.mode("append").parquet(fetch_log_path(lake))
+def write_staged_days(winners: DataFrame, lake: Lake) -> None:
+    """Replace the staged folders of the days present in ``winners``."""
+    _partitioned(winners).option("partitionOverwriteMode", "dynamic").parquet(staging_path(lake))
 
 
 def apply_fetch_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> int:
@@ -101,12 +112,14 @@ def apply_fetch_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> int:
     days = winners.select("departureDate").distinct().count()
     if days:
         write_staged_days(winners, lake)
-    log_fetches(batch, lake)
     return days
 
 
 def stage_latest_fetches(spark: SparkSession, runs: DataFrame, lake: Lake) -> DataFrame:
-    """Apply all of ``runs`` as one batch and return the staged rows."""
-    apply_fetch_batch(spark, runs, lake)
+    """Make the staging table hold exactly the latest fetch of each day in ``runs``, and return it."""
+    rows = runs.select(*FETCHED_RUN_SCHEMA.fieldNames())
+    latest = rows.groupBy("departureDate").agg(F.max("fetched_at").alias("_latest"))
+    kept = rows.join(latest, "departureDate").filter(F.col("fetched_at") == F.col("_latest")).drop("_latest")
+    _partitioned(kept).parquet(staging_path(lake))
     staged = read_staging(spark, lake)
     return staged if staged is not None else spark.createDataFrame([], FETCHED_RUN_SCHEMA)

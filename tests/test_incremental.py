@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from railhouse.plans.bronze import bronze_runs
@@ -38,6 +39,53 @@ def test_batches_in_any_order_with_replays(spark, data_dir, scratch_dir):
     assert _same(layers.gold(), corridor_timeliness(want_facts, want_routes))
 
 
+def _moving_null_stop():
+    """Made-up runs whose operator is missing, so their events share the NULL-keyed stop; the second batch moves it."""
+    import datetime
+
+    from tests.fixtures import event, golden_runs, run, ts
+
+    late62 = run(62, "2024-03-06", "Long-distance", [
+        event("KAJ", "DEPARTURE", ts(6, "05:00"), 20),
+        event("HKI", "ARRIVAL", ts(6, "09:06"), 3),
+    ], operator=None)
+    early61 = run(61, "2024-03-05", "Long-distance", [
+        event("KAJ", "DEPARTURE", ts(5, "06:00"), 9),
+        event("HKI", "ARRIVAL", ts(5, "12:06"), 1),
+    ], operator=None, fetched=datetime.datetime(2024, 3, 11, 6, 0))
+    return [r for r in golden_runs() if r["timeTableRows"] and r["departureDate"] != "2024-03-05"] + [late62], [early61]
+
+
+@pytest.mark.parametrize("stop_at", [3, 6])
+def test_rerun_after_a_stop_at_any_write(spark, scratch_dir, monkeypatch, stop_at):
+    from railhouse.plans import refresh
+    from tests.fixtures import frame
+
+    first, second = _moving_null_stop()
+    layers = IncrementalLayers(spark, Lake(spark, root=f"{scratch_dir}/lake"))
+    layers.apply(frame(spark, first))
+    done = []
+
+    def stopping(write):
+        def run(*args):
+            done.append(write)
+            if len(done) == stop_at:
+                raise RuntimeError("stopped for the test")
+            return write(*args)
+
+        return run
+
+    with monkeypatch.context() as patched:
+        patched.setattr(layers, "_write_days", stopping(layers._write_days))
+        patched.setattr(layers, "_write_batch", stopping(layers._write_batch))
+        patched.setattr(refresh, "write_staged_days", stopping(refresh.write_staged_days))
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            layers.apply(frame(spark, second))
+    layers.apply(frame(spark, second))
+    bronze = bronze_runs(latest_staged_runs(frame(spark, first + second)))
+    assert _same(layers.gold(), corridor_timeliness(stop_facts(bronze), train_routes(bronze)))
+
+
 def test_null_keyed_stop_moving_between_trains(spark, scratch_dir):
     import datetime
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railhouse.operators.versions import RunVersionTable, latest_versions
 from railhouse.plans.monitoring import latest_staged_runs
 from railhouse.sources.lake import Lake
-from railhouse.sources.staging import apply_fetch_batch, read_staging
+from railhouse.sources.staging import apply_fetch_batch, read_staging, stage_latest_fetches
 from railhouse.sources.tables import train_runs
 
 
@@ -48,6 +48,32 @@ def test_staging_replaces_only_refetched_days(spark, data_dir, scratch_dir):
     assert _same(staged.drop("timeTableRows"), latest_staged_runs(runs).drop("timeTableRows"))
 
 
+def test_one_fetch_in_several_batches(spark, scratch_dir):
+    from tests.fixtures import event, frame, run, ts
+
+    rows = [
+        run(train, f"2024-03-0{day}", "Commuter", [event("A", "DEPARTURE", ts(day, "10:00"))])
+        for day in (4, 5)
+        for train in (1, 2, 2)
+    ]
+    whole = frame(spark, rows)
+    for name, part in {"train": F.col("trainNumber") == 1, "day": F.col("departureDate") == "2024-03-04"}.items():
+        lake = Lake(spark, root=f"{scratch_dir}/{name}")
+        for batch in [whole.filter(part), whole.filter(~part), whole.filter(part)]:
+            apply_fetch_batch(spark, batch, lake)
+        assert _same(read_staging(spark, lake), whole)
+        assert apply_fetch_batch(spark, whole, lake) == 0
+
+
+def test_staging_a_whole_table_follows_it(spark, scratch_dir):
+    from tests.fixtures import event, frame, run, ts
+
+    rows = [run(train, "2024-03-04", "Commuter", [event("A", "DEPARTURE", ts(4, "10:00"))]) for train in (1, 2, 3)]
+    lake = Lake(spark, root=f"{scratch_dir}/lake")
+    for held in (rows[:1], rows, rows[1:]):
+        assert _same(stage_latest_fetches(spark, frame(spark, held), lake), frame(spark, held))
+
+
 def test_latest_fetch_wins_even_weeks_late(spark):
     from tests.fixtures import event, frame, run, ts
 
