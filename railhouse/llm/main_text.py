@@ -91,8 +91,6 @@ def _lines(page: str) -> tuple[list[str], list[int], bool]:
             aside = name not in ("article", "main", "body", "html") and (
                 (name in _AROUND and not (name == "header" and inside)) or bool(names and _BOILERPLATE.search(names))
             )
-            if tag[3].endswith("/") and name not in _BLOCKS:
-                continue
             opened.append((name, aside))
             around += aside
             inside += name in ("article", "main")
