@@ -43,7 +43,7 @@ CUSTOM_SCHEMA = T.StructType(
 
 
 def _complete_array(body: F.Column) -> F.Column:
-    trimmed = F.trim(body)
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
     return trimmed.startswith("[") & trimmed.endswith("]")
 
 

@@ -42,6 +42,11 @@ def test_good_pages_give_one_row_per_record(spark):
     assert "extra" not in rows[0].asDict()
 
 
+def test_line_breaks_around_a_page_are_no_fault(spark):
+    bodies = ['[{"trainNumber": 1}]\n', '\r\n\t[{"trainNumber": 2}] \n']
+    assert [r.trainNumber for r in feed.parse_pages(_pages(spark, bodies)).orderBy("page_id").collect()] == [1, 2]
+
+
 def test_custom_schema_checks_only_its_fields(spark):
     bodies = ['[{"trainNumber": 1, "deprecated": true, "trainJunction": {"id": 4}, "version": "x"}]', '[{"deprecated": "no"}]']
     rows = feed.parse_pages(_pages(spark, bodies), feed.CUSTOM_SCHEMA).collect()
