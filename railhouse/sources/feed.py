@@ -1,18 +1,11 @@
 """Raw feed pages: parsing, validation, schema drift and JSON round trips.
 
 A page is the JSON text the feed service returned for (part of) a day: one
-array of run records, on one line or pretty-printed. Parsing is two
-``from_json`` passes, both JVM-side and per row:
-
-1. the body as ``array<string>``, which splits it into its elements and keeps
-   each object element as raw JSON text (a body that is not one complete
-   array gives NULL);
-2. each element under the run schema, with a corrupt-record column that is set
-   when any declared field, however deeply nested, has a value of the wrong
-   type.
-
-A page is good when its body is one complete array of objects and no element
-has a wrong-typed field; bad pages are quarantined whole with a reason.
+array of run records, on one line or pretty-printed. A page is good when its
+body is exactly one complete JSON array of objects and every declared field,
+however deeply nested, is absent, null or of its declared type; bad pages are
+quarantined whole with a reason. Everything happens inside the page's own row
+with ``from_json``, so checking and parsing move no data between executors.
 """
 
 from __future__ import annotations
@@ -21,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railhouse.config import cut_lineage
 from railhouse.plans.bronze import route_key
 from railhouse.schema import RUN_FIELDS, RUN_FLAT_FIELDS, RUN_SCHEMA
 from railhouse.sources.lake import Lake
@@ -29,6 +21,9 @@ from railhouse.sources.tables import read_table
 
 CORRUPT = "_corrupt_record"
 
+# Standard JSON only: Spark also reads single quotes and NaN unless told not to.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Schema a caller may use instead of the declared one (fields outside it are
 # dropped, missing ones are NULL).
 CUSTOM_SCHEMA = T.StructType(
@@ -42,65 +37,67 @@ CUSTOM_SCHEMA = T.StructType(
 )
 
 
-def _complete_array(body: F.Column) -> F.Column:
-    trimmed = F.btrim(body, F.lit(" \t\r\n"))
-    return trimmed.startswith("[") & trimmed.endswith("]")
-
+def _only_value(body: F.Column, value_type: str) -> F.Column:
+    """The body read as ``value_type``, or NULL unless it is one JSON array of that type and nothing else.
 
-def page_elements(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """Split page bodies into elements: ``keep`` columns, ``element`` (1-based) and raw ``text``.
-
-    Pages whose body is ``[]`` or unparsable give no element rows.
+    ``from_json`` stops reading after the first complete value. The body is
+    therefore read as the first of two array elements, the second being a hash
+    of the body: text after the body's array would come before that hash.
     """
-    parsed = pages.select(*keep, F.from_json("body", T.ArrayType(T.StringType())).alias("_els"))
-    return parsed.select(
-        *keep,
-        F.posexplode("_els").alias("_pos", "text"),
-    ).select(*keep, (F.col("_pos") + 1).cast("int").alias("element"), "text")
+    mark = F.xxhash64(body).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',[{"end":"'), mark, F.lit('"}]]')), f"array<{value_type}>", STRICT)
+    end = F.get(F.get(pair, F.lit(1)), F.lit(0))
+    end_mark = end["end"] if "map" in value_type else F.try_variant_get(end, "$.end", "string")
+    return F.when((F.size(pair) == 2) & (end_mark == mark), F.get(pair, F.lit(0)))
+
+
+def _records(body: F.Column) -> F.Column:
+    """The objects of a body as maps of their top-level fields; NULL unless it is one array of objects."""
+    objects = _only_value(body, "array<map<string,string>>")
+    return F.when(~F.exists(objects, lambda record: record.isNull()), objects)
+
+
+def _text_as_variant(declared: T.DataType) -> T.DataType:
+    """The declared type with text fields as variants, which remember what kind of value they were."""
+    if isinstance(declared, T.StructType):
+        return T.StructType([T.StructField(f.name, _text_as_variant(f.dataType)) for f in declared.fields])
+    if isinstance(declared, T.ArrayType):
+        return T.ArrayType(_text_as_variant(declared.elementType))
+    return T.VariantType() if isinstance(declared, T.StringType) else declared
+
+
+def _holds_other_than_text(value: F.Column, declared: T.DataType) -> F.Column:
+    """Whether any declared text field inside ``value`` holds a number, boolean, object or array."""
+    if isinstance(declared, T.StructType):
+        found = F.lit(False)
+        for field in declared.fields:
+            found = found | _holds_other_than_text(value[field.name], field.dataType)
+        return found
+    if isinstance(declared, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda x: _holds_other_than_text(x, declared.elementType)), F.lit(False))
+    if isinstance(declared, T.StringType):
+        return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+    return F.lit(False)
 
 
 def classify_pages(pages: DataFrame, schema: T.StructType = RUN_SCHEMA) -> DataFrame:
-    """Every page with ``reason``: NULL when good, else ``malformed`` or ``type``.
-
-    Per-element verdicts are folded back to pages with one aggregate keyed by
-    page id; a page's elements never leave the row they were parsed from
-    until then.
-    """
-    parse_schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    heads = pages.select(
-        "page_id",
-        (F.from_json("body", T.ArrayType(T.StringType())).isNull() | ~_complete_array(F.col("body"))).alias("_bad_array"),
-    )
-    els = page_elements(pages, ["page_id"])
-    verdict = els.select(
-        "page_id",
-        (F.col("text").isNull() | ~F.ltrim(F.col("text")).startswith("{")).alias("_not_object"),
-        F.from_json("text", parse_schema, opts)[CORRUPT].isNotNull().alias("_bad_type"),
+    """Every page with ``reason``: NULL when good, else ``malformed`` or ``type``."""
+    records = T.ArrayType(schema)
+    checked_schema = T.StructType([T.StructField("records", _text_as_variant(records)), T.StructField(CORRUPT, T.StringType())])
+    checked = F.from_json(
+        F.concat(F.lit('{"records":'), "body", F.lit("}")), checked_schema, {**STRICT, "columnNameOfCorruptRecord": CORRUPT}
     )
-    per_page = verdict.groupBy("page_id").agg(
-        F.max(F.col("_not_object").cast("int")).alias("_not_object"),
-        F.max(F.col("_bad_type").cast("int")).alias("_bad_type"),
+    reason = F.when(_records(F.col("body")).isNull(), F.lit("malformed")).when(
+        checked[CORRUPT].isNotNull() | _holds_other_than_text(checked["records"], records), F.lit("type")
     )
-    joined = heads.join(per_page, on="page_id", how="left")
-    reason = (
-        F.when(F.col("_bad_array") | (F.coalesce(F.col("_not_object"), F.lit(0)) == 1), F.lit("malformed"))
-        .when(F.coalesce(F.col("_bad_type"), F.lit(0)) == 1, F.lit("type"))
-    )
-    return pages.join(joined.select("page_id", reason.alias("reason")), on="page_id", how="inner")
+    return pages.withColumn("reason", reason)
 
 
 def parse_pages(pages: DataFrame, schema: T.StructType = RUN_SCHEMA) -> DataFrame:
-    """One row per element of every good page: page_id, element and the schema's fields."""
-    return parse_good_pages(classify_pages(pages, schema), schema)
-
-
-def parse_good_pages(classified: DataFrame, schema: T.StructType = RUN_SCHEMA) -> DataFrame:
-    """Records of the pages that ``classify_pages`` found good."""
-    els = page_elements(classified.filter(F.col("reason").isNull()), ["page_id"])
-    return els.select("page_id", "element", F.from_json("text", schema).alias("r")).select(
-        "page_id", "element", *[F.col("r")[f.name].alias(f.name) for f in schema.fields]
-    )
+    """One row per element of every good page: page_id, element (from 1) and the schema's fields."""
+    good = classify_pages(pages, schema).filter(F.col("reason").isNull())
+    records = good.select("page_id", F.posexplode(F.from_json("body", T.ArrayType(schema))).alias("_pos", "r"))
+    return records.select("page_id", (F.col("_pos") + 1).cast("int").alias("element"), "r.*")
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:
@@ -109,14 +106,22 @@ def unparsable_pages(pages: DataFrame) -> DataFrame:
 
 
 def schema_drift_fields(pages: DataFrame) -> DataFrame:
-    """Top-level record fields the declared schema does not know, with record and page counts."""
-    els = page_elements(pages, ["page_id"]).filter(F.ltrim(F.col("text")).startswith("{"))
-    keys = els.select(
-        "page_id", "element", F.explode(F.map_keys(F.from_json("text", T.MapType(T.StringType(), T.StringType())))).alias("field")
-    ).filter(~F.col("field").isin(RUN_FIELDS))
-    return keys.groupBy("field").agg(
-        F.countDistinct("page_id", "element").alias("records"), F.countDistinct("page_id").alias("pages")
+    """Top-level record fields the declared schema does not know, with record and page counts.
+
+    Every body that is a JSON array counts, whatever else is wrong with it;
+    its elements that are not objects are passed over.
+    """
+    body = F.col("body")
+    objects = F.filter(
+        _only_value(body, "array<variant>"), lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
     )
+    names = F.coalesce(
+        F.transform(_records(body), F.map_keys),
+        F.transform(objects, lambda x: F.map_keys(F.variant_get(x, "$", "map<string,variant>"))),
+    )
+    unknown = F.transform(names, lambda x: F.array_except(x, F.array(*[F.lit(f) for f in RUN_FIELDS])))
+    per_page = pages.select("page_id", F.explode(F.flatten(unknown)).alias("field")).groupBy("page_id", "field").count()
+    return per_page.groupBy("field").agg(F.sum("count").alias("records"), F.count(F.lit(1)).alias("pages"))
 
 
 def runs_to_json_lines(bronze: DataFrame) -> DataFrame:
@@ -144,19 +149,9 @@ def schema_drift_fields_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_feed_pages(spark: SparkSession, pages: DataFrame, lake: Lake) -> DataFrame:
-    """Load good pages into the feed bronze table and quarantine bad pages whole.
-
-    Pages are classified once; the verdicts are checkpointed and feed both
-    the quarantine table and the load.
-    """
-    classified = cut_lineage(classify_pages(pages))
-    lake.replace_table(
-        "staging",
-        "quarantined_pages",
-        classified.filter(F.col("reason").isNotNull()).select("page_id", "path", "feed_date", "reason"),
-    )
-    runs = parse_good_pages(classified)
-    bronze = runs.select(route_key().alias("route_sk"), *RUN_FIELDS, "page_id", "element")
+    """Load good pages into the feed bronze table and quarantine bad pages whole."""
+    lake.replace_table("staging", "quarantined_pages", unparsable_pages(pages))
+    bronze = parse_pages(pages).select(route_key().alias("route_sk"), *RUN_FIELDS, "page_id", "element")
     return lake.replace_table("bronze", "feed_runs", bronze)
 
 

@@ -47,6 +47,30 @@ def test_line_breaks_around_a_page_are_no_fault(spark):
     assert [r.trainNumber for r in feed.parse_pages(_pages(spark, bodies)).orderBy("page_id").collect()] == [1, 2]
 
 
+def test_a_page_is_one_array_of_objects_with_text_in_text_fields(spark):
+    # Made-up bodies, each with one fault.
+    bodies = [
+        '[{"trainNumber": 1}][{"trainNumber": 2}]',
+        '[{"trainNumber": 1}] trailing ]',
+        '[{"trainNumber": 1}], [{"trainNumber": 2}]',
+        '["{\\"trainNumber\\": 1}"]',
+        "[null]",
+        "[{'trainNumber': 1}]",
+        '[{"trainCategory": 5}]',
+        '[{"trainType": {"a": 1}}]',
+        '[{"timeTableRows": [{"causes": [{"passengerTerm": {"en": 1}}]}]}]',
+    ]
+    got = [r.reason for r in feed.classify_pages(_pages(spark, bodies)).orderBy("page_id").collect()]
+    assert got == ["malformed"] * 6 + ["type"] * 3
+    good = ['[{"trainNumber": 1, "trainNumber": 2, "trainType": ""}]', '[{"trainType": null, "timeTableRows": [null, {"causes": null}]}]']
+    assert [r.reason for r in feed.classify_pages(_pages(spark, good)).collect()] == [None, None]
+
+
+def test_parsing_pages_moves_no_data(spark):
+    plan = feed.parse_pages(_pages(spark, BODIES))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan
+
+
 def test_custom_schema_checks_only_its_fields(spark):
     bodies = ['[{"trainNumber": 1, "deprecated": true, "trainJunction": {"id": 4}, "version": "x"}]', '[{"deprecated": "no"}]']
     rows = feed.parse_pages(_pages(spark, bodies), feed.CUSTOM_SCHEMA).collect()
@@ -54,7 +78,7 @@ def test_custom_schema_checks_only_its_fields(spark):
 
 
 def test_schema_drift_counts_records_and_pages(spark):
-    bodies = ['[{"a": 1, "trainNumber": 1}, {"a": 2, "b": 1}]', '[{"a": 3}]', "[{broken"]
+    bodies = ['[{"a": 1, "trainNumber": 1}, {"a": 2, "b": 1}]', '[7, "{}", {"a": 3}]', "[{broken", '[{"c": 1}] [{"c": 1}]']
     got = {r.field: (r.records, r.pages) for r in feed.schema_drift_fields(_pages(spark, bodies)).collect()}
     assert got == {"a": (3, 2), "b": (1, 1)}
 
@@ -68,7 +92,7 @@ def _ok_type(value, typ) -> bool:
     if isinstance(typ, T.BooleanType):
         return isinstance(value, bool)
     if isinstance(typ, T.StringType):
-        return True
+        return isinstance(value, str)
     if isinstance(typ, T.ArrayType):
         return isinstance(value, list) and all(_ok_type(v, typ.elementType) for v in value)
     return isinstance(value, dict) and all(_ok_type(value.get(f.name), f.dataType) for f in typ.fields)
