@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from railhouse.config import cut_lineage
 from railhouse.functions import route_matches, route_string, utc_date
 from railhouse.plans.bronze import bronze_runs
-from railhouse.plans.silver import order_columns, aggregate_stops, stop_events, stop_facts, train_routes
+from railhouse.plans.silver import (
+    aggregate_stops,
+    order_columns,
+    stop_events,
+    stop_facts,
+    train_route_ends,
+    train_routes,
+)
 from railhouse.sources.lake import Lake
 from railhouse.sources.tables import read_table, train_runs
 
@@ -95,17 +102,19 @@ def corridor_timeliness_from_bronze(
     """Gold straight from bronze, doing the per-stop and per-train work only for candidate trains.
 
     Equal to ``corridor_timeliness(stop_facts(bronze), train_routes(bronze))``:
-    every row of a candidate train is kept, so its stops and route are exact,
-    and the one stop that mixes trains (events with a NULL key) is collapsed
-    over all of bronze.
+    every row of a candidate train is kept, so its route ends are exact, and
+    the one stop that mixes trains (events with a NULL key) is collapsed over
+    all of bronze. Neither cause texts nor stop lists are read or built. The
+    qualifying train numbers are checkpointed, so they are found once.
     """
     candidates = cut_lineage(candidate_trains(bronze, origin, category))
-    subset = bronze.join(candidates, "trainNumber", "left_semi")
+    ends = train_route_ends(bronze.join(candidates, "trainNumber", "left_semi"))
+    trains = cut_lineage(qualifying_routes(ends, origin, destination, category))
+    subset = bronze.join(trains, F.col("trainNumber") == F.col("train_id"), "left_semi")
     order_cols = order_columns(bronze)
-    keyed = aggregate_stops(stop_events(subset).filter(F.col("stop_sk").isNotNull()), order_cols)
-    null_keyed = aggregate_stops(stop_events(bronze).filter(F.col("stop_sk").isNull()), order_cols)
-    facts = keyed.unionByName(null_keyed)
-    return corridor_timeliness(facts, train_routes(subset), origin, destination, category)
+    keyed = aggregate_stops(stop_events(subset, causes=False).filter(F.col("stop_sk").isNotNull()), order_cols)
+    null_keyed = aggregate_stops(stop_events(bronze, causes=False).filter(F.col("stop_sk").isNull()), order_cols)
+    return corridor_timeliness(keyed.unionByName(null_keyed), trains, origin, destination, category)
 
 
 def corridor_timeliness_all(facts: DataFrame, routes: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -163,13 +172,8 @@ def corridor_timeliness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.replace_table("gold", "corridor_timeliness", gold)
 
 
-def silver_frames(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Stop facts and train dimension over every fetched run (unwritten plans)."""
-    bronze = bronze_runs(train_runs(spark, source_dir))
-    return stop_facts(bronze), train_routes(bronze)
-
-
 def corridor_timeliness_all_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold for every corridor of the corridors table."""
-    facts, routes = silver_frames(spark, source_dir)
-    return corridor_timeliness_all(facts, routes, read_table(spark, source_dir, "corridors"))
+    bronze = bronze_runs(train_runs(spark, source_dir))
+    facts = aggregate_stops(stop_events(bronze, causes=False), order_columns(bronze))
+    return corridor_timeliness_all(facts, train_route_ends(bronze), read_table(spark, source_dir, "corridors"))

@@ -47,13 +47,11 @@ def order_columns(bronze: DataFrame) -> list[str]:
     return [c for c in ["trainNumber", "departureDate", "fetched_at", "version"] if c in bronze.columns]
 
 
-def stop_events(bronze: DataFrame) -> DataFrame:
-    """Events of bronze runs with their stop key and ordering columns."""
-    order_cols = order_columns(bronze)
+def stop_events(bronze: DataFrame, causes: bool = True) -> DataFrame:
+    """Events of bronze runs with their stop key and ordering columns; causes only where asked for."""
+    fields = ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes"]
     return explode_events(
-        bronze,
-        ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes", "causes"],
-        keep=["route_sk", *order_cols],
+        bronze, fields + ["causes"] if causes else fields, keep=["route_sk", *order_columns(bronze)]
     ).withColumn("stop_sk", surrogate_key("route_sk", "stationShortCode"))
 
 
@@ -67,7 +65,6 @@ def stop_facts(bronze: DataFrame) -> DataFrame:
     the first event has that type). Delays and actual times are the greatest
     reported; causes are concatenated in event order, NULL lists skipped.
     Events whose station or run key is NULL share one NULL-keyed stop.
-    The aggregation is a single hash aggregate with map-side partial merge.
     """
     return aggregate_stops(stop_events(bronze), order_columns(bronze))
 
@@ -75,17 +72,15 @@ def stop_facts(bronze: DataFrame) -> DataFrame:
 def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str] = ()) -> DataFrame:
     """Collapse stop events (from ``stop_events``) to one row per ``stop_sk`` (and ``extra_keys``).
 
-    Two aggregates keyed the same way: the pivot over every event (first
-    event, greatest delays and actual times), and the cause lists over only
-    the events that carry causes, joined back by key (NULL-safe, so the
-    NULL-keyed stop keeps its causes). Keeping the nested cause lists out of
-    the main aggregate lets it run without buffering objects for every event.
+    One scan and one shuffle, with partial aggregation before it. Cause lists
+    are collected in the same aggregate, only from events that carry any; the
+    result has ``lateness_causes`` when the events have ``causes``.
     """
     keys = ["stop_sk", *extra_keys]
     order = F.struct("position", *order_cols)
     is_arr = F.col("type") == "ARRIVAL"
     is_dep = F.col("type") == "DEPARTURE"
-    main = ev.groupBy(*keys).agg(
+    aggregates = [
         F.min_by(
             F.struct(
                 F.col("trainNumber").alias("train_id"),
@@ -100,20 +95,15 @@ def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str]
         F.max(F.when(is_dep, F.col("differenceInMinutes"))).alias("departure_lateness"),
         F.max(F.when(is_arr, F.col("actualTime"))).alias("arrival_actual"),
         F.max(F.when(is_dep, F.col("actualTime"))).alias("departure_actual"),
-    )
-    cause_type = ev.schema["causes"].dataType
-    with_causes = ev.filter(F.col("causes").isNotNull() & (F.size("causes") > 0))
-    causes = with_causes.groupBy(*keys).agg(
-        F.collect_list(F.struct(order.alias("o"), F.col("causes").alias("c"))).alias("_lists")
-    ).select(
-        *[F.col(k).alias(f"_c_{k}") for k in keys],
-        F.flatten(F.transform(F.array_sort("_lists"), lambda x: x["c"])).alias("_causes"),
-    )
-    on = [main[k].eqNullSafe(causes[f"_c_{k}"]) for k in keys]
-    joined = main.join(causes, on, "left")
+    ]
+    causes = []
+    if "causes" in ev.columns:
+        reported = F.when(F.size("causes") > 0, F.struct(order.alias("o"), F.col("causes").alias("c")))
+        aggregates.append(F.collect_list(reported).alias("_lists"))
+        causes = [F.flatten(F.transform(F.array_sort("_lists"), lambda x: x["c"])).alias("lateness_causes")]
     first = F.col("first")
-    return joined.select(
-        *[main[k] for k in keys],
+    return ev.groupBy(*keys).agg(*aggregates).select(
+        *keys,
         first["train_id"].alias("train_id"),
         first["station_id"].alias("station_id"),
         first["station_name"].alias("station_name"),
@@ -123,7 +113,7 @@ def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str]
         F.when(first["type"] == "DEPARTURE", zoneless(first["scheduled"])).alias("departure_schedule"),
         "arrival_actual",
         "departure_actual",
-        F.coalesce(F.col("_causes"), F.array().cast(cause_type)).alias("lateness_causes"),
+        *causes,
     )
 
 
@@ -221,6 +211,28 @@ def train_routes(bronze: DataFrame) -> DataFrame:
     )
 
 
+def train_route_ends(bronze: DataFrame) -> DataFrame:
+    """The first and last named station of every row of ``train_routes``, without building its lists.
+
+    Columns: train_id, train_category and stop_names, which holds the first
+    and last non-NULL name of the full list (one name if there is only one,
+    none if there is none). That is all a corridor looks at.
+    """
+    kept = number_train_events(bronze, ["stationShortCode", "scheduledTime"], ["trainCategory"]).filter("event_no % 2 = 1")
+    last = kept.groupBy("trainNumber", "trainCategory").agg(F.max("event_no").alias("last_no"))
+    named = kept.filter(F.col("stationShortCode").isNotNull()).select("trainNumber", "event_no", "stationShortCode")
+    stop = F.when(F.col("event_no") <= F.col("last_no"), F.struct("event_no", "stationShortCode"))
+    ends = last.join(named, "trainNumber", "left").groupBy("trainNumber", "trainCategory").agg(
+        F.min(stop).alias("first"), F.max(stop).alias("last")
+    )
+    names = F.array_compact(F.array_distinct(F.array("first", "last")))
+    return ends.select(
+        F.col("trainNumber").alias("train_id"),
+        F.col("trainCategory").alias("train_category"),
+        F.transform(names, lambda x: x["stationShortCode"]).alias("stop_names"),
+    )
+
+
 def stop_facts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver stop facts over every fetched run; the written table also keeps causes."""
     lake = Lake.for_source(spark, source_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from railhouse.operators.versions import current_runs
 from railhouse.plans.bronze import bronze_runs
-from railhouse.plans.gold import corridor_timeliness
+from railhouse.plans.gold import corridor_timeliness, corridor_timeliness_from_bronze
 from railhouse.plans.operations import station_daily_delays
 from railhouse.plans.silver import stop_facts, train_routes
 from railhouse.sources.tables import train_runs
@@ -29,3 +29,15 @@ def test_station_delays_scan_prunes_event_fields(spark, data_dir):
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "causes" not in read_schema and "description" not in read_schema
     assert "stationShortCode" in read_schema
+
+
+def test_stop_facts_take_one_scan_and_one_shuffle(spark, data_dir):
+    plan = _plan(stop_facts(bronze_runs(train_runs(spark, f"{data_dir}/sf0.001"))))
+    initial = plan.split("Initial Plan")[-1]
+    assert initial.count("FileScan") == 1 and initial.count("Exchange") == 1 and "Join" not in initial
+
+
+def test_gold_reads_no_causes_and_builds_no_lists(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = _plan(corridor_timeliness_from_bronze(bronze_runs(train_runs(spark, f"{data_dir}/sf0.001"))))
+    assert "FileScan" in plan and "causes" not in plan and "collect_list" not in plan
