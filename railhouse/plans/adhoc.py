@@ -28,6 +28,29 @@ GROUP BY r.train_category
 """
 
 
+# Example statement over stored layers: where the default corridor's trains run late.
+LATE_STATIONS_QUERY = """
+SELECT station_name,
+       count(*) AS stops,
+       count(DISTINCT train_id) AS trains,
+       count(arrival_lateness) AS measured,
+       count_if(arrival_lateness > 0) AS late,
+       avg(arrival_lateness) AS mean_arrival_lateness,
+       max(arrival_lateness) AS max_arrival_lateness
+FROM stop_facts
+WHERE train_id IN (SELECT train_id FROM corridor_timeliness)
+GROUP BY station_name
+"""
+
+# The tables a build stores, by layer.
+STORED_LAYERS = {
+    "bronze_runs": "bronze",
+    "stop_facts": "silver",
+    "train_routes": "silver",
+    "corridor_timeliness": "gold",
+}
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
@@ -39,6 +62,11 @@ def run_sql(spark: SparkSession, statement: str, tables: dict[str, DataFrame]) -
     return spark.sql(statement)
 
 
+def query_stored_layers(spark: SparkSession, lake: Lake, statement: str = LATE_STATIONS_QUERY) -> DataFrame:
+    """Run a statement over the layer tables a lake already holds; nothing is built or written."""
+    return run_sql(spark, statement, {name: lake.read(layer, name) for name, layer in STORED_LAYERS.items()})
+
+
 def adhoc_sql_job(spark: SparkSession, source_dir: str, statement: str = EXAMPLE_QUERY) -> DataFrame:
     """Build the layers from every fetched row and run a statement over them."""
     layers = build_layers(spark, train_runs(spark, source_dir), Lake.for_source(spark, source_dir, "adhoc"))

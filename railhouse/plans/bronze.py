@@ -24,8 +24,8 @@ def route_key() -> F.Column:
 
 
 def bronze_runs(runs: DataFrame) -> DataFrame:
-    """Key every run row; the feed fields (and fetch time, when present) pass through."""
-    extra = [c for c in ["fetched_at"] if c in runs.columns]
+    """Key every run row; the feed fields and what tells where a row came from (fetch time or day file) pass through."""
+    extra = [c for c in ["fetched_at", "file_path", "file_place"] if c in runs.columns]
     return runs.select(route_key().alias("route_sk"), *RUN_FIELDS, *extra)
 
 

@@ -450,3 +450,71 @@ r AS (
 SELECT trainNumber, array_to_string(list_filter(stations, lambda x: x IS NOT NULL), '-') AS route, stations,
        count(DISTINCT departureDate) AS days, min(departureDate) AS first_day, max(departureDate) AS last_day
 FROM r GROUP BY trainNumber, stations"""
+
+CORRIDOR_DELAY_CAUSES_SQL = f"""{GOLD_PREFIX},
+late AS (SELECT train_id, day, HKI_arrival_timeliness AS minutes FROM gold WHERE HKI_arrival_timeliness > 0),
+stop_causes AS (SELECT md5(route_sk || e.stationShortCode) AS stop_sk, unnest(e.causes) AS c FROM events),
+reported AS (
+  SELECT f.train_id, CAST(coalesce(f.arrival_schedule, f.departure_schedule) AS DATE) AS day,
+         s.c.categoryCode AS code, max(s.c.categoryName) AS name
+  FROM stop_facts f JOIN stop_causes s ON f.stop_sk IS NOT DISTINCT FROM s.stop_sk
+  WHERE s.c.categoryCode IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT r.code AS category_code, max(r.name) AS category_name, count(*) AS train_days,
+       CAST(sum(l.minutes) AS BIGINT) AS arrival_minutes
+FROM late l LEFT JOIN reported r ON l.train_id = r.train_id AND l.day IS NOT DISTINCT FROM r.day
+GROUP BY r.code"""
+
+CORRIDOR_PUNCTUALITY_BY_CATEGORY_SQL = f"""WITH {CURRENT}, {CURRENT_EVENTS},
+pairs AS (SELECT DISTINCT corridor_id, train_id FROM ({CORRIDOR_TIMELINESS_ALL_SQL})),
+arrived AS (
+  SELECT p.corridor_id, v.trainNumber, v.departureDate, v.trainCategory AS train_category,
+         max(v.e.differenceInMinutes) AS delay
+  FROM pairs p JOIN corridors c USING (corridor_id) JOIN cur_events v ON v.trainNumber = p.train_id
+  WHERE v.e.type = 'ARRIVAL' AND v.e.stationShortCode = c.destination
+  GROUP BY ALL
+)
+SELECT corridor_id, train_category, count(*) AS train_days, count(delay) AS measured,
+       count(*) FILTER (WHERE delay <= 3) AS punctual,
+       count(*) FILTER (WHERE delay <= 3) / nullif(count(delay), 0) AS punctual_share
+FROM arrived GROUP BY corridor_id, train_category"""
+
+DELAY_GAIN_BY_SECTION_SQL = f"""WITH {CURRENT}, {CURRENT_EVENTS},
+pairs AS (
+  SELECT CASE WHEN a.e.type = 'DEPARTURE' AND b.e.type = 'ARRIVAL' THEN 'section'
+              WHEN a.e.type = 'ARRIVAL' AND b.e.type = 'DEPARTURE'
+                   AND a.e.stationShortCode = b.e.stationShortCode THEN 'stop' END AS kind,
+         a.e.stationShortCode AS from_station, b.e.stationShortCode AS to_station,
+         b.e.differenceInMinutes - a.e.differenceInMinutes AS change
+  FROM cur_events a JOIN cur_events b
+    ON a.trainNumber = b.trainNumber AND a.departureDate = b.departureDate AND b.position = a.position + 1
+)
+SELECT kind, from_station, to_station, count(*) AS passages,
+       CAST(coalesce(sum(change) FILTER (WHERE change > 0), 0) AS BIGINT) AS lost_minutes,
+       CAST(coalesce(-sum(change) FILTER (WHERE change < 0), 0) AS BIGINT) AS regained_minutes,
+       avg(change) AS mean_change
+FROM pairs
+WHERE kind IS NOT NULL AND from_station IS NOT NULL AND to_station IS NOT NULL AND change IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+
+def _gold_of_fetch(pick: str) -> str:
+    """Gold over the runs of each day's first (``min``) or latest (``max``) fetch."""
+    runs = f"SELECT * FROM main.train_runs QUALIFY fetched_at = {pick}(fetched_at) OVER (PARTITION BY departureDate)"
+    return f"(WITH train_runs AS ({runs}) SELECT * FROM ({CORRIDOR_TIMELINESS_SQL}))"
+
+
+RESTATED_TIMELINESS_SQL = f"""
+SELECT coalesce(f.train_id, l.train_id) AS train_id, coalesce(f.day, l.day) AS day,
+       f.KAJ_departure_timeliness AS first_departure, l.KAJ_departure_timeliness AS latest_departure,
+       f.HKI_arrival_timeliness AS first_arrival, l.HKI_arrival_timeliness AS latest_arrival
+FROM {_gold_of_fetch('min')} f FULL JOIN {_gold_of_fetch('max')} l
+  ON f.train_id = l.train_id AND coalesce(f.day, DATE '0001-01-01') = coalesce(l.day, DATE '0001-01-01')
+WHERE f.KAJ_departure_timeliness IS DISTINCT FROM l.KAJ_departure_timeliness
+   OR f.HKI_arrival_timeliness IS DISTINCT FROM l.HKI_arrival_timeliness"""
+
+LATE_STATIONS_SQL = f"""{GOLD_PREFIX}
+SELECT station_name, count(*) AS stops, count(DISTINCT train_id) AS trains, count(arrival_lateness) AS measured,
+       count(*) FILTER (WHERE arrival_lateness > 0) AS late, avg(arrival_lateness) AS mean_arrival_lateness,
+       max(arrival_lateness) AS max_arrival_lateness
+FROM stop_facts WHERE train_id IN (SELECT train_id FROM gold) GROUP BY station_name"""

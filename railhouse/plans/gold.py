@@ -44,13 +44,17 @@ def qualifying_routes(routes: DataFrame, origin, destination, category) -> DataF
     )
 
 
+def stop_day() -> F.Column:
+    """The day a stop counts for: its scheduled arrival's, or its departure's where it has no arrival."""
+    return utc_date(F.coalesce(F.col("arrival_schedule"), F.col("departure_schedule")))
+
+
 def _timeliness(facts: DataFrame, origin, destination) -> DataFrame:
     o = F.lit(origin) if isinstance(origin, str) else origin
     d = F.lit(destination) if isinstance(destination, str) else destination
     dep = F.when(F.col("station_name") == o, F.coalesce(F.col("departure_lateness"), F.lit(0))).otherwise(F.lit(0))
     arr = F.when(F.col("station_name") == d, F.coalesce(F.col("arrival_lateness"), F.lit(0))).otherwise(F.lit(0))
-    day = utc_date(F.coalesce(F.col("arrival_schedule"), F.col("departure_schedule")))
-    return facts.withColumn("_dep", dep.cast("long")).withColumn("_arr", arr.cast("long")).withColumn("day", day)
+    return facts.withColumn("_dep", dep.cast("long")).withColumn("_arr", arr.cast("long")).withColumn("day", stop_day())
 
 
 def corridor_timeliness(
@@ -93,6 +97,15 @@ def candidate_trains(bronze: DataFrame, origin: str, category: str) -> DataFrame
     return with_category.join(at_origin, "trainNumber", "left_semi")
 
 
+def stop_facts_of(bronze: DataFrame, trains: DataFrame, causes: bool = True) -> DataFrame:
+    """Stop facts of the given trains (column train_id), plus the NULL-keyed stop, which may belong to any train."""
+    subset = bronze.join(trains, F.col("trainNumber") == F.col("train_id"), "left_semi")
+    order_cols = order_columns(bronze)
+    keyed = aggregate_stops(stop_events(subset, causes).filter(F.col("stop_sk").isNotNull()), order_cols)
+    null_keyed = aggregate_stops(stop_events(bronze, causes).filter(F.col("stop_sk").isNull()), order_cols)
+    return keyed.unionByName(null_keyed)
+
+
 def corridor_timeliness_from_bronze(
     bronze: DataFrame,
     origin: str = DEFAULT_ORIGIN,
@@ -110,19 +123,14 @@ def corridor_timeliness_from_bronze(
     candidates = cut_lineage(candidate_trains(bronze, origin, category))
     ends = train_route_ends(bronze.join(candidates, "trainNumber", "left_semi"))
     trains = cut_lineage(qualifying_routes(ends, origin, destination, category))
-    subset = bronze.join(trains, F.col("trainNumber") == F.col("train_id"), "left_semi")
-    order_cols = order_columns(bronze)
-    keyed = aggregate_stops(stop_events(subset, causes=False).filter(F.col("stop_sk").isNotNull()), order_cols)
-    null_keyed = aggregate_stops(stop_events(bronze, causes=False).filter(F.col("stop_sk").isNull()), order_cols)
-    return corridor_timeliness(keyed.unionByName(null_keyed), trains, origin, destination, category)
+    return corridor_timeliness(stop_facts_of(bronze, trains, causes=False), trains, origin, destination, category)
 
 
-def corridor_timeliness_all(facts: DataFrame, routes: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Gold for every corridor at once, one row per (corridor, train, day).
+def corridor_pairs(routes: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Each corridor with each of its trains: corridor_id, train_id, _origin, _destination.
 
     Corridors are matched to train-dimension rows by category (an equi-join)
-    and then by route ends; the qualifying (corridor, train) pairs are joined
-    to the stop facts by train id.
+    and then by route ends.
     """
     c = corridors.select(
         "corridor_id",
@@ -130,12 +138,17 @@ def corridor_timeliness_all(facts: DataFrame, routes: DataFrame, corridors: Data
         F.col("destination").alias("_destination"),
         F.col("train_category").alias("_category"),
     )
-    pairs = (
+    return (
         routes.join(c, routes["train_category"] == c["_category"], "inner")
         .filter(route_matches(route_string("stop_names", ","), F.col("_origin"), F.col("_destination")))
         .select("corridor_id", "train_id", "_origin", "_destination")
         .dropDuplicates(["corridor_id", "train_id"])
     )
+
+
+def corridor_timeliness_all(facts: DataFrame, routes: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Gold for every corridor at once, one row per (corridor, train, day)."""
+    pairs = corridor_pairs(routes, corridors)
     rows = _timeliness(facts.join(pairs, on="train_id", how="inner"), F.col("_origin"), F.col("_destination"))
     return rows.groupBy("corridor_id", "train_id", "day").agg(
         F.max("_dep").alias("departure_timeliness"),

@@ -25,6 +25,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railhouse.config import cut_lineage
 from railhouse.functions import epoch_seconds, zoneless
 from railhouse.operators.versions import current_runs
 from railhouse.sources.tables import train_runs
@@ -52,7 +53,7 @@ def _as_text(c: str) -> F.Column:
 
 
 def arrival_examples(current: DataFrame) -> DataFrame:
-    """One row per measured arrival with its features."""
+    """One row per arrival with its features; ``delay`` is NULL where it was not measured."""
     ev = F.col("timeTableRows")
     paired = F.transform(ev, lambda x, i: F.struct(x.alias("e"), F.get(ev, i - 1).alias("p"), (i + 1).alias("position")))
     rows = current.select(
@@ -65,9 +66,7 @@ def arrival_examples(current: DataFrame) -> DataFrame:
     e, p = F.col("x")["e"], F.col("x")["p"]
     sched = zoneless(e["scheduledTime"])
     run_minutes = (epoch_seconds(sched) - epoch_seconds(zoneless(p["scheduledTime"]))) / 60.0
-    return rows.filter(
-        (e["type"] == "ARRIVAL") & e["differenceInMinutes"].isNotNull() & e["scheduledTime"].isNotNull()
-    ).select(
+    return rows.filter(e["type"] == "ARRIVAL").select(
         "trainNumber",
         "departureDate",
         F.col("x")["position"].cast("int").alias("position"),
@@ -76,16 +75,20 @@ def arrival_examples(current: DataFrame) -> DataFrame:
         F.coalesce(p["differenceInMinutes"], F.col("origin_delay"), F.lit(0)).cast("double").alias("previous_delay"),
         F.coalesce(F.col("origin_delay"), F.lit(0)).cast("double").alias("origin_delay_f"),
         F.coalesce(run_minutes, F.lit(0.0)).cast("double").alias("run_minutes"),
-        F.hour(sched).cast("double").alias("hour"),
-        F.dayofweek(sched).cast("string").alias("weekday_s"),
+        F.coalesce(F.hour(sched), F.lit(12)).cast("double").alias("hour"),
+        F.coalesce(F.dayofweek(sched).cast("string"), F.lit("(none)")).alias("weekday_s"),
         F.coalesce(e["stationShortCode"], F.lit("(none)")).alias("station_s"),
         _as_text("trainCategory"),
     )
 
 
 def predict_arrival_delay(current: DataFrame) -> DataFrame:
-    """Fit on earlier days, predict every measured arrival's delay in minutes."""
-    examples = _split(arrival_examples(current))
+    """Fit on the measured arrivals of earlier days, predict every arrival's delay in minutes.
+
+    The examples are checkpointed: fitting reads them once per vocabulary and
+    once for the regression.
+    """
+    examples = _split(cut_lineage(arrival_examples(current)))
     features = VectorAssembler(
         inputCols=["previous_delay", "origin_delay_f", "run_minutes", "position_d", "hour", "station_v", "trainCategory_v", "weekday_v"],
         outputCol="features",
@@ -95,7 +98,7 @@ def predict_arrival_delay(current: DataFrame) -> DataFrame:
         + [features, LinearRegression(featuresCol="features", labelCol="delay", predictionCol="predicted_delay", regParam=0.01)]
     )
     examples = examples.withColumn("position_d", F.col("position").cast("double"))
-    model = pipeline.fit(examples.filter(F.col("split") == "train"))
+    model = pipeline.fit(examples.filter((F.col("split") == "train") & F.col("delay").isNotNull()))
     return model.transform(examples).select(
         "trainNumber", "departureDate", "position", "station", F.col("delay").cast("long").alias("delay"), "predicted_delay", "split"
     )
@@ -124,7 +127,7 @@ def run_examples(current: DataFrame) -> DataFrame:
 
 def cancellation_risk_model(current: DataFrame) -> DataFrame:
     """Fit on earlier days, score every run's probability of being cancelled."""
-    examples = _split(run_examples(current))
+    examples = _split(cut_lineage(run_examples(current)))
     cats = ["trainCategory", "trainType", "timetableType", "operatorShortCode", "weekday"]
     features = VectorAssembler(inputCols=["start_hour", "events"] + [f"{c}_v" for c in cats], outputCol="features")
     pipeline = Pipeline(

@@ -169,6 +169,32 @@ def route_variants(current: DataFrame) -> DataFrame:
     )
 
 
+def delay_gain_by_section(current: DataFrame) -> DataFrame:
+    """Where trains lose and regain time: per line section and per station stop, how the delay changes.
+
+    A departure followed by the next arrival is a ``section``, an arrival
+    followed by the departure from the same station a ``stop``; only pairs
+    with both delays measured count.
+    """
+    pairs = current.select(F.explode(with_next(F.col("timeTableRows"))).alias("p")).select("p.a", "p.b")
+    same_station = F.col("a.stationShortCode") == F.col("b.stationShortCode")
+    kind = F.when((F.col("a.type") == "DEPARTURE") & (F.col("b.type") == "ARRIVAL"), F.lit("section")).when(
+        (F.col("a.type") == "ARRIVAL") & (F.col("b.type") == "DEPARTURE") & same_station, F.lit("stop")
+    )
+    changes = pairs.select(
+        kind.alias("kind"),
+        F.col("a.stationShortCode").alias("from_station"),
+        F.col("b.stationShortCode").alias("to_station"),
+        (F.col("b.differenceInMinutes") - F.col("a.differenceInMinutes")).alias("change"),
+    ).dropna()
+    return changes.groupBy("kind", "from_station", "to_station").agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.sum(F.greatest("change", F.lit(0))).alias("lost_minutes"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("regained_minutes"),
+        F.avg("change").alias("mean_change"),
+    )
+
+
 def segment_run_times(current: DataFrame) -> DataFrame:
     """Per consecutive (departure station, arrival station): scheduled running-time statistics."""
     pairs = current.select(F.explode(with_next(F.col("timeTableRows"))).alias("p")).select(
@@ -368,6 +394,10 @@ def segment_run_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return segment_run_times(_current(spark, source_dir, [], ["stationShortCode", "type", "scheduledTime"]))
 
 
+def delay_gain_by_section_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delay_gain_by_section(_current(spark, source_dir, [], ["stationShortCode", "type", "differenceInMinutes"]))
+
+
 def terminus_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return terminus_delays(_current(spark, source_dir, ["trainCategory", "cancelled"], ["stationShortCode", "type", "scheduledTime", "differenceInMinutes"]))
 

@@ -18,9 +18,10 @@ from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import build_layers, corridor_timeliness
 from railhouse.plans.silver import stop_facts, train_routes
 from railhouse.schema import ACCEPTED_TIMETABLE_TYPES
+from railhouse.sources.day_files import day_file_runs
 from railhouse.sources.lake import Lake
 from railhouse.sources.staging import stage_latest_fetches
-from railhouse.sources.tables import train_runs
+from railhouse.sources.tables import read_table, train_runs
 
 _ACC = tuple(ACCEPTED_TIMETABLE_TYPES)
 
@@ -59,6 +60,9 @@ REPORT_COLUMNS = ["table_name", "column_name", "check_name", "failures", "passed
 REFRESH_COLUMNS = ["layer", "table_name", "column_name", "check_name", "status", "failures"]
 
 
+GOLD_SCHEMA = "train_id bigint, day date, KAJ_departure_timeliness bigint, HKI_arrival_timeliness bigint"
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Failures and pass flag of every declared check on the given layer tables."""
     parts = [run_checks(tables[name], checks) for name, checks in DECLARED_CHECKS.items()]
@@ -79,13 +83,29 @@ def _results(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, runs: DataFrame, lake: Lake) -> DataFrame:
-    """Stage, build and check each layer in order, stopping below a failed check.
+    """Stage the latest fetches, then build and check each layer; one row per declared check."""
+    return build_checked_layers(spark, stage_latest_fetches(spark, runs, lake), lake)
+
+
+def refresh_from_day_files(spark: SparkSession, files: DataFrame, lake: Lake) -> DataFrame:
+    """Build and check every layer from day files (path, body) and return gold.
+
+    The result of every check is written to the table ``quality.checks``. When
+    a bronze or silver check fails, gold is not built and no rows come back.
+    """
+    checks = lake.replace_table("quality", "checks", build_checked_layers(spark, day_file_runs(files), lake))
+    if checks.filter("status = 'skipped'").isEmpty():
+        return lake.read("gold", "corridor_timeliness")
+    return spark.createDataFrame([], GOLD_SCHEMA)
+
+
+def build_checked_layers(spark: SparkSession, staged: DataFrame, lake: Lake) -> DataFrame:
+    """Build and check each layer in order, stopping below a failed check.
 
     Check results are a handful of counts, collected to decide whether the
     next layer may be built.
     """
     out: list[tuple] = []
-    staged = stage_latest_fetches(spark, runs, lake)
 
     def check(name: str, table: DataFrame) -> bool:
         rows = run_checks(table, DECLARED_CHECKS[name]).collect()
@@ -116,3 +136,9 @@ def full_refresh(spark: SparkSession, runs: DataFrame, lake: Lake) -> DataFrame:
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the lake from every fetched row; one row per declared check."""
     return full_refresh(spark, train_runs(spark, source_dir), Lake.for_source(spark, source_dir, "full_refresh"))
+
+
+def refresh_from_day_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every layer from the day files of a source; returns the default corridor's gold."""
+    lake = Lake.for_source(spark, source_dir, "day_files")
+    return refresh_from_day_files(spark, read_table(spark, source_dir, "day_files"), lake)

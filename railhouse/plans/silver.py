@@ -44,7 +44,9 @@ TRAIN_ROUTE_COLUMNS = [
 
 
 def order_columns(bronze: DataFrame) -> list[str]:
-    return [c for c in ["trainNumber", "departureDate", "fetched_at", "version"] if c in bronze.columns]
+    """Columns that order a run's rows: by fetch and version, or by place where runs come from day files."""
+    arrival = ["file_path", "file_place"] if "file_path" in bronze.columns else ["fetched_at", "version"]
+    return [c for c in ["trainNumber", "departureDate", *arrival] if c in bronze.columns]
 
 
 def stop_events(bronze: DataFrame, causes: bool = True) -> DataFrame:
@@ -136,7 +138,7 @@ def number_train_events(bronze: DataFrame, fields: list[str], run_cols: list[str
     both steps must see the same range split, and a second execution of the
     range shuffle would sample its bounds anew.
     """
-    order_cols = [c for c in ["departureDate", "fetched_at", "version"] if c in bronze.columns]
+    order_cols = [c for c in order_columns(bronze) if c != "trainNumber"]
     ev = (
         explode_events(bronze, fields, keep=["trainNumber", *order_cols, *run_cols])
         .withColumn("_ts", zoneless("scheduledTime"))

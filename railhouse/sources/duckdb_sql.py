@@ -52,3 +52,19 @@ fields AS (
 )
 SELECT field, count(DISTINCT (page_id, i)) AS records, count(DISTINCT page_id) AS pages
 FROM fields WHERE field NOT IN ({_DECLARED}) GROUP BY field"""
+
+FETCH_FAILURE_REPORT_SQL = f"""WITH {VALID_REQUESTS},
+tried AS (
+  SELECT *, status IS NULL OR status >= 400 OR error IS NOT NULL AS failed,
+         row_number() OVER (PARTITION BY feed_date ORDER BY attempted_at DESC, attempt_id DESC) AS nth
+  FROM fetch_attempts
+),
+wanted AS (SELECT day, count(*) AS requests FROM spine GROUP BY day)
+SELECT day, any_value(requests) AS requests, count(attempt_id) AS attempts,
+       count(*) FILTER (WHERE failed) AS failed_attempts,
+       max(attempted_at) FILTER (WHERE nth = 1) AS last_attempt,
+       max(status) FILTER (WHERE nth = 1) AS last_status,
+       max(error) FILTER (WHERE nth = 1) AS last_error,
+       coalesce(max(CASE WHEN failed THEN 'failed' ELSE 'ok' END) FILTER (WHERE nth = 1), 'not tried') AS outcome
+FROM wanted LEFT JOIN tried ON feed_date = strftime(day, '%Y-%m-%d')
+GROUP BY day"""

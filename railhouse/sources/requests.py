@@ -64,3 +64,37 @@ def missing_feed_days(spine: DataFrame, runs: DataFrame) -> DataFrame:
 def missing_feed_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
     spine = date_spine(read_table(spark, source_dir, "fetch_requests"))
     return missing_feed_days(spine, train_runs(spark, source_dir))
+
+
+def fetch_failure_report(spine: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per requested day, how often it was tried and how its latest attempt ended.
+
+    An attempt failed when it has no status, a status of 400 or more, or an
+    error. ``outcome`` is that of the latest attempt: ``ok``, ``failed`` or,
+    without any attempt, ``not tried``.
+    """
+    failed = F.col("status").isNull() | (F.col("status") >= 400) | F.col("error").isNotNull()
+    by_day = attempts.withColumn("failed", failed).groupBy("feed_date").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("failed").alias("failed_attempts"),
+        F.max_by(F.struct("attempted_at", "status", "error", "failed"), F.struct("attempted_at", "attempt_id")).alias("last"),
+    )
+    wanted = spine.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
+    return wanted.join(by_day, F.date_format("day", "yyyy-MM-dd") == F.col("feed_date"), "left").select(
+        "day",
+        "requests",
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts"),
+        F.col("last.attempted_at").alias("last_attempt"),
+        F.col("last.status").alias("last_status"),
+        F.col("last.error").alias("last_error"),
+        F.when(F.col("last").isNull(), F.lit("not tried"))
+        .when(F.col("last.failed"), F.lit("failed"))
+        .otherwise(F.lit("ok"))
+        .alias("outcome"),
+    )
+
+
+def fetch_failure_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    spine = date_spine(read_table(spark, source_dir, "fetch_requests"))
+    return fetch_failure_report(spine, read_table(spark, source_dir, "fetch_attempts"))

@@ -46,6 +46,6 @@ def scratch_dir() -> str:
 def duck(source_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["train_runs", "corridors", "feed_pages", "fetch_requests"]:
+    for t in ["train_runs", "corridors", "feed_pages", "fetch_requests", "fetch_attempts"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{source_dir}/{t}.parquet'")
     return con

@@ -10,7 +10,9 @@ from railhouse.plans import models
 def test_arrival_delay_model_beats_training_mean_on_later_days(spark, data_dir):
     pred = models.predict_arrival_delay_job(spark, f"{data_dir}/sf0.01").cache()
     train_mean = pred.filter(F.col("split") == "train").agg(F.avg("delay")).first()[0]
-    test = pred.filter(F.col("split") == "test")
+    assert pred.filter("predicted_delay is null").count() == 0
+    assert pred.filter("delay is null").count() > 0
+    test = pred.filter((F.col("split") == "test") & F.col("delay").isNotNull())
     m = test.agg(
         F.avg(F.abs(F.col("delay") - F.col("predicted_delay"))).alias("mae"),
         F.avg(F.abs(F.col("delay") - F.lit(train_mean))).alias("baseline"),
