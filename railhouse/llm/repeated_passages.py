@@ -191,7 +191,8 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
     """Where the repeated passages of ``texts`` (doc_id, text as bytes) start: doc_id, start, stop (exclusive)."""
     key = dict(texts.dtypes)["doc_id"]
     runs = texts.mapInPandas(_all_runs(passage, gram), _runs_schema(key))
-    shared = (
+    # Counts are written before they are joined: Spark splits a hot bucket of a join only if no aggregate is in it.
+    shared = saved(
         runs.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
         .filter("n > 1")
@@ -199,7 +200,7 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
     )
     met = saved(runs.join(shared, "bucket"))
     here = F.struct("doc_id", "start")
-    together = (
+    together = saved(
         met.filter("not alike")
         .groupBy("bucket", "context")
         .agg(F.count(F.lit(1)).alias("n"), F.min(here).alias("first"))
@@ -222,7 +223,7 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
         .join(open_runs, "doc_id")
         .mapInPandas(_single_passages(passage), f"doc_id {key}, start int, bytes long")
     )
-    again = single.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bytes")
+    again = saved(single.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bytes"))
     return (
         split.filter("settled")
         .select("doc_id", "start", "stop")
