@@ -15,6 +15,10 @@ pieces into few files and splits a hot day over several tasks.
 Re-merging a batch rewrites the same partition with the same rows, and the
 winner rule is order-free, so batches may arrive in any order, be repeated,
 or be replayed after a stop without changing the result.
+
+Every so many batches, the winners so far are written as a snapshot beside the
+batches. Reads then start from the last snapshot and fold only later batches,
+so their cost does not grow with the number of batches ever merged.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from pyspark.sql import functions as F
 
 RUN_KEY = ["trainNumber", "departureDate"]
 VERSION_ORDER = ["version", "fetched_at"]
+#: Batches between two snapshots.
+SNAPSHOT_EVERY = 50
 
 
 def latest_versions(rows: DataFrame, key: list[str] = RUN_KEY, order: list[str] = VERSION_ORDER) -> DataFrame:
@@ -64,30 +70,74 @@ def _day_key_text(day: str | None) -> str:
 class RunVersionTable:
     """Upsert table holding one current row per run, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str] = RUN_KEY):
+    def __init__(self, spark: SparkSession, path: str, key: list[str] = RUN_KEY, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshots_path = f"{self.path}_snapshots"
         self.key = key
+        self.snapshot_every = snapshot_every
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of fetched rows; re-merging the same batch changes nothing."""
+        self._write(latest_versions(batch, self.key), batch_id, "dynamic")
+        if batch_id and batch_id % self.snapshot_every == 0:
+            self.snapshot(batch_id)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold the current runs of ``rows`` and nothing else, as its batch 0.
+
+        For a table loaded whole each time, not batch by batch.
+        """
+        self._write(latest_versions(rows, self.key), 0, "static")
+
+    def _write(self, winners: DataFrame, batch_id: int, overwrite: str) -> None:
         (
-            latest_versions(batch, self.key)
-            .withColumn("day_key", day_key(F.col("departureDate")))
+            winners.withColumn("day_key", day_key(F.col("departureDate")))
             .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
             .hint("rebalance", "day_key")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", overwrite)
             .partitionBy("day_key", "batch_id")
             .parquet(self.path)
         )
 
-    def _log(self) -> DataFrame | None:
+    def snapshot(self, before_batch: int) -> None:
+        """Write the current runs as they stood before a batch, so that it can still be replayed.
+
+        A snapshot counts from the moment it is listed, after all its files are written.
+        """
+        state = self.current(before_batch)
+        if state is None:
+            return
+        (
+            state.withColumn("day_key", day_key(F.col("departureDate")))
+            .hint("rebalance", "day_key")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("day_key")
+            .parquet(f"{self.snapshots_path}/before-{before_batch}")
+        )
+        listed = self.spark.range(1).select(F.lit(int(before_batch)).cast("long").alias("before_batch"))
+        listed.write.mode("append").parquet(f"{self.snapshots_path}/listed")
+
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
 
+    def _log(self) -> DataFrame | None:
+        return self._read(self.path)
+
+    def _last_snapshot(self, before_batch: int | None) -> int | None:
+        """The latest listed snapshot that holds no batch from ``before_batch`` on."""
+        listed = self._read(f"{self.snapshots_path}/listed")
+        if listed is None:
+            return None
+        if before_batch is not None:
+            listed = listed.filter(F.col("before_batch") <= before_batch)
+        return listed.agg(F.max("before_batch")).first()[0]
+
     def merged_batches(self) -> list[int]:
         """Ids of the batches merged so far (a small list: one entry per batch)."""
         log = self._log()
@@ -106,6 +156,10 @@ class RunVersionTable:
             return None
         if before_batch is not None:
             log = log.filter(F.col("batch_id") < before_batch)
+        last = self._last_snapshot(before_batch)
+        if last is not None:
+            held = self.spark.read.parquet(f"{self.snapshots_path}/before-{last}")
+            log = log.filter(F.col("batch_id") >= last).drop("batch_id").unionByName(held)
         if days is not None:
             log = log.filter(F.col("day_key").isin([_day_key_text(d) for d in days]))
         return latest_versions(log.drop("batch_id", "day_key"), self.key)

@@ -64,12 +64,11 @@ def fetch_days(requested: DataFrame, transport=None, base_url: str = "", partiti
 
     def fetch(batches):
         for pdf in batches:
-            out = []
             for day, url in zip(pdf["day"], pdf["url"]):
                 stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                for page_no, body in enumerate(transport(url), start=1):
-                    out.append((day, url, page_no, body, stamp))
-            yield pd.DataFrame(out, columns=["day", "url", "page_no", "body", "fetched_at"])
+                # A task holds one day's pages at a time.
+                out = [(day, url, page_no, body, stamp) for page_no, body in enumerate(transport(url), start=1)]
+                yield pd.DataFrame(out, columns=["day", "url", "page_no", "body", "fetched_at"])
 
     return wanted.repartition(partitions).mapInPandas(fetch, FETCHED_SCHEMA)
 

@@ -141,6 +141,9 @@ def test_staged_days_read_back_and_load_like_the_pages(spark, data_dir, scratch_
     summary = stage_feed_days(spine, pages, root)
     staged = read_staged_days(spark, root)
     days = [r.day.isoformat() for r in summary.collect()]
+    for day in summary.collect():
+        with open(f"{root}/{day.path}", encoding="utf-8") as file:
+            assert sum(len(json.loads(line)["body"]) for line in file) == day.payload_chars
     expected = pages.filter(F.col("feed_date").isin(days))
     cols = ["page_id", "path", "feed_date", "page_no", "body"]
     assert staged.select(*cols).exceptAll(expected.select(*cols)).count() == 0
@@ -148,3 +151,15 @@ def test_staged_days_read_back_and_load_like_the_pages(spark, data_dir, scratch_
     got = feed.parse_pages(staged).select("page_id", "element", "trainNumber")
     want = feed.parse_pages(expected).select("page_id", "element", "trainNumber")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_staging_some_days_again_replaces_only_their_files(spark, scratch_dir):
+    from railhouse.sources.stage_days import read_staged_days, stage_feed_days
+
+    def stage(rows):
+        pages = spark.createDataFrame(rows, "feed_date string, page_no int, fetched_at timestamp, body string")
+        stage_feed_days(pages.select(F.to_date("feed_date").alias("day")), pages, f"{scratch_dir}/staged")
+        return sorted((r.path, r.page_no, r.body) for r in read_staged_days(spark, f"{scratch_dir}/staged").collect())
+
+    stage([("2024-03-04", 1, None, "[1]"), ("2024-03-04", 2, None, "[2]"), ("2024-04-01", 1, None, "[3]")])
+    assert stage([("2024-03-04", 1, None, "[4")]) == [("2024/03/2024-03-04.json", 1, "[4"), ("2024/04/2024-04-01.json", 1, "[3]")]

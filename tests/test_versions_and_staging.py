@@ -38,6 +38,29 @@ def test_run_versions_any_order_and_replay(spark, data_dir, scratch_dir):
     assert table.merged_batches() == [0, 1, 2]
 
 
+def test_run_versions_read_from_the_last_snapshot(spark, data_dir, scratch_dir):
+    runs = train_runs(spark, f"{data_dir}/odd").drop("timeTableRows")
+    batches = _fetch_batches(runs)
+    table = RunVersionTable(spark, f"{scratch_dir}/runs", snapshot_every=2)
+    for batch_id, batch in enumerate([batches[1], batches[0], batches[2], batches[1]]):
+        table.merge(batch, batch_id)
+    # The batch after which the snapshot was written may be replayed.
+    table.merge(batches[2], 2)
+    assert _same(table.current(), latest_versions(runs))
+    assert _same(table.current(before_batch=1), latest_versions(batches[1]))
+    plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    assert "before-2" in plan and "batch_id" in plan and ">= 2" in plan
+
+
+def test_run_versions_of_a_whole_table_follow_it(spark, data_dir, scratch_dir):
+    runs = train_runs(spark, f"{data_dir}/odd").drop("timeTableRows")
+    table = RunVersionTable(spark, f"{scratch_dir}/runs")
+    first_day = runs.agg(F.min("departureDate")).first()[0]
+    for held in (runs, runs.filter(F.col("departureDate") != first_day)):
+        table.replace(held)
+        assert _same(table.current(), latest_versions(held))
+
+
 def test_staging_replaces_only_refetched_days(spark, data_dir, scratch_dir):
     runs = train_runs(spark, f"{data_dir}/odd")
     lake = Lake(spark, root=f"{scratch_dir}/lake")
