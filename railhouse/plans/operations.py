@@ -44,7 +44,7 @@ def station_hourly_delays(current: DataFrame) -> DataFrame:
         (F.col("type") == "ARRIVAL") & F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull()
     )
     ts = zoneless("scheduledTime")
-    hour = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts))
+    hour = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
     d = F.col("differenceInMinutes")
     return ev.groupBy(F.col("stationShortCode").alias("station"), hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count(d).alias("measured"), F.avg(d).alias("mean_delay")

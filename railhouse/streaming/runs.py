@@ -66,7 +66,7 @@ def _arrival_contributions(runs: DataFrame, sign: int) -> DataFrame:
         (F.col("type") == "ARRIVAL") & F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull()
     )
     ts = zoneless("scheduledTime")
-    hour = (ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts))).alias("hour")
+    hour = (ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))).alias("hour")
     d = F.col("differenceInMinutes")
     return ev.select(
         F.col("stationShortCode").alias("station"),
