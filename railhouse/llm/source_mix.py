@@ -4,18 +4,22 @@ Each source's documents are cut into blocks of about equal length. Block n of
 a source with share w may not start before slot n / w and must be placed by
 slot (n + 1) / w; in every slot the released block with the earliest deadline
 goes next. So after any number of slots each source is less than one block
-from its target.
-
-Shares are whole parts of a fixed number of slots. After that many slots every
-source has had exactly its parts and the order repeats, so one short pattern
-is computed, and each block of a corpus of any size finds its slot from it
-without looking at other blocks. When a source runs out, its slots stay empty
-and the others go on in their own proportions; no document is dropped or
-repeated.
+from its target, however many sources there are and however long the corpus.
+
+Only the number of blocks of each source is needed for that, so the order is
+made in one place, in a step for each block, while the documents stay where
+they are and find their block's slot by a join. When a source runs out, its
+slots stay empty and the others go on in their own proportions; no document is
+dropped or repeated.
 """
 
 from __future__ import annotations
 
+import math
+from array import array
+from heapq import heappop, heappush
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +27,6 @@ from railhouse.sources.tables import read_table
 
 #: Characters in a block.
 BLOCK_CHARS = 100_000
-#: Slots after which the order of sources repeats.
-PATTERN_SLOTS = 1000
 #: Documents whose running lengths one task adds up.
 DOCS_PER_CHUNK = 2000
 
@@ -36,58 +38,34 @@ def damped_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     )
 
 
-def slot_pattern(weights: DataFrame, slots: int = PATTERN_SLOTS) -> DataFrame:
-    """The repeating order: one row per slot with its source, the source's parts and which of them it is.
+def block_order(weights: list[float], blocks: list[int]) -> dict[str, array]:
+    """Every block in its order: the number of its source, its own number there, slot, release and deadline.
 
-    ``weights`` (source, weight) lists the sources; it must be a short list,
-    of fewer than half as many sources as ``slots``. Every source gets a part.
+    ``weights`` are positive; source i has ``blocks[i]`` blocks.
     """
-    by_name = Window.orderBy("source")
-    upto = F.sum("weight").over(by_name.rowsBetween(Window.unboundedPreceding, 0))
-    everyone = Window.partitionBy()
-    shared = F.lit(slots) - F.count("*").over(everyone)
-    edge = lambda total: F.round(shared * total / F.sum("weight").over(everyone))
-    parts = weights.select(
-        "source", (1 + edge(upto) - edge(upto - F.col("weight"))).cast("long").alias("parts")
-    )
-    listed = parts.agg(F.sort_array(F.collect_list(F.struct("source", "parts"))).alias("s")).filter(F.size("s") > 0)
-
-    def place(done, slot):
-        released = F.filter(
-            F.transform(
-                F.col("s"),
-                lambda source, i: F.struct(
-                    F.ceil((F.get(done["given"], i) + 1) * slots / source["parts"]).alias("deadline"),
-                    i.alias("i"),
-                    F.floor(F.get(done["given"], i) * slots / source["parts"]).alias("release"),
-                ),
-            ),
-            lambda block: block["release"] <= slot,
-        )
-        chosen = F.array_min(released)
-        return F.struct(
-            F.transform(done["given"], lambda n, i: n + F.when(i == chosen["i"], 1).otherwise(0)).alias("given"),
-            F.concat(
-                done["order"], F.array(F.struct(chosen["i"].alias("i"), F.get(done["given"], chosen["i"]).alias("nth")))
-            ).alias("order"),
-        )
-
-    start = F.struct(
-        F.transform(F.col("s"), lambda _: F.lit(0)).alias("given"),
-        F.array().cast("array<struct<i:int,nth:int>>").alias("order"),
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), start, place)["order"]
-    return listed.select("s", F.posexplode(order).alias("slot", "pick")).select(
-        F.get("s", F.col("pick.i"))["source"].alias("source"),
-        F.get("s", F.col("pick.i"))["parts"].alias("parts"),
-        F.col("pick.nth").cast("long").alias("nth"),
-        F.col("slot").cast("long").alias("slot"),
-    )
-
-
-def mix_sources(
-    docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS, slots: int = PATTERN_SLOTS
-) -> DataFrame:
+    total = math.fsum(weights)
+    order = {name: array("q") for name in ("source", "block", "slot", "release", "deadline")}
+    add = [column.append for column in order.values()]
+    # A source's next block waits for its release, then for its turn by deadline.
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
+    due: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while waiting or due:
+        if not due:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, i, n = heappop(waiting)
+            heappush(due, (int(-(-(n + 1) * total // weights[i])), i, n, release))
+        deadline, i, n, release = heappop(due)
+        for put, value in zip(add, (i, n, slot, release, deadline)):
+            put(value)
+        if n + 1 < blocks[i]:
+            heappush(waiting, (int((n + 1) * total // weights[i]), i, n + 1))
+        slot += 1
+    return order
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add to each document the place that mixing gives it; sort by (slot, place) to read the mix.
 
     Adds block (number within its source), slot, release and deadline (the
@@ -95,11 +73,22 @@ def mix_sources(
     block). Within a source, documents are shuffled by a hash of key and text.
     A NULL source counts as the source ''; NULL and empty texts have length 0
     and stay with their neighbours; repeated rows are placed one by one; other
-    columns are kept. Sources missing from ``weights`` raise no error but have
-    no slot (NULL) and so come first when sorted.
+    columns are kept. Sources without a positive weight in ``weights`` raise no
+    error but have no slot (NULL) and so come first when sorted.
     """
     columns = docs.columns
-    chunks = max(1, docs.count() // DOCS_PER_CHUNK)
+    lengths = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
+        F.count("*").alias("docs"), F.sum(F.length(F.coalesce("text", F.lit("")))).alias("chars")
+    )
+    sources = lengths.join(weights.select("source", "weight"), "source", "left").collect()
+    chunks = max(1, sum(s.docs for s in sources) // DOCS_PER_CHUNK)
+    placed = sorted((s.source, float(s.weight), s.chars // block_chars + 1) for s in sources if s.weight and s.weight > 0)
+    order = block_order([weight for _, weight, _ in placed], [blocks for _, _, blocks in placed])
+    table = {name: pa.array(memoryview(column), pa.int64()) for name, column in order.items()}
+    table["_source"] = pa.array([source for source, _, _ in placed], pa.string()).take(table.pop("source"))
+    slots = docs.sparkSession.createDataFrame(pa.table(table)).select(
+        "_source", F.col("block").alias("_block"), *[F.col(name).alias(f"_{name}") for name in ("slot", "release", "deadline")]
+    )
     keyed = docs.select(
         *columns,
         F.coalesce("source", F.lit("")).alias("_source"),
@@ -117,27 +106,20 @@ def mix_sources(
         )
     )
     within = Window.partitionBy("_source", "_chunk").orderBy("_order", "doc_id")
-    pattern = slot_pattern(weights, slots).select(
-        F.col("source").alias("_source"), F.col("parts").alias("_parts"), F.col("nth").alias("_nth"), F.col("slot").alias("_slot")
-    )
-    parts = pattern.select("_source", "_parts").distinct()
     blocks = (
         keyed.withColumn("_upto", F.sum("_length").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("place", F.row_number().over(within).cast("long"))
+        .withColumn("_place", F.row_number().over(within).cast("long"))
         .join(offsets, ["_source", "_chunk"])
-        .withColumn("block", F.floor((F.col("_before") + F.col("_upto") - F.col("_length")) / block_chars))
-        # At most one row for each slot of the pattern.
-        .join(F.broadcast(parts), "_source", "left")
-        .withColumn("_nth", F.col("block") % F.col("_parts"))
-        .join(F.broadcast(pattern.drop("_parts")), ["_source", "_nth"], "left")
+        .withColumn("_block", F.floor((F.col("_before") + F.col("_upto") - F.col("_length")) / block_chars))
+        .join(slots, ["_source", "_block"], "left")
     )
     return blocks.select(
         *columns,
-        "block",
-        (F.floor(F.col("block") / F.col("_parts")) * slots + F.col("_slot")).alias("slot"),
-        F.floor(F.col("block") * slots / F.col("_parts")).alias("release"),
-        F.ceil((F.col("block") + 1) * slots / F.col("_parts")).alias("deadline"),
-        (F.col("_chunk") * F.lit(1 << 32) + F.col("place")).alias("place"),
+        F.col("_block").alias("block"),
+        F.col("_slot").alias("slot"),
+        F.col("_release").alias("release"),
+        F.col("_deadline").alias("deadline"),
+        (F.col("_chunk") * F.lit(1 << 32) + F.col("_place")).alias("place"),
     )
 
 

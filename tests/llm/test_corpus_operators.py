@@ -161,13 +161,16 @@ def test_main_text():
 
 
 def test_mix_stays_within_a_block_of_its_weights(spark):
-    weights = spark.createDataFrame([("a", 6.0), ("b", 3.0), ("c", 1.0)], "source string, weight double")
-    order = [r.source for r in source_mix.slot_pattern(weights, 100).orderBy("slot").collect()]
-    parts = Counter(order)
-    assert len(order) == 100
-    for upto in range(1, 101):
-        for source, share in parts.items():
-            assert abs(order[:upto].count(source) - upto * share / 100) < 1
+    # The last two: one source with most of the weight, and more sources than any of them has blocks.
+    for weights in ([6.0, 3.0, 1.0], [0.9] + [0.1 / 19] * 19, [40.0] + [float(i % 7 + 1) for i in range(1500)]):
+        upto, total = 6000, sum(weights)
+        order = source_mix.block_order(weights, [int(upto * w / total) + 1 for w in weights])
+        given = [0] * len(weights)
+        for slot, source in zip(order["slot"][:upto], order["source"]):
+            given[source] += 1
+            if slot % 50 == 0 or len(weights) < 50:
+                assert all(abs(n - (slot + 1) * w / total) < 1 + 1e-9 for n, w in zip(given, weights))
+        assert list(order["slot"][: upto // 2]) == list(range(upto // 2))
     texts = [None, "", *[_prose(i, 20) for i in range(40)]]
     docs = _docs(spark, texts, [["a", "b", None][i % 3] for i in range(len(texts))])
     mixed = source_mix.mix_sources(docs.drop("slot"), source_mix.damped_weights(docs), block_chars=200)
