@@ -178,6 +178,13 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
     assert len(rows) == len(texts) and all(r.release <= r.slot < r.deadline for r in rows)
 
 
+def test_mix_of_more_than_a_thousand_sources(spark):
+    texts = [_prose(i, 5) for i in range(1200)]
+    docs = _docs(spark, texts, [f"site{i}.example" for i in range(1200)]).drop("slot")
+    slots = [r.slot for r in source_mix.mix_sources(docs, source_mix.damped_weights(docs)).collect()]
+    assert sorted(slots) == list(range(1200))
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{source}/labels.parquet")
