@@ -2,7 +2,7 @@
 
 Every rule is a regular expression over a text's words with a label, a rank
 and a confidence. Texts without any of a few gate words are passed over; in
-the others a rule runs only if its keyword occurs. A detection that lies
+the others a rule runs only if one of its keywords occurs. A detection that lies
 within a better one is suppressed, so "GNU Lesser General Public License"
 doesn't also count as a plain mention. All of it happens inside the row:
 no shuffle, no join, no Python.
@@ -24,44 +24,58 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-#: label: (keyword that must occur, pattern of the licence's name in words)
+#: label: (keywords, full names, short names), the names as patterns in words. Every name holds a keyword. A full name
+#: tells of a licence wherever it stands; a short one, such as "mit", only within a statement.
 NAMES = {
-    "gpl": ("general public", r"(?:gnu )?general public licen[sc]e|gnu gpl|gpl(?:v[123])?"),
-    "lgpl": ("lesser general", r"(?:gnu )?lesser general public licen[sc]e|gnu lgpl"),
-    "agpl": ("affero", r"(?:gnu )?affero general public licen[sc]e|gnu agpl"),
-    "gfdl": ("free documentation", r"(?:gnu )?free documentation licen[sc]e"),
-    "apache": ("apache", r"apache(?: software)? licen[sc]e|apache 2(?: 0)?"),
-    "mit": ("mit", r"(?:the )?mit(?: expat)? licen[sc]e|mit"),
-    "bsd": ("bsd", r"(?:[234] clause )?(?:new |modified |simplified |revised )?bsd(?: [234] clause)?(?: licen[sc]e)?"),
-    "isc": ("isc", r"isc licen[sc]e"),
-    "mpl": ("mozilla", r"mozilla public licen[sc]e"),
-    "epl": ("eclipse", r"eclipse public licen[sc]e"),
-    "edl": ("eclipse distribution", r"eclipse distribution licen[sc]e"),
-    "cddl": ("common development", r"common development and distribution licen[sc]e"),
-    "cpl": ("common public", r"common public licen[sc]e"),
-    "eupl": ("european union public", r"european union public licen[sc]e"),
-    "artistic": ("artistic", r"(?:perl )?artistic licen[sc]e"),
-    "zlib": ("zlib", r"zlib(?: libpng)? licen[sc]e"),
-    "boost": ("boost", r"boost software licen[sc]e"),
-    "unlicense": ("unlicense", r"(?:the )?unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "python": ("python", r"python(?: software foundation)? licen[sc]e"),
-    "php": ("php", r"php licen[sc]e"),
-    "ruby": ("ruby", r"ruby licen[sc]e"),
-    "openssl": ("openssl", r"openssl licen[sc]e"),
-    "postgresql": ("postgresql", r"postgresql licen[sc]e"),
-    "ofl": ("open font", r"(?:sil )?open font licen[sc]e"),
-    "odbl": ("database licen", r"open (?:data commons open )?database licen[sc]e"),
-    "ms-pl": ("microsoft", r"microsoft (?:public|reciprocal) licen[sc]e"),
-    "cc-by-nc-nd": ("cc by nc nd", r"cc by nc nd"),
-    "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa"),
-    "cc-by-nc": ("cc by nc", r"cc by nc"),
-    "cc-by-nd": ("cc by nd", r"cc by nd"),
-    "cc-by-sa": ("cc by sa", r"cc by sa|(?:creative commons )?attribution share ?alike"),
-    "cc-by": ("cc by", r"cc by"),
-    "cc-by-name": ("creative commons attribution", r"creative commons attribution"),
-    "cc0": ("cc0", r"cc0|creative commons zero"),
-    "public-domain": ("public domain", r"(?:the )?public domain"),
+    "gpl": (["general public", "gpl"], r"(?:gnu )?general public licen[sc]e|(?:gnu )?gpl(?: ?v[123])?", ""),
+    "lgpl": (["lesser general", "lgpl"], r"(?:gnu )?lesser general public licen[sc]e|(?:gnu )?lgpl(?: ?v[23])?", ""),
+    "agpl": (["affero", "agpl"], r"(?:gnu )?affero general public licen[sc]e|(?:gnu )?agpl(?: ?v[13])?", ""),
+    "gfdl": (["free documentation", "gfdl"], r"(?:gnu )?free documentation licen[sc]e|gfdl", ""),
+    "apache": (["apache"], r"apache(?: software)? licen[sc]e", r"apache 2(?: 0)?"),
+    "mit": (["mit"], r"(?:the )?mit(?: expat)? licen[sc]e", "mit"),
+    "bsd": (
+        ["bsd"],
+        r"(?:[234] clause )?(?:new |modified |simplified |revised )?bsd(?: [234] clause)? licen[sc]e|[234] clause bsd|bsd [234] clause",
+        r"(?:new |modified |simplified |revised )?bsd",
+    ),
+    "isc": (["isc"], r"isc licen[sc]e", "isc"),
+    "mpl": (["mozilla", "mpl"], r"mozilla public licen[sc]e", "mpl"),
+    "epl": (["eclipse", "epl"], r"eclipse public licen[sc]e", "epl"),
+    "edl": (["eclipse distribution"], r"eclipse distribution licen[sc]e", ""),
+    "cddl": (["common development", "cddl"], r"common development and distribution licen[sc]e|cddl", ""),
+    "cpl": (["common public"], r"common public licen[sc]e", ""),
+    "eupl": (["european union public", "eupl"], r"european union public licen[sc]e|eupl", ""),
+    "artistic": (["artistic"], r"(?:perl )?artistic licen[sc]e", r"artistic 2(?: 0)?"),
+    "zlib": (["zlib"], r"zlib(?: libpng)? licen[sc]e", ""),
+    "boost": (["boost"], r"boost software licen[sc]e", ""),
+    "unlicense": (["unlicense"], r"(?:the )?unlicense", ""),
+    "wtfpl": (["wtfpl"], r"wtfpl", ""),
+    "python": (["python"], r"python(?: software foundation)? licen[sc]e", ""),
+    "php": (["php"], r"php licen[sc]e", ""),
+    "ruby": (["ruby"], r"ruby licen[sc]e", ""),
+    "openssl": (["openssl"], r"openssl licen[sc]e", ""),
+    "postgresql": (["postgresql"], r"postgresql licen[sc]e", ""),
+    "ofl": (["open font", "ofl"], r"(?:sil )?open font licen[sc]e", "ofl"),
+    "odbl": (["database licen", "odbl"], r"open (?:data commons open )?database licen[sc]e|odbl", ""),
+    "ms-pl": (["microsoft"], r"microsoft (?:public|reciprocal) licen[sc]e", ""),
+    "cc-by-nc-nd": (
+        ["cc by nc nd", "attribution non"],
+        r"cc by nc nd|(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s(?: works)?", "",
+    ),
+    "cc-by-nc-sa": (
+        ["cc by nc sa", "attribution non"],
+        r"cc by nc sa|(?:creative commons )?attribution non ?commercial share ?alike", "",
+    ),
+    "cc-by-nc": (["cc by nc", "attribution non"], r"cc by nc|(?:creative commons )?attribution non ?commercial", ""),
+    "cc-by-nd": (
+        ["cc by nd", "attribution no"],
+        r"cc by nd|(?:creative commons )?attribution no ?deriv(?:ative)?s(?: works)?", "",
+    ),
+    "cc-by-sa": (["cc by sa", "attribution share"], r"cc by sa|(?:creative commons )?attribution share ?alike", ""),
+    "cc-by": (["cc by"], r"cc by", ""),
+    "cc-by-name": (["creative commons attribution"], r"creative commons attribution", ""),
+    "cc0": (["cc0", "creative commons zero"], r"cc0|creative commons zero", ""),
+    "public-domain": (["public domain"], r"(?:the )?public domain", ""),
 }
 
 #: How a statement names its licence, best evidence first, with its confidence.
@@ -71,10 +85,13 @@ STATEMENTS = [
     (r"(?:released|distributed|published|available|dedicated) (?:under|to) (?:the )?(?:terms of (?:the )?)?(?:{name})"
      r"(?: licen[sc]e)?(?: version)?(?: v?[0-9]+)*", 0.95),
     (r"subject to (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:{name})(?: version)?(?: v?[0-9]+)*", 0.9),
-    (r"(?:{name}) (?:licen[sc]e )?version v?[0-9]+(?: [0-9]+)*", 0.85),
+    (r"(?:{full}) (?:licen[sc]e )?version v?[0-9]+(?: [0-9]+)*", 0.85),
     (r"(?:copy|text|terms) of the (?:{name})", 0.8),
 ]
 
+#: Confidence of a full name outside any statement, as in a heading.
+PLAIN_NAME = 0.5
+
 #: Notices that name no licence: label, keyword, pattern, confidence.
 NOTICES = [
     ("all-rights-reserved", "rights reserved", r"all rights reserved", 0.9),
@@ -83,19 +100,22 @@ NOTICES = [
 ]
 
 #: Every rule's pattern needs one of these to occur.
-GATES = ["licen", "cc by", "rights reserved", "hereby granted", "proprietary", "released under", "distributed under",
-         "published under", "available under", "subject to", "terms of", "text of", "copy of", "dedicated to", " version "]
+GATES = ["licen", "gpl", "gfdl", "cddl", "eupl", "odbl", "wtfpl", "cc by", "cc0", "creative commons", "attribution ",
+         "public domain", "clause bsd", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause", "rights reserved", "hereby granted",
+         "proprietary", "subject to", "terms of", "text of", "copy of", " version ",
+         *[f"{verb} {to}" for verb in ("released", "distributed", "published", "available", "dedicated") for to in ("under", "to")]]
 
 
-def rules() -> list[tuple[str, str, str, int, float]]:
-    """Every rule as (label, keyword, pattern, rank, confidence); a lower rank wins."""
+def rules() -> list[tuple[str, list[str], str, int, float]]:
+    """Every rule as (label, keywords, pattern, rank, confidence); a lower rank wins."""
     named = [
-        (label, keyword, statement.format(name=name), rank, confidence)
+        (label, keywords, statement.format(name=f"{full}|{short}" if short else full, full=full), rank, confidence)
         for rank, (statement, confidence) in enumerate(STATEMENTS)
-        for label, (keyword, name) in NAMES.items()
+        for label, (keywords, full, short) in NAMES.items()
     ]
-    notices = [(label, keyword, pattern, len(STATEMENTS), confidence) for label, keyword, pattern, confidence in NOTICES]
-    return named + notices
+    notices = [(label, [keyword], pattern, len(STATEMENTS), confidence) for label, keyword, pattern, confidence in NOTICES]
+    plain = [(label, keywords, full, len(STATEMENTS) + 1, PLAIN_NAME) for label, (keywords, full, _) in NAMES.items()]
+    return named + notices + plain
 
 
 def _whole_words(pattern: str) -> str:
@@ -132,24 +152,24 @@ def _spans(spaced: Column, pattern: Column) -> Column:
     return walked["spans"]
 
 
-def _rule_array(listed: list[tuple[str, str, str, int, float]]) -> Column:
+def _rule_array(listed: list[tuple[str, list[str], str, int, float]]) -> Column:
     return F.array(
         *[
             F.struct(
                 F.lit(label).alias("label"),
-                F.lit(keyword).alias("keyword"),
+                F.array(*map(F.lit, keywords)).alias("keywords"),
                 F.lit(_whole_words(pattern)).alias("pattern"),
                 F.lit(rank).alias("rank"),
                 F.lit(confidence).alias("confidence"),
             )
-            for label, keyword, pattern, rank, confidence in listed
+            for label, keywords, pattern, rank, confidence in listed
         ]
     )
 
 
-def _detections(spaced: Column, listed: list[tuple[str, str, str, int, float]]) -> Column:
-    """Array of (label, rank, confidence, start, stop) of all rules whose keyword occurs."""
-    due = F.filter(_rule_array(listed), lambda rule: spaced.contains(rule["keyword"]))
+def _detections(spaced: Column, listed: list[tuple[str, list[str], str, int, float]]) -> Column:
+    """Array of (label, rank, confidence, start, stop) of all rules of which a keyword occurs."""
+    due = F.filter(_rule_array(listed), lambda rule: F.exists(rule["keywords"], lambda keyword: spaced.contains(keyword)))
     return F.flatten(
         F.transform(
             due,
@@ -195,7 +215,7 @@ def license_scan(docs: DataFrame, text: str = "text") -> DataFrame:
     words and no findings. Repeated rows each give their own row; other
     columns are ignored.
     """
-    base = [(label, phrase, phrase, 0, 1.0) for phrase, label in BASE_PHRASES.items()]
+    base = [(label, [phrase], phrase, 0, 1.0) for phrase, label in BASE_PHRASES.items()]
     empty = F.array().cast("array<struct<label:string,rank:int,confidence:double,start:int,stop:int>>")
     gated = F.lit(False)
     for gate in GATES:

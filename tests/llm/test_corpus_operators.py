@@ -113,6 +113,31 @@ def test_license_rules(spark):
     assert got[4].labels == "lgpl" and got[7].labels == "all-rights-reserved" and got[2].n_words == 8
 
 
+def test_every_name_of_a_license_is_found(spark):
+    # Names that also stand alone, and short ones that count only in a statement.
+    names = {
+        "gpl": "General Public License;GNU GPL;GPL;GPLv3", "lgpl": "Lesser General Public License;GNU LGPL;LGPLv3",
+        "agpl": "Affero General Public License;GNU AGPL;AGPL", "gfdl": "GNU Free Documentation License;GFDL",
+        "apache": "Apache Software License", "mit": "MIT License", "bsd": "BSD 3-Clause License;2-clause BSD;BSD-3-Clause;New BSD License",
+        "isc": "ISC License", "mpl": "Mozilla Public License", "epl": "Eclipse Public License", "edl": "Eclipse Distribution License",
+        "cddl": "Common Development and Distribution License;CDDL", "cpl": "Common Public License", "eupl": "European Union Public Licence;EUPL",
+        "artistic": "Artistic License", "zlib": "zlib/libpng License", "boost": "Boost Software License", "unlicense": "Unlicense",
+        "wtfpl": "WTFPL", "python": "Python License", "php": "PHP License", "ruby": "Ruby License", "openssl": "OpenSSL License",
+        "postgresql": "PostgreSQL License", "ofl": "SIL Open Font License", "odbl": "Open Database License;Open Data Commons Open Database License;ODbL",
+        "ms-pl": "Microsoft Public License", "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+        "cc-by-nc": "Attribution-NonCommercial", "cc-by-nd": "Attribution-NoDerivs", "cc-by-sa": "Attribution Share Alike;Creative Commons Attribution-ShareAlike",
+        "cc-by": "CC BY", "cc-by-name": "Creative Commons Attribution", "cc0": "CC0;Creative Commons Zero", "public-domain": "Public Domain",
+    }
+    short = {"apache": "Apache 2.0", "mit": "MIT", "bsd": "BSD", "isc": "ISC", "mpl": "MPL-2.0", "epl": "EPL-2.0", "artistic": "Artistic-2.0", "ofl": "OFL-1.1"}
+    assert set(names) == set(license_scan.NAMES)
+    plain = [(label, name) for label, listed in names.items() for name in listed.split(";")]
+    cases = [*plain, *[(label, f"{how} {name}") for label, name in [*plain, *short.items()]
+                       for how in ("Released under the", "Released to the", "SPDX-License-Identifier:")]]
+    got = _by_id(license_scan.license_scan(_docs(spark, [*[text for _, text in cases], *short.values(), "mit Version 3"])))
+    assert [(text, got[i].labels) for i, (_, text) in enumerate(cases)] == [(text, label) for label, text in cases]
+    assert {got[len(cases) + i].labels for i in range(len(short) + 1)} == {""}
+
+
 def test_benchmark_passages(spark):
     items = [(1, _prose(20, 12)), (2, "Two words"), (3, None), (4, "!")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
