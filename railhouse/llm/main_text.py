@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from railhouse.sources.tables import read_table
 #: Lines in the sliding window, and the characters in it that make a surge.
 WINDOW_LINES = 3
 SURGE_CHARS = 80
+#: Part of a page without article or main element from which on an element is its layout.
+LAYOUT_SHARE = 0.9
 
 #: Elements whose content is never text to read.
 _SILENT = "script style noscript template head svg math iframe object canvas select textarea button".split()
@@ -48,6 +51,36 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _BOILERPLATE = re.compile(rf"(?:^|[^a-z])(?:{'|'.join(_AROUND_NAMES)})(?:[^a-z]|$)", re.I)
 
 
+def _core(tags: list[re.Match], length: int) -> tuple[int, list[int]]:
+    """Where the page's main part begins, and for each tag where the element that it opens ends.
+
+    The main part is the longest article, or the main element if no article
+    makes up half of it; -1 if the page marks neither.
+    """
+    ends = [length] * len(tags)
+    opened: list[tuple[str, int]] = []
+    open_now: Counter[str] = Counter()
+    for i, tag in enumerate(tags):
+        name = (tag[2] or "").lower()
+        if not name or name in _VOID:
+            continue
+        if not tag[1]:
+            opened.append((name, i))
+            open_now[name] += 1
+        elif open_now[name]:
+            ended = ""
+            while ended != name:
+                ended, first = opened.pop()
+                open_now[ended] -= 1
+                ends[first] = tag.start()
+    longest = {"article": (0, -1), "main": (0, -1)}
+    for tag, end in zip(tags, ends):
+        name = (tag[2] or "").lower()
+        if name in longest and not tag[1]:
+            longest[name] = max(longest[name], (end - tag.start(), tag.start()))
+    return (longest["article"] if 2 * longest["article"][0] >= longest["main"][0] else longest["main"])[1], ends
+
+
 def _lines(page: str) -> tuple[list[str], list[int], bool]:
     """The page's text lines with the weight of each, and whether the page marks an article."""
     page = _SILENT_CONTENT.sub(" ", page)
@@ -70,7 +103,9 @@ def _lines(page: str) -> tuple[list[str], list[int], bool]:
         parts.clear()
         linked = 0
 
-    for tag in _TAG.finditer(page):
+    tags = list(_TAG.finditer(page))
+    core, ends = _core(tags, len(page))
+    for tag, end in zip(tags, ends):
         text = page[position : tag.start()]
         position = tag.end()
         if text:
@@ -87,9 +122,12 @@ def _lines(page: str) -> tuple[list[str], list[int], bool]:
             continue
         if not tag[1]:
             names = " ".join(filter(None, (v for m in _NAMED.finditer(tag[3]) for v in m.groups())))
+            # What holds the main part, or nearly the whole of a page that marks none, is layout, whatever its name.
+            layout = tag.start() <= core < end if core >= 0 else end - tag.start() >= LAYOUT_SHARE * len(page)
             # An article's own header holds its title; the page's holds its logo and menu.
-            aside = name not in ("article", "main", "body", "html") and (
-                (name in _AROUND and not (name == "header" and inside)) or bool(names and _BOILERPLATE.search(names))
+            own_header = name == "header" and inside
+            aside = not (layout or own_header or name in ("article", "main", "body", "html", "head")) and (
+                name in _AROUND or bool(names and _BOILERPLATE.search(names))
             )
             opened.append((name, aside))
             around += aside

@@ -185,6 +185,14 @@ def test_main_text():
     assert [main_text.extract(p) for p in (None, "", "<p></p>", "<script>x")] == [""] * 4
 
 
+def test_main_text_inside_layout_elements():
+    article = "<article><header class='entry-header'><h1>Title</h1></header><p>Text.</p></article>"
+    comments = "<div class=comments><article>Nice!</article></div>"
+    for opening, closing in (("<div class='layout has-sidebar'>", "</div>"), ("<form id=page-form>", "</form>")):
+        assert main_text.extract(f"<body>{opening}<nav>Menu</nav>{article}{comments}{closing}</body>") == "Title\nText."
+        assert main_text.extract(f"<body>{opening}<nav>Menu</nav><p>{BASE}</p>{closing}</body>") == BASE
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     # The last two: one source with most of the weight, and more sources than any of them has blocks.
     for weights in ([6.0, 3.0, 1.0], [0.9] + [0.1 / 19] * 19, [40.0] + [float(i % 7 + 1) for i in range(1500)]):
