@@ -29,8 +29,10 @@ SURGE_CHARS = 80
 #: Part of a page without article or main element from which on an element is its layout.
 LAYOUT_SHARE = 0.9
 
-#: Elements whose content is never text to read.
-_SILENT = "script style noscript template head svg math iframe object canvas select textarea button".split()
+#: Elements whose content is never text to read. The first ones run to the end of the page if nothing closes them;
+#: of the others, only closed ones are silent. A head needs no closing tag: without these it holds no text.
+_RAW = "script style template iframe textarea".split()
+_SILENT = "title noscript svg math object canvas select button".split()
 #: Elements around an article that are not part of it.
 _AROUND = "nav header footer aside form menu dialog".split()
 #: Words in a class or id that mark such parts, as whole parts of the name.
@@ -45,7 +47,11 @@ _BLOCKS = (
 ).split()
 _VOID = "area base br col embed hr img input link meta param source track wbr".split()
 
-_SILENT_CONTENT = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_SILENT_CONTENT = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^>]*)?/>"
+    rf"|<({'|'.join(_RAW)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<({'|'.join(_SILENT)})(?=[\s/>])[^>]*>.*?</\2\s*>",
+    re.S | re.I,
+)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BOILERPLATE = re.compile(rf"(?:^|[^a-z])(?:{'|'.join(_AROUND_NAMES)})(?:[^a-z]|$)", re.I)

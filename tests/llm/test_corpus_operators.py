@@ -193,6 +193,13 @@ def test_main_text_inside_layout_elements():
         assert main_text.extract(f"<body>{opening}<nav>Menu</nav><p>{BASE}</p>{closing}</body>") == BASE
 
 
+def test_main_text_after_elements_without_closing_tag():
+    article = "<article><p>One.</p><svg class=icon /><p>Two.</p><svg><text>no</text></svg><p>Three.</p></article>"
+    assert main_text.extract(f"<html><head><title>t</title><script>'<p>'</script><body>{article}") == "One.\nTwo.\nThree."
+    assert main_text.extract(f"<head><meta charset=utf-8><title>t</title>{article}") == "One.\nTwo.\nThree."
+    assert main_text.extract("<article><button>Go<p>One.</p></article>") == "Go\nOne."
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     # The last two: one source with most of the weight, and more sources than any of them has blocks.
     for weights in ([6.0, 3.0, 1.0], [0.9] + [0.1 / 19] * 19, [40.0] + [float(i % 7 + 1) for i in range(1500)]):
