@@ -32,9 +32,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each class of near copies."""
-    others = near_copies(docs.select("doc_id", "text")).filter("class_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, the one with the smallest doc_id, of each class of near copies.
+
+    Rows are told apart by a number of their own, as a doc_id may be repeated or missing.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    members = saved(classes.select("_row", "class_id").join(rows.select("_row", "doc_id"), "_row"))
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = members.groupBy("class_id").agg(F.min(by_id).alias("first")).select("first._row")
+    others = members.join(first, "_row", "left_anti").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

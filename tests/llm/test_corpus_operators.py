@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from railhouse.llm import (
     decontamination,
     fingerprints,
@@ -56,6 +57,12 @@ def test_near_copies_match_brute_force(spark):
     }
 
 
+def test_one_row_of_each_class_of_copies_stays(spark):
+    rows = [(7, BASE), (7, BASE), (3, BASE + " more words"), (None, BASE), (5, _prose(2)), (5, _prose(2)), (5, _prose(4)), (None, _prose(6)), (8, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[2], rows[4], rows[6], rows[7], rows[8]])
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
     texts = [f"{BASE} end{i}" for i in range(15)]
