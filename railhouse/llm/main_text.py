@@ -1,7 +1,7 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 A page is cut into lines at block elements. Lines of menus, banners, forms and
-the like weigh nothing, and links weigh nothing anywhere. Text lengths are
+the like weigh nothing, nor do links on pages that mark no article. Text lengths are
 summed over a sliding window of lines; the article begins where the sum surges
 and ends where it dives, and all lines between that aren't boilerplate are its
 text. Where a page marks its article, only lines inside count, and each counts
