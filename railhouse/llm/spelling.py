@@ -41,7 +41,8 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 e
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def frame() -> pd.DataFrame:
-        return pd.DataFrame({"word": [w.decode("latin-1") for w in held], "n": list(held.values())})
+        words = [(w.decode("latin-1"), n) for w, n in held.items()]
+        return pd.DataFrame(words, columns=["word", "n"], dtype=None if words else object)
 
     held: Counter[bytes] = Counter()
     for batch in batches:
