@@ -38,7 +38,7 @@ RESULTS = 50
 #: Counts of a term in a document that the signature tells apart.
 COUNTS = (1, 2, 3, 4, 6, 9, 14, 25)
 #: Signature bits for each term and count of a document, and how many of them it sets.
-BITS_PER_ENTRY, BITS_SET = 10, 3
+BITS_PER_ENTRY, BITS_SET = 16, 6
 #: Bytes of text that one task indexes at a time, and most bits in a block.
 TEXT_HELD, BLOCK_BITS = 4_000_000, 1 << 24
 BLOCK_DOCS = 1024
