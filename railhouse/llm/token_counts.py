@@ -40,8 +40,20 @@ def _check(definition: dict) -> None:
         raise ValueError("token counts need a byte-level BPE tokenizer without normalizer or prefix space")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in such vocabularies: itself if it can be printed, else one from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+
+
 def _lengths(tokenizer, pieces: list[str]) -> list[int]:
-    return [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    """Tokens of each pre-token, straight from the merges."""
+    tokens = tokenizer.model.tokenize
+    return [len(tokens(p.encode().decode("latin-1").translate(_LETTERS))) for p in pieces]
 
 
 def _frequent(tokenizer, definition: str) -> dict[str, int]:
