@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railhouse.llm.storage import saved
 from railhouse.sources.tables import read_table
 
 #: Characters in a block.
@@ -65,38 +66,42 @@ def block_order(weights: list[float], blocks: list[int]) -> dict[str, array]:
     return order
 
 
+#: What mixing adds to each document.
+ADDED = ["block", "slot", "release", "deadline", "place"]
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add to each document the place that mixing gives it; sort by (slot, place) to read the mix.
 
     Adds block (number within its source), slot, release and deadline (the
     slots between which the block must lie) and place (order within the
-    block). Within a source, documents are shuffled by a hash of key and text.
-    A NULL source counts as the source ''; NULL and empty texts have length 0
-    and stay with their neighbours; repeated rows are placed one by one; other
-    columns are kept. Sources without a positive weight in ``weights`` raise no
-    error but have no slot (NULL) and so come first when sorted.
+    block); columns of these names are replaced, all others kept. Within a
+    source, documents are shuffled by a hash of key and text, so repeated rows
+    stay together. A NULL source counts as the source ''; NULL and empty texts
+    have length 0 and stay with their neighbours. Sources without a positive
+    weight in ``weights`` raise no error but have no slot (NULL) and so come
+    first when sorted.
+
+    Only keys and lengths are shuffled to cut the blocks. Each document then
+    looks its block up by its place, so texts move only when the mix is sorted.
     """
-    columns = docs.columns
+    kept = [c for c in docs.columns if c not in ADDED]
     lengths = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
         F.count("*").alias("docs"), F.sum(F.length(F.coalesce("text", F.lit("")))).alias("chars")
     )
     sources = lengths.join(weights.select("source", "weight"), "source", "left").collect()
+    # Each source is added up in many chunks, so that a dominant source is no single task's work.
     chunks = max(1, sum(s.docs for s in sources) // DOCS_PER_CHUNK)
     placed = sorted((s.source, float(s.weight), s.chars // block_chars + 1) for s in sources if s.weight and s.weight > 0)
     order = block_order([weight for _, weight, _ in placed], [blocks for _, _, blocks in placed])
     table = {name: pa.array(memoryview(column), pa.int64()) for name, column in order.items()}
     table["_source"] = pa.array([source for source, _, _ in placed], pa.string()).take(table.pop("source"))
-    slots = docs.sparkSession.createDataFrame(pa.table(table)).select(
-        "_source", F.col("block").alias("_block"), *[F.col(name).alias(f"_{name}") for name in ("slot", "release", "deadline")]
-    )
-    keyed = docs.select(
-        *columns,
-        F.coalesce("source", F.lit("")).alias("_source"),
-        F.xxhash64("doc_id", "text").alias("_order"),
-        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("_length"),
-    ).withColumn("_chunk", F.pmod(F.shiftright("_order", 20), F.lit(chunks)))
-    # Each source is added up in many chunks, so that a dominant source is no single task's work.
-    offsets = (
+    slots = docs.sparkSession.createDataFrame(pa.table(table))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    keys = [F.coalesce("source", F.lit("")).alias("_source"), place.alias("_place")]
+    chunk = F.shiftright(F.shiftright("_place", 32) * F.lit(chunks), 31)
+    keyed = docs.select(*keys, F.length(F.coalesce("text", F.lit(""))).cast("long").alias("_length")).withColumn("_chunk", chunk)
+    before = (
         keyed.groupBy("_source", "_chunk")
         .agg(F.sum("_length").alias("_total"))
         .select(
@@ -105,21 +110,24 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CH
             (F.sum("_total").over(Window.partitionBy("_source").orderBy("_chunk")) - F.col("_total")).alias("_before"),
         )
     )
-    within = Window.partitionBy("_source", "_chunk").orderBy("_order", "doc_id")
-    blocks = (
-        keyed.withColumn("_upto", F.sum("_length").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_place", F.row_number().over(within).cast("long"))
-        .join(offsets, ["_source", "_chunk"])
-        .withColumn("_block", F.floor((F.col("_before") + F.col("_upto") - F.col("_length")) / block_chars))
-        .join(slots, ["_source", "_block"], "left")
+    within = Window.partitionBy("_source", "_chunk").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    begun = (
+        keyed.withColumn("_upto", F.sum("_length").over(within) - F.col("_length"))
+        .join(before, ["_source", "_chunk"])
+        .groupBy("_source", "_chunk", F.floor((F.col("_before") + F.col("_upto")) / block_chars).alias("block"))
+        .agg(F.min("_place").alias("first"))
+        .join(slots, ["_source", "block"], "left")
+        .groupBy("_source", "_chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("first", *ADDED[:-1]))).alias("_blocks"))
     )
-    return blocks.select(
-        *columns,
-        F.col("_block").alias("block"),
-        F.col("_slot").alias("slot"),
-        F.col("_release").alias("release"),
-        F.col("_deadline").alias("deadline"),
-        (F.col("_chunk") * F.lit(1 << 32) + F.col("_place")).alias("place"),
+    # Written first, so that Spark knows its size and broadcasts it only if it is small.
+    own = F.element_at(F.filter("_blocks", lambda block: block["first"] <= F.col("_place")), -1)
+    return (
+        docs.select(*kept, *keys)
+        .withColumn("_chunk", chunk)
+        .join(saved(begun), ["_source", "_chunk"])
+        .withColumn("_own", own)
+        .select(*kept, *[F.col(f"_own.{name}").alias(name) for name in ADDED[:-1]], F.col("_place").alias("place"))
     )
 
 

@@ -220,14 +220,23 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
         assert list(order["slot"][: upto // 2]) == list(range(upto // 2))
     texts = [None, "", *[_prose(i, 20) for i in range(40)]]
     docs = _docs(spark, texts, [["a", "b", None][i % 3] for i in range(len(texts))])
-    mixed = source_mix.mix_sources(docs.drop("slot"), source_mix.damped_weights(docs), block_chars=200)
+    mixed = source_mix.mix_sources(docs, source_mix.damped_weights(docs), block_chars=200)
     rows = mixed.collect()
     assert len(rows) == len(texts) and all(r.release <= r.slot < r.deadline for r in rows)
+    # A block starts with the document that the texts before it have filled the last one up to.
+    for source in ("a", "b", None):
+        before = 0
+        for row in sorted((r for r in rows if r.source == source), key=lambda r: r.place):
+            assert row.block == before // 200
+            before += len(row.text or "")
+    again = source_mix.mix_sources(docs.union(docs), source_mix.damped_weights(docs), block_chars=200)
+    assert again.count() == 2 * len(texts)
+    assert source_mix.mix_sources(docs.limit(0), source_mix.damped_weights(docs)).count() == 0
 
 
 def test_mix_of_more_than_a_thousand_sources(spark):
     texts = [_prose(i, 5) for i in range(1200)]
-    docs = _docs(spark, texts, [f"site{i}.example" for i in range(1200)]).drop("slot")
+    docs = _docs(spark, texts, [f"site{i}.example" for i in range(1200)])
     slots = [r.slot for r in source_mix.mix_sources(docs, source_mix.damped_weights(docs)).collect()]
     assert sorted(slots) == list(range(1200))
 
