@@ -239,17 +239,27 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, gram: int = GRAM) ->
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 and kept (the remaining bytes, joined). Passages are judged on
     the given texts, so every copy is removed, and none crosses documents.
-    NULL texts count as empty; texts shorter than a passage stay whole.
-    doc_id must not repeat or be NULL; other columns are ignored.
+    NULL texts count as empty; texts shorter than a passage stay whole. Rows
+    are told apart by a number of their own, so a doc_id may be repeated or
+    missing, and the texts of repeated rows are repeats. Other columns are ignored.
     """
     key = dict(docs.dtypes)["doc_id"]
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = repeated_runs(texts, passage, gram).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    return texts.select("doc_id", _packed("text").alias("text")).join(found, "doc_id", "left").mapInPandas(
+    rows = saved(
+        docs.select(
+            F.monotonically_increasing_id().alias("_row"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")
+        )
+    )
+    runs = repeated_runs(rows.select(F.col("_row").alias("doc_id"), "text"), passage, gram)
+    found = runs.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    return rows.select("_row", "doc_id", _packed("text").alias("text")).join(found, "_row", "left").mapInPandas(
         _cut(passage), f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 
 def remove_repeats_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What removing repeated passages leaves of every document of a source folder."""
-    return remove_repeats(read_table(spark, source_dir, "documents")).drop("kept")
+    """What removing repeated passages leaves of every document of a source folder.
+
+    ``text`` is what is left as text; a character that a passage's edge cuts in two becomes U+FFFD.
+    """
+    cleaned = remove_repeats(read_table(spark, source_dir, "documents"))
+    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

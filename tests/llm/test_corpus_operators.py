@@ -96,6 +96,13 @@ def test_repeated_passages_match_brute_force(spark):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeated_passages_of_rows_without_ids_of_their_own(spark):
+    rows = [(1, BASE), (1, _prose(2)), (None, BASE), (None, _prose(3)), (2, _prose(3)), (2, _prose(3)), (None, None)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), passage=60, gram=32)
+    want = Counter((i, size, gone) for (i, _), (size, gone, _) in zip(rows, _repeated([t for _, t in rows], 60), strict=True))
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed) for r in got.collect()) == want
+
+
 def test_fingerprints_and_their_search(spark):
     got = _by_id(fingerprints.edited_fingerprints(_docs(spark, TEXTS), F.lit(True)))
     texts = [t or "" for t in TEXTS]
