@@ -8,12 +8,12 @@ type and ordered list of departure stations across every loaded day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.config import cut_lineage
 from railhouse.functions import surrogate_key, zoneless
 from railhouse.operators.events import explode_events
+from railhouse.operators.route_days import order_columns, route_days, route_ends_from_days, routes_from_days
 from railhouse.plans.bronze import bronze_runs
 from railhouse.sources.lake import Lake
 from railhouse.sources.tables import train_runs
@@ -43,12 +43,6 @@ TRAIN_ROUTE_COLUMNS = [
 ]
 
 
-def order_columns(bronze: DataFrame) -> list[str]:
-    """Columns that order a run's rows: by fetch and version, or by place where runs come from day files."""
-    arrival = ["file_path", "file_place"] if "file_path" in bronze.columns else ["fetched_at", "version"]
-    return [c for c in ["trainNumber", "departureDate", *arrival] if c in bronze.columns]
-
-
 def stop_events(bronze: DataFrame, causes: bool = True) -> DataFrame:
     """Events of bronze runs with their stop key and ordering columns; causes only where asked for."""
     fields = ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes"]
@@ -119,45 +113,6 @@ def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str]
     )
 
 
-def number_train_events(bronze: DataFrame, fields: list[str], run_cols: list[str]) -> DataFrame:
-    """Number each train's events across all its rows and days, from 1.
-
-    Order: scheduled time (NULLs last), departure date, fetch time, version,
-    array position. Ranking is a distributed prefix count, so neither a train
-    with a huge history nor a run repeated many times is sorted in one task:
-
-    1. a range-partitioned shuffle on (train, order) -- Spark samples the key
-       distribution, so a hot train spans many partitions; a row id from the
-       scan breaks ties between identical copies so they can split too;
-    2. events are numbered inside each (partition, train) piece;
-    3. each piece's offset is the running total of the same train's pieces in
-       earlier partitions, from a per-piece count table (at most partitions x
-       trains rows).
-
-    The locally numbered events are checkpointed before the counts are taken:
-    both steps must see the same range split, and a second execution of the
-    range shuffle would sample its bounds anew.
-    """
-    order_cols = [c for c in order_columns(bronze) if c != "trainNumber"]
-    ev = (
-        explode_events(bronze, fields, keep=["trainNumber", *order_cols, *run_cols])
-        .withColumn("_ts", zoneless("scheduledTime"))
-        .withColumn("_tie", F.monotonically_increasing_id())
-    )
-    within = [F.col("_ts").asc_nulls_last(), *[F.col(c).asc() for c in order_cols], F.col("position").asc(), F.col("_tie").asc()]
-    ranged = ev.repartitionByRange(F.col("trainNumber").asc(), *within).withColumn("_piece", F.spark_partition_id())
-    local = Window.partitionBy("_piece", "trainNumber").orderBy(*within)
-    numbered = cut_lineage(ranged.withColumn("_local", F.row_number().over(local)))
-    pieces = numbered.groupBy("_piece", "trainNumber").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("trainNumber").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_piece", "trainNumber", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(offsets, on=["_piece", "trainNumber"], how="inner")
-        .withColumn("event_no", (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_local", "_offset", "_piece", "_ts", "_tie")
-    )
-
-
 def train_routes(bronze: DataFrame) -> DataFrame:
     """One row per (train number, category) with the train's departure-station list.
 
@@ -166,73 +121,14 @@ def train_routes(bronze: DataFrame) -> DataFrame:
     these are the departures, so the terminus is not listed. The list is the
     train's kept events in number order, cut after the category's last kept
     event, so each category sees the train's list up to there. Operator and
-    timetable type come from the category's lowest-numbered kept event. The
-    train's full list is built once and sliced per category.
+    timetable type come from the category's lowest-numbered kept event.
     """
-    numbered = number_train_events(
-        bronze,
-        ["stationShortCode", "stationUICCode", "scheduledTime"],
-        ["trainCategory", "operatorUICCode", "operatorShortCode", "timetableType"],
-    )
-    kept = numbered.filter(F.col("event_no") % 2 == 1)
-    per_category = kept.groupBy("trainNumber", "trainCategory").agg(
-        F.max("event_no").alias("last_no"),
-        F.min_by(
-            F.struct(
-                F.col("operatorUICCode").alias("operator_id"),
-                F.col("operatorShortCode").alias("operator_code"),
-                F.col("timetableType").alias("timetable_type"),
-            ),
-            F.col("event_no"),
-        ).alias("first"),
-    )
-    full_list = kept.groupBy("trainNumber").agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.col("event_no").alias("n"), F.col("stationUICCode").alias("id"), F.col("stationShortCode").alias("name")))
-        ).alias("stops")
-    )
-    joined = per_category.join(full_list, on="trainNumber", how="inner")
-    sliced = F.slice(F.col("stops"), 1, ((F.col("last_no") + 1) / 2).cast("int"))
-    out = joined.select(
-        F.col("trainNumber").alias("train_id"),
-        F.col("trainCategory").alias("train_category"),
-        F.col("first")["operator_id"].alias("operator_id"),
-        F.col("first")["operator_code"].alias("operator_code"),
-        F.col("first")["timetable_type"].alias("timetable_type"),
-        sliced.alias("_stops"),
-    )
-    return out.select(
-        "train_id",
-        "train_category",
-        "operator_id",
-        "operator_code",
-        "timetable_type",
-        F.transform("_stops", lambda x: x["id"]).alias("stop_ids"),
-        F.transform("_stops", lambda x: x["name"]).alias("stop_names"),
-        F.array_join(F.transform("_stops", lambda x: x["name"]), "-").alias("stop_names_string"),
-    )
+    return routes_from_days(route_days(bronze))
 
 
 def train_route_ends(bronze: DataFrame) -> DataFrame:
-    """The first and last named station of every row of ``train_routes``, without building its lists.
-
-    Columns: train_id, train_category and stop_names, which holds the first
-    and last non-NULL name of the full list (one name if there is only one,
-    none if there is none). That is all a corridor looks at.
-    """
-    kept = number_train_events(bronze, ["stationShortCode", "scheduledTime"], ["trainCategory"]).filter("event_no % 2 = 1")
-    last = kept.groupBy("trainNumber", "trainCategory").agg(F.max("event_no").alias("last_no"))
-    named = kept.filter(F.col("stationShortCode").isNotNull()).select("trainNumber", "event_no", "stationShortCode")
-    stop = F.when(F.col("event_no") <= F.col("last_no"), F.struct("event_no", "stationShortCode"))
-    ends = last.join(named, "trainNumber", "left").groupBy("trainNumber", "trainCategory").agg(
-        F.min(stop).alias("first"), F.max(stop).alias("last")
-    )
-    names = F.array_compact(F.array_distinct(F.array("first", "last")))
-    return ends.select(
-        F.col("trainNumber").alias("train_id"),
-        F.col("trainCategory").alias("train_category"),
-        F.transform(names, lambda x: x["stationShortCode"]).alias("stop_names"),
-    )
+    """The first and last named station of every row of ``train_routes``, without building its lists."""
+    return route_ends_from_days(route_days(bronze))
 
 
 def stop_facts_job(spark: SparkSession, source_dir: str) -> DataFrame:

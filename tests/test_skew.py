@@ -11,7 +11,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from railhouse.plans.bronze import bronze_runs
-from railhouse.plans.silver import number_train_events, train_routes
+from railhouse.operators.route_days import number_train_events
+from railhouse.plans.silver import train_routes
 from tests.fixtures import event, frame, run, ts
 
 
