@@ -11,6 +11,8 @@ recorded that day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +74,14 @@ def corridor_timeliness(
     at run time and keeps a shuffle join otherwise.
     """
     trains = qualifying_routes(routes, origin, destination, category).select("train_id")
-    rows = _timeliness(facts.join(trains, on="train_id", how="left_semi"), origin, destination)
-    return rows.groupBy("train_id", "day").agg(
+    return train_day_delays(facts.join(trains, on="train_id", how="left_semi"), (), origin, destination)
+
+
+def train_day_delays(
+    facts: DataFrame, extra_keys: Sequence[str] = (), origin: str = DEFAULT_ORIGIN, destination: str = DEFAULT_DESTINATION
+) -> DataFrame:
+    """Per train and day (and ``extra_keys``), on the corridor or not: the gold columns."""
+    return _timeliness(facts, origin, destination).groupBy("train_id", "day", *extra_keys).agg(
         F.max("_dep").alias("KAJ_departure_timeliness"),
         F.max("_arr").alias("HKI_arrival_timeliness"),
     )

@@ -5,38 +5,30 @@ fetch or more rows of the same one. The layers then change as follows, and nothi
 
 - bronze and stop facts are stored by departure day, and a stop belongs to
   one run and so to one day: only the replaced days' folders are rewritten;
-- events whose stop key is NULL share one stop across all days; they are kept
-  per day and collapsed when the table is read (they are rare);
-- a train's route and its gold rows depend on that train's rows only, so
-  they are recomputed for the affected trains (those with rows on a replaced
-  day before or after the batch, plus the trains of the NULL-keyed stop) and
-  recorded under the batch id; a train's current rows are those of the
-  latest batch that touched it.
-
-Steps run in an order that makes a rerun after a stop safe: the affected trains
-are recorded before any table is replaced, and staging is written last. A rerun
-before that finds the same changes and the recorded trains; a rerun after it
-finds nothing new to stage, so repeating a batch changes nothing.
+- train routes and gold span all days. They follow from summaries by day (see
+  ``day_summaries``), of which only those of the replaced days are made anew.
+  Routes are put together when they are read; gold is written.
+
+Staging is written last. A run that was stopped before that finds the same
+changes again and repeats every step with the same result; a run after it finds
+nothing new to stage, so repeating a batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.config import cut_lineage
+from railhouse.operators.route_days import order_columns
 from railhouse.plans.bronze import bronze_runs
-from railhouse.plans.gold import GOLD_COLUMNS, corridor_timeliness
-from railhouse.plans.silver import aggregate_stops, order_columns, stop_events, train_routes
+from railhouse.plans.day_summaries import DAY, DaySummaries
+from railhouse.plans.silver import aggregate_stops, stop_events
 from railhouse.schema import FETCHED_RUN_SCHEMA
+from railhouse.sources import folders
 from railhouse.sources.lake import Lake
-from railhouse.sources.staging import read_staging, staging_winners, write_staged_days
+from railhouse.sources.staging import staging_winners, write_staged_days
 from railhouse.sources.tables import train_runs
 
-DAY = "stage_day"
-BATCH = "batch_id"
-
 
 class IncrementalLayers:
     """Bronze, silver and gold kept current batch by batch in one lake."""
@@ -46,135 +38,57 @@ class IncrementalLayers:
         self.lake = lake
         self.bronze_dir = lake.path("bronze", "bronze_runs")
         self.facts_dir = lake.path("silver", "stop_facts_by_day")
-        self.null_events_dir = lake.path("silver", "null_key_stop_events")
-        self.routes_dir = lake.path("silver", "train_routes_by_batch")
-        self.gold_dir = lake.path("gold", "corridor_timeliness_by_batch")
-        self.touched_dir = lake.path("gold", "touched_trains_by_batch")
-        self.pending_dir = lake.path("gold", "pending_trains_by_batch")
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        self.summaries = DaySummaries(spark, lake.path("silver", "day_summaries"))
 
-    @staticmethod
-    def _write_days(df: DataFrame, path: str) -> None:
-        df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            DAY
-        ).parquet(path)
-
-    @staticmethod
-    def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH).parquet(path)
-
-    def _with_markers(self, rows: DataFrame, days: DataFrame) -> DataFrame:
-        """Add one marker row per replaced day so that a day left empty is still rewritten."""
-        markers = days.select(F.col("departureDate").alias(DAY), F.lit(True).alias("_marker"))
-        return rows.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-
-    def bronze(self) -> DataFrame | None:
-        b = self._read(self.bronze_dir)
-        return None if b is None else b.filter(~F.col("_marker")).drop("_marker", DAY)
-
-    def null_stop(self) -> DataFrame | None:
-        ev = self._read(self.null_events_dir)
-        if ev is None:
+    def bronze(self, days: list[str] | None = None) -> DataFrame | None:
+        """Bronze runs, of given departure days only if named."""
+        runs = folders.read_days(self.spark, self.bronze_dir, DAY)
+        if runs is None:
             return None
-        ev = ev.filter(~F.col("_marker")).drop("_marker", DAY)
-        return aggregate_stops(ev, ["trainNumber", "departureDate", "fetched_at", "version"])
+        return (runs if days is None else runs.filter(F.col(DAY).isin(days))).drop(DAY)
 
     def stop_facts(self) -> DataFrame | None:
-        facts = self._read(self.facts_dir)
-        if facts is None:
-            return None
-        keyed = facts.filter(~F.col("_marker")).drop("_marker", DAY)
-        null = self.null_stop()
-        return keyed if null is None else keyed.unionByName(null)
+        facts = folders.read_days(self.spark, self.facts_dir, DAY)
+        return None if facts is None else facts.drop(DAY).unionByName(self.summaries.null_stop())
 
-    def _latest(self, path: str) -> DataFrame | None:
-        rows, touched = self._read(path), self._read(self.touched_dir)
-        if rows is None or touched is None:
-            return None
-        latest = touched.groupBy("train_id").agg(F.max(BATCH).alias(BATCH))
-        return rows.join(latest, ["train_id", BATCH], "left_semi").drop(BATCH)
-
-    def train_routes(self) -> DataFrame | None:
-        return self._latest(self.routes_dir)
+    def train_routes(self) -> DataFrame:
+        return self.summaries.train_routes()
 
     def gold(self) -> DataFrame:
-        g = self._latest(self.gold_dir)
-        if g is None:
-            return self.spark.createDataFrame(
-                [], "train_id bigint, day date, KAJ_departure_timeliness bigint, HKI_arrival_timeliness bigint"
-            )
-        return g.select(*GOLD_COLUMNS)
-
-    def _null_train(self) -> DataFrame:
-        null = self.null_stop()
-        if null is None:
-            return self.spark.createDataFrame([], "trainNumber bigint")
-        return null.select(F.col("train_id").alias("trainNumber"))
-
-    def _next_batch_id(self) -> int:
-        touched = self._read(self.touched_dir)
-        if touched is None:
-            return 0
-        return (touched.agg(F.max(BATCH)).first()[0] or 0) + 1
-
-    def apply(self, batch: DataFrame) -> int:
-        """Apply one batch of fetched rows; return the number of replaced days."""
-        winners = staging_winners(self.spark, batch, self.lake)
-        days = cut_lineage(winners.select("departureDate").distinct())
-        n_days = days.count()
-        if n_days == 0:
-            return 0
-        staged = read_staging(self.spark, self.lake)
-        before = winners.select("trainNumber")
-        if staged is not None:
-            before = before.unionByName(staged.join(days, "departureDate", "left_semi").select("trainNumber"))
-        batch_id = self._next_batch_id()
-        affected = before.unionByName(self._null_train())
-        # Trains that a stopped run of this batch had found before it replaced any table.
-        stopped = self._read(self.pending_dir)
-        if stopped is not None:
-            affected = affected.unionByName(stopped.filter(F.col(BATCH) == batch_id).select("trainNumber"))
-        affected = cut_lineage(affected.distinct())
-        self._write_batch(affected, self.pending_dir, batch_id)
-
-        new_bronze = bronze_runs(winners).withColumn(DAY, F.col("departureDate"))
-        self._write_days(self._with_markers(new_bronze, days), self.bronze_dir)
-        ev = stop_events(bronze_runs(winners))
-        keyed = aggregate_stops(ev.filter(F.col("stop_sk").isNotNull()), order_columns(winners), ["departureDate"])
-        self._write_days(self._with_markers(keyed.withColumnRenamed("departureDate", DAY), days), self.facts_dir)
-        null_events = ev.filter(F.col("stop_sk").isNull()).withColumn(DAY, F.col("departureDate"))
-        self._write_days(self._with_markers(null_events, days), self.null_events_dir)
-        affected = cut_lineage(affected.unionByName(self._null_train()).distinct())
-
-        subset = self.bronze().join(affected, "trainNumber", "left_semi")
-        routes = cut_lineage(train_routes(subset))
-        facts = self.stop_facts().join(affected.select(F.col("trainNumber").alias("train_id")), "train_id", "left_semi")
-        self._write_batch(routes, self.routes_dir, batch_id)
-        self._write_batch(corridor_timeliness(facts, routes), self.gold_dir, batch_id)
-        self._write_batch(affected.select(F.col("trainNumber").alias("train_id")), self.touched_dir, batch_id)
-
-        write_staged_days(winners, self.lake)
-        return n_days
-
-
-def refresh_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> DataFrame:
+        return self.lake.read("gold", "corridor_timeliness")
+
+    def apply(self, batch: DataFrame, batch_id: str | None = None) -> int:
+        """Apply one batch of fetched rows; return the number of replaced days.
+
+        ``batch_id`` tells a batch that is applied again from one that brings
+        more copies of the same rows; without it, batches of equal content are one.
+        """
+        winners = staging_winners(self.spark, batch, self.lake, batch_id)
+        days = [r[0] for r in winners.select("departureDate").distinct().collect()]
+        if days:
+            runs = bronze_runs(winners)
+            folders.replace_days(runs.withColumn(DAY, F.col("departureDate")), self.bronze_dir, DAY, days)
+            keyed = aggregate_stops(stop_events(runs).filter(F.col("stop_sk").isNotNull()), order_columns(runs), ["departureDate"])
+            folders.replace_days(keyed.withColumnRenamed("departureDate", DAY), self.facts_dir, DAY, days)
+            self.summaries.update(days, self.bronze)
+            self.lake.replace_table("gold", "corridor_timeliness", self.summaries.gold())
+            write_staged_days(winners, self.lake)
+        return len(days)
+
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, lake: Lake, batch_id: str | None = None) -> DataFrame:
     """Apply one batch of fetched rows and return the refreshed gold rows."""
     layers = IncrementalLayers(spark, lake)
-    layers.apply(batch)
+    layers.apply(batch, batch_id)
     return layers.gold()
 
 
 def incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the fetches not yet processed, then return the refreshed gold table."""
+    """Apply the fetches not yet processed, then return the refreshed gold table.
+
+    The source holds whole fetches, so what it holds of a day's latest fetch
+    replaces what an earlier run of this job found of it.
+    """
     lake = Lake.for_source(spark, source_dir, "incremental")
     runs = train_runs(spark, source_dir).select(*FETCHED_RUN_SCHEMA.fieldNames())
-    return refresh_batch(spark, runs, lake)
-
-
+    return refresh_batch(spark, runs, lake, "whole source")

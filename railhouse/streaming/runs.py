@@ -10,9 +10,8 @@ from railhouse.functions import zoneless
 from railhouse.operators.events import explode_events
 from railhouse.operators.versions import RunVersionTable, latest_versions
 from railhouse.plans.bronze import bronze_runs
-from railhouse.plans.gold import corridor_timeliness
 from railhouse.config import cut_lineage
-from railhouse.plans.silver import aggregate_stops, order_columns, stop_events, train_routes
+from railhouse.plans.day_summaries import DAY, DaySummaries
 from railhouse.schema import FETCHED_RUN_SCHEMA
 
 
@@ -150,77 +149,41 @@ def stream_station_hourly_delays(
 
 
 class CorridorGoldState:
-    """Default-corridor gold kept current train by train.
-
-    A train's gold rows depend only on that train's own bronze rows (its
-    stops are keyed by its runs, its route by its number), except for the one
-    stop whose key is NULL, which collects the NULL-keyed events of all trains
-    and belongs to the train of its first event. So each batch appends its
-    rows to bronze and its NULL-keyed events to their own log, recomputes gold
-    for the train numbers the batch touched plus the owners of the NULL-keyed
-    stop before and after the batch, and records those rows under the batch
-    id. A train's current gold is what its latest touching batch recorded
-    (possibly nothing, when it no longer qualifies).
+    """Default-corridor gold kept current by day.
+
+    Each batch appends its rows to bronze, by departure day and batch, and then
+    brings the summaries of its days up to date (see ``plans.day_summaries``),
+    from which gold follows. So a batch reads the runs of its own days and of
+    those beside them, however long the history. A batch that is repeated
+    after a stop rewrites its own rows and summaries.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.bronze_dir = f"{state_dir}/bronze"
-        self.null_events_dir = f"{state_dir}/null_key_events"
-        self.gold_dir = f"{state_dir}/gold"
-        self.touched_dir = f"{state_dir}/touched"
-
-    @staticmethod
-    def _write(df: DataFrame, path: str, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(path)
+        self.summaries = DaySummaries(spark, f"{state_dir}/summaries")
 
-    def _null_stop(self, up_to: int) -> DataFrame | None:
-        try:
-            ev = self.spark.read.parquet(self.null_events_dir)
-        except AnalysisException:
-            return None
-        ev = ev.filter(F.col("batch_id") <= up_to).drop("batch_id")
-        return aggregate_stops(ev, ["trainNumber", "departureDate", "fetched_at", "version"])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        runs = cut_lineage(bronze_runs(batch))
+        days = [r[0] for r in runs.select("departureDate").distinct().collect()]
+        if not days:
+            return
+        stored = runs.withColumn(DAY, F.col("departureDate")).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        stored.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            DAY, "batch_id"
+        ).parquet(self.bronze_dir)
 
-    def _null_owner(self, up_to: int) -> DataFrame:
-        null = self._null_stop(up_to)
-        if null is None:
-            return self.spark.createDataFrame([], "train_id bigint")
-        return null.select("train_id")
+        def runs_of(days: list[str]) -> DataFrame:
+            seen = self.spark.read.parquet(self.bronze_dir)
+            return seen.filter(F.col(DAY).cast("string").isin(days) & (F.col("batch_id") <= batch_id)).drop(DAY, "batch_id")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bronze_batch = bronze_runs(batch)
-        self._write(bronze_batch, self.bronze_dir, batch_id)
-        previous_owner = cut_lineage(self._null_owner(batch_id - 1))
-        self._write(stop_events(bronze_batch).filter(F.col("stop_sk").isNull()), self.null_events_dir, batch_id)
-        touched = cut_lineage(
-            batch.select(F.col("trainNumber").alias("train_id"))
-            .unionByName(previous_owner)
-            .unionByName(self._null_owner(batch_id))
-            .distinct()
-        )
-        self._write(touched, self.touched_dir, batch_id)
-        bronze = (
-            self.spark.read.parquet(self.bronze_dir)
-            .filter(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
-            .join(touched.select(F.col("train_id").alias("trainNumber")), on="trainNumber", how="left_semi")
-        )
-        keyed = aggregate_stops(stop_events(bronze).filter(F.col("stop_sk").isNotNull()), order_columns(bronze))
-        null = self._null_stop(batch_id)
-        facts = keyed if null is None else keyed.unionByName(null)
-        self._write(corridor_timeliness(facts, train_routes(bronze)), self.gold_dir, batch_id)
+        self.summaries.update(days, runs_of)
 
     def result(self) -> DataFrame:
-        try:
-            touched = self.spark.read.parquet(self.touched_dir)
-            gold = self.spark.read.parquet(self.gold_dir)
-        except AnalysisException:
+        gold = self.summaries.gold()
+        if gold is None:
             return self.spark.createDataFrame([], "train_id bigint, day date, KAJ_departure_timeliness bigint, HKI_arrival_timeliness bigint")
-        latest = touched.groupBy("train_id").agg(F.max("batch_id").alias("batch_id"))
-        return gold.join(latest, on=["train_id", "batch_id"], how="left_semi").drop("batch_id")
+        return gold
 
 
 def stream_corridor_timeliness(

@@ -56,9 +56,10 @@ def _moving_null_stop():
     return [r for r in golden_runs() if r["timeTableRows"] and r["departureDate"] != "2024-03-05"] + [late62], [early61]
 
 
-@pytest.mark.parametrize("stop_at", [3, 6])
+@pytest.mark.parametrize("stop_at", [2, 4, 6, 8])
 def test_rerun_after_a_stop_at_any_write(spark, scratch_dir, monkeypatch, stop_at):
     from railhouse.plans import refresh
+    from railhouse.sources import folders
     from tests.fixtures import frame
 
     first, second = _moving_null_stop()
@@ -76,8 +77,8 @@ def test_rerun_after_a_stop_at_any_write(spark, scratch_dir, monkeypatch, stop_a
         return run
 
     with monkeypatch.context() as patched:
-        patched.setattr(layers, "_write_days", stopping(layers._write_days))
-        patched.setattr(layers, "_write_batch", stopping(layers._write_batch))
+        patched.setattr(folders, "replace_days", stopping(folders.replace_days))
+        patched.setattr(layers.lake, "replace_table", stopping(layers.lake.replace_table))
         patched.setattr(refresh, "write_staged_days", stopping(refresh.write_staged_days))
         with pytest.raises(RuntimeError, match="stopped for the test"):
             layers.apply(frame(spark, second))
@@ -86,6 +87,34 @@ def test_rerun_after_a_stop_at_any_write(spark, scratch_dir, monkeypatch, stop_a
     assert _same(layers.gold(), corridor_timeliness(stop_facts(bronze), train_routes(bronze)))
 
 
+def test_a_changed_day_reads_only_the_days_beside_it(spark, scratch_dir, monkeypatch):
+    import datetime
+
+    from tests.fixtures import event, frame, run, ts
+
+    def night_train(day, minutes, fetched=None):
+        # Made-up runs that arrive on the day after their departure.
+        return run(61, f"2024-03-{day:02d}", "Long-distance", [
+            event("KAJ", "DEPARTURE", ts(day, "20:00"), minutes),
+            event("PSL", "ARRIVAL", ts(day + 1, "05:00"), 1),
+            event("PSL", "DEPARTURE", ts(day + 1, "05:01"), 1),
+            event("HKI", "ARRIVAL", ts(day + 1, "05:06"), 1),
+        ], fetched=fetched or datetime.datetime(2024, 3, 11, 6, 0))
+
+    rows = [night_train(day, day) for day in range(1, 10)]
+    layers = IncrementalLayers(spark, Lake(spark, root=f"{scratch_dir}/lake"))
+    layers.apply(frame(spark, rows))
+    read = []
+    bronze = layers.bronze
+    monkeypatch.setattr(layers, "bronze", lambda days=None: read.append(days) or bronze(days))
+    again = night_train(5, 50, datetime.datetime(2024, 3, 12, 6, 0))
+    layers.apply(frame(spark, [again]))
+    assert {day for days in read for day in days} == {"2024-03-04", "2024-03-05", "2024-03-06"}
+    held = bronze_runs(frame(spark, [r for r in rows if r["departureDate"] != "2024-03-05"] + [again]))
+    want = corridor_timeliness(stop_facts(held), train_routes(held))
+    assert want.count() and _same(layers.gold(), want)
+
+
 def test_null_keyed_stop_moving_between_trains(spark, scratch_dir):
     import datetime
 

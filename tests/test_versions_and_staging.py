@@ -85,7 +85,24 @@ def test_one_fetch_in_several_batches(spark, scratch_dir):
         for batch in [whole.filter(part), whole.filter(~part), whole.filter(part)]:
             apply_fetch_batch(spark, batch, lake)
         assert _same(read_staging(spark, lake), whole)
-        assert apply_fetch_batch(spark, whole, lake) == 0
+        assert apply_fetch_batch(spark, whole.filter(~part), lake) == 0
+
+
+def test_a_fetch_split_between_copies_of_a_row(spark, scratch_dir):
+    from tests.fixtures import event, frame, run, ts
+
+    # Made-up runs; the second one is in the fetch twice.
+    rows = [run(train, "2024-03-04", "Commuter", [event("A", "DEPARTURE", ts(4, "10:00"))]) for train in (1, 2, 2)]
+    lake = Lake(spark, root=f"{scratch_dir}/lake")
+    parts = {"first": rows[:2], "second": rows[2:]}
+    for name in ("first", "second", "first", "second"):
+        apply_fetch_batch(spark, frame(spark, parts[name]), lake, name)
+        assert name == "first" and len(read_staging(spark, lake).collect()) in (2, 3) or _same(read_staging(spark, lake), frame(spark, rows))
+    for name, held in parts.items():
+        assert apply_fetch_batch(spark, frame(spark, held), lake, name) == 0
+    # A batch that is applied again with more rows replaces what it had brought.
+    assert apply_fetch_batch(spark, frame(spark, [rows[2], rows[2]]), lake, "second") == 1
+    assert read_staging(spark, lake).count() == 4
 
 
 def test_staging_a_whole_table_follows_it(spark, scratch_dir):
