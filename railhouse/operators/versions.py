@@ -86,8 +86,12 @@ class RunVersionTable:
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold the current runs of ``rows`` and nothing else, as its batch 0.
 
-        For a table loaded whole each time, not batch by batch.
+        For a table loaded whole each time, not batch by batch. Snapshots of
+        what it held before no longer count.
         """
+        if self._read(f"{self.snapshots_path}/listed") is not None:
+            nothing = self.spark.range(0).select(F.col("id").alias("before_batch"))
+            nothing.write.mode("overwrite").parquet(f"{self.snapshots_path}/listed")
         self._write(latest_versions(rows, self.key), 0, "static")
 
     def _write(self, winners: DataFrame, batch_id: int, overwrite: str) -> None:

@@ -18,8 +18,10 @@ from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import build_layers, corridor_timeliness
 from railhouse.plans.silver import stop_facts, train_routes
 from railhouse.schema import ACCEPTED_TIMETABLE_TYPES
-from railhouse.sources.day_files import day_file_runs
+from railhouse.sources.day_files import day_file_runs, read_day_files
 from railhouse.sources.lake import Lake
+from railhouse.sources.requests import date_spine
+from railhouse.sources.stage_days import stage_plain_days
 from railhouse.sources.staging import stage_latest_fetches
 from railhouse.sources.tables import read_table, train_runs
 
@@ -142,3 +144,21 @@ def refresh_from_day_files_job(spark: SparkSession, source_dir: str) -> DataFram
     """Every layer from the day files of a source; returns the default corridor's gold."""
     lake = Lake.for_source(spark, source_dir, "day_files")
     return refresh_from_day_files(spark, read_table(spark, source_dir, "day_files"), lake)
+
+
+def fetch_and_refresh(spark: SparkSession, requested_days: DataFrame, answers: DataFrame, staging_root: str, lake: Lake) -> DataFrame:
+    """Stage the answers (day, body) to requested days as plain day files, then build every layer from that folder.
+
+    Returns gold, or no rows if a check keeps it from being built. Running it
+    again replaces the requested days' files and then all layers.
+    """
+    stage_plain_days(requested_days, answers, staging_root)
+    return refresh_from_day_files(spark, read_day_files(spark, staging_root), lake)
+
+
+def fetch_and_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every layer from the days that a source's requests ask for; its day files stand for the feed's answers."""
+    lake = Lake.for_source(spark, source_dir, "fetch_and_refresh")
+    answers = read_table(spark, source_dir, "day_files").select(F.to_date(F.substring("path", 9, 10)).alias("day"), "body")
+    requested = date_spine(read_table(spark, source_dir, "fetch_requests"))
+    return fetch_and_refresh(spark, requested, answers, lake.path("staging", "plain_days"), lake)

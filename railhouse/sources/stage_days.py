@@ -37,7 +37,7 @@ def _put_in_place(spark: SparkSession, written: str, staging_root: str) -> None:
     context = fs.FileContext.getFileContext(source.toUri(), files.getConf())
     replace = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
     replace[0] = fs.Options.Rename.OVERWRITE
-    for part in files.globStatus(fs.Path(f"{written}/stage_day=*/*.json")) or []:
+    for part in files.globStatus(fs.Path(f"{written}/stage_day=*/part-*")) or []:
         day = part.getPath().getParent().getName().removeprefix("stage_day=")
         target = fs.Path(f"{staging_root}/{day[:4]}/{day[5:7]}/{day}.json")
         files.mkdirs(target.getParent())
@@ -78,6 +78,25 @@ def stage_feed_days(requested_days: DataFrame, pages: DataFrame, staging_root: s
     )
 
 
+def stage_plain_days(requested_days: DataFrame, answers: DataFrame, staging_root: str) -> None:
+    """Write each requested day's answer (day, body), as it is, to ``YYYY/MM/YYYY-MM-DD.json``.
+
+    A day has one answer, usually one JSON array of runs, which
+    ``day_files.read_day_files`` reads back. A day that is requested twice is
+    written once; one without an answer leaves no file. Other days' files stay.
+    """
+    staging_root = staging_root.rstrip("/")
+    written = f"{staging_root}/_writing-{uuid.uuid4().hex}"
+    (
+        answers.join(requested_days.select("day").distinct(), "day", "left_semi")
+        .select(F.date_format("day", "yyyy-MM-dd").alias("stage_day"), "body")
+        .repartition("stage_day")
+        .write.partitionBy("stage_day")
+        .text(written)
+    )
+    _put_in_place(answers.sparkSession, written, staging_root)
+
+
 # A line of a staged day file.
 STAGED_PAGE_SCHEMA = T.StructType(
     [

@@ -6,11 +6,12 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from railhouse.plans.adhoc import query_stored_layers
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import build_layers, corridor_timeliness
-from railhouse.plans.quality import refresh_from_day_files
+from railhouse.plans.quality import fetch_and_refresh, refresh_from_day_files
 from railhouse.plans.silver import stop_facts, train_routes
 from railhouse.sources.day_files import read_day_files
 from railhouse.sources.lake import Lake
@@ -45,6 +46,22 @@ def test_plain_day_files_build_the_same_gold_as_fetched_runs(spark, scratch_dir)
     assert lake.read("quality", "checks").filter("status = 'pass'").count() == 23
 
 
+def test_fetched_days_are_staged_and_loaded_back(spark, scratch_dir):
+    # Made-up answers for two days, of which one is requested, twice.
+    bodies = {}
+    for run in _clean():
+        bodies.setdefault(run["departureDate"], []).append({k: v for k, v in run.items() if k != "fetched_at"})
+    answers = spark.createDataFrame([(d, json.dumps(b, indent=1)) for d, b in bodies.items()], "day string, body string")
+    answers = answers.withColumn("day", F.to_date("day"))
+    requested = spark.createDataFrame([("2024-03-04",), ("2024-03-04",), ("2024-05-01",)], "day string").withColumn("day", F.to_date("day"))
+    held = bronze_runs(frame(spark, [r for r in _clean() if r["departureDate"] == "2024-03-04"]))
+    want = rows(corridor_timeliness(stop_facts(held), train_routes(held)).collect())
+    lake = Lake(spark, root=f"{scratch_dir}/lake")
+    for _ in range(2):
+        assert rows(fetch_and_refresh(spark, requested, answers, f"{scratch_dir}/staged", lake).collect()) == want
+    assert [r.path for r in read_day_files(spark, f"{scratch_dir}/staged").collect()] == ["2024/03/2024-03-04.json"]
+
+
 def test_a_run_in_two_day_files_keeps_gold_from_being_built(spark, scratch_dir):
     body = json.dumps([{k: v for k, v in _clean()[0].items() if k != "fetched_at"}])
     files = spark.createDataFrame([("2024/03/2024-03-04.json", body), ("2024/03/2024-03-05.json", body)], "path string, body string")

@@ -61,6 +61,18 @@ def test_run_versions_of_a_whole_table_follow_it(spark, data_dir, scratch_dir):
         assert _same(table.current(), latest_versions(held))
 
 
+def test_a_replaced_run_table_forgets_its_snapshots(spark, data_dir, scratch_dir):
+    runs = train_runs(spark, f"{data_dir}/odd").drop("timeTableRows")
+    batches = _fetch_batches(runs)
+    table = RunVersionTable(spark, f"{scratch_dir}/runs", snapshot_every=1)
+    for batch_id, batch in enumerate(batches[:2]):
+        table.merge(batch, batch_id)
+    table.replace(batches[2])
+    assert _same(table.current(), latest_versions(batches[2]))
+    table.merge(batches[0], 1)
+    assert _same(table.current(), latest_versions(batches[2].unionByName(batches[0])))
+
+
 def test_staging_replaces_only_refetched_days(spark, data_dir, scratch_dir):
     runs = train_runs(spark, f"{data_dir}/odd")
     lake = Lake(spark, root=f"{scratch_dir}/lake")
