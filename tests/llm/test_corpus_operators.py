@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -214,6 +215,42 @@ def test_main_text_after_elements_without_closing_tag():
     assert main_text.extract("<article><button>Go<p>One.</p></article>") == "Go\nOne."
 
 
+@pytest.mark.parametrize(
+    ("inside", "text"),
+    [
+        ("<p class=ad>Buy now<p>Real text.<p>More text.", "Real text.\nMore text."),
+        ('<section id="related-work"><h2>Work</h2><p>Text.</p></section>', "Work\nText."),
+        ('<p data-id="form-1">Text.</p>', "Text."),
+        ("<ul><li class=share>Share<li>Item</ul>", "Item"),
+        ('<div class="entry-header"><h1>Title</h1></div>', "Title"),
+        ('<p>Text <span class="ad">Buy now</span> goes on.</p>', "Text goes on."),
+        ("<p title=don't>Text.</p>", "Text."),
+        ('<p title="a > b">Text.</p><h2 id="comments">On comments</h2>', "Text.\nOn comments"),
+        ('<div class="post-comments"><p>Nice!</div><div class=noteAd>x</div>', "x"),
+        ("<table><tr><td class=ads>Buy<td>One<tr><td>Two</table>", "One\nTwo"),
+        ("<a href=/x><div>Linked</div></a><b>bold</i> text</b>", "Linked\nbold text"),
+    ],
+)
+def test_main_text_keeps_the_whole_article(inside, text):
+    page = f"<body><div class=sidebar><article>{'Other. ' * 99}</article></div><article>{inside}</article><p>After</p>"
+    assert main_text.extract(page) == text
+
+
+def test_main_text_of_pages_that_mark_no_article():
+    menu = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
+    lines = ["Title", "One.", "Two.", "Three.", BASE, "A source", BASE, "Four.", "Five.", "Six.", "The end."]
+    body = "".join(f"<p>{line}</p>" for line in lines).replace("A source", "<a href=/source>A source</a>")
+    assert main_text.extract(f"<body>{menu}{body}{menu}<div>Imprint</div>") == "\n".join(lines)
+    assert main_text.extract(menu) == ""
+
+
+@pytest.mark.parametrize("part", ["<p>", "<b>", "<button>x", "<a ", "<a href='", "<div></b>", "<li><div>", "<select>"])
+def test_main_text_of_broken_pages_takes_linear_time(part):
+    begun = time.process_time()
+    main_text.extract(part * 100_000 + "<b></b>" * 100_000)
+    assert time.process_time() - begun < 30
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     # The last two: one source with most of the weight, and more sources than any of them has blocks.
     for weights in ([6.0, 3.0, 1.0], [0.9] + [0.1 / 19] * 19, [40.0] + [float(i % 7 + 1) for i in range(1500)]):
