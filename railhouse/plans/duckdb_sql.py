@@ -518,3 +518,87 @@ SELECT station_name, count(*) AS stops, count(DISTINCT train_id) AS trains, coun
        count(*) FILTER (WHERE arrival_lateness > 0) AS late, avg(arrival_lateness) AS mean_arrival_lateness,
        max(arrival_lateness) AS max_arrival_lateness
 FROM stop_facts WHERE train_id IN (SELECT train_id FROM gold) GROUP BY station_name"""
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS},
+calls AS (
+  SELECT trainNumber, e.stationShortCode AS station, e.type AS type, {ts('e.scheduledTime')} AS planned,
+         {ts('e.actualTime')} AS actual, coalesce(cancelled, false) OR coalesce(e.cancelled, false) AS off
+  FROM cur_events WHERE e.commercialStop AND e.stationShortCode IS NOT NULL
+)
+SELECT a.station, a.trainNumber AS from_train, d.trainNumber AS to_train, count(*) AS connections,
+       count(*) FILTER (WHERE a.off OR d.off) AS cancelled,
+       count(*) FILTER (WHERE NOT a.off AND NOT d.off AND a.actual IS NOT NULL AND d.actual IS NOT NULL) AS measured,
+       count(*) FILTER (WHERE NOT a.off AND NOT d.off AND d.actual < a.actual) AS missed
+FROM calls a JOIN calls d ON a.station = d.station AND a.trainNumber <> d.trainNumber
+ AND d.planned BETWEEN a.planned AND a.planned + INTERVAL 15 MINUTE
+WHERE a.type = 'ARRIVAL' AND d.type = 'DEPARTURE'
+GROUP BY 1, 2, 3"""
+
+ESTIMATE_ACCURACY_SQL = f"""
+WITH {CURRENT}, {CURRENT_EVENTS},
+fetched AS (
+  SELECT trainNumber, departureDate, fetched_at, generate_subscripts(timeTableRows, 1) AS position, unnest(timeTableRows) AS e
+  FROM (SELECT DISTINCT * FROM train_runs)
+),
+errors AS (
+  SELECT f.e.type AS event_type, f.fetched_at, {ts('f.e.scheduledTime')} AS planned,
+         epoch({ts('c.e.actualTime')}) - epoch({ts('f.e.liveEstimateTime')}) AS error,
+         epoch({ts('c.e.actualTime')}) - epoch({ts('f.e.scheduledTime')}) AS delay
+  FROM fetched f JOIN cur_events c USING (trainNumber, departureDate, position)
+  WHERE f.e.liveEstimateTime IS NOT NULL AND c.e.actualTime IS NOT NULL AND f.e.type = c.e.type
+    AND f.e.stationShortCode = c.e.stationShortCode AND f.e.scheduledTime = c.e.scheduledTime
+)
+SELECT event_type, CAST(floor((epoch(planned) - epoch(fetched_at)) / 3600) AS INTEGER) AS lead_hours, count(*) AS estimates,
+       avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error, avg(abs(delay)) AS mean_abs_delay
+FROM errors GROUP BY 1, 2"""
+
+TRAIN_HISTORY_SQL = f"""
+WITH {CURRENT},
+kept AS (
+  SELECT *, row(operatorUICCode, operatorShortCode, trainType, trainCategory, commuterLineID, timetableType) AS attributes
+  FROM current
+),
+starts AS (
+  SELECT k.*, NOT EXISTS (
+    SELECT 1 FROM kept p WHERE p.trainNumber = k.trainNumber AND p.attributes IS NOT DISTINCT FROM k.attributes
+      AND p.departureDate = (SELECT max(departureDate) FROM kept q
+                             WHERE q.trainNumber = k.trainNumber AND q.departureDate < k.departureDate)) AS is_start
+  FROM kept k
+),
+numbered AS (
+  SELECT *, (SELECT count(*) FROM starts s
+             WHERE s.is_start AND s.trainNumber = t.trainNumber AND s.departureDate <= t.departureDate) AS period
+  FROM starts t
+),
+periods AS (
+  SELECT trainNumber, period, min(departureDate) AS valid_from, count(*) AS runs, any_value(attributes) AS a
+  FROM numbered GROUP BY 1, 2
+)
+SELECT p.trainNumber, p.valid_from, n.valid_from AS valid_to, n.valid_from IS NULL AS is_current, p.runs,
+       p.a[1] AS operatorUICCode, p.a[2] AS operatorShortCode, p.a[3] AS trainType, p.a[4] AS trainCategory,
+       p.a[5] AS commuterLineID, p.a[6] AS timetableType
+FROM periods p LEFT JOIN periods n ON n.trainNumber = p.trainNumber AND n.period = p.period + 1"""
+
+EARLIEST_ARRIVALS_SQL = f"""
+WITH RECURSIVE {CURRENT}, {CURRENT_EVENTS},
+stops AS (
+  SELECT trainNumber, departureDate, position, e.type AS type, e.stationShortCode AS station, {ts('e.scheduledTime')} AS at
+  FROM cur_events
+  WHERE e.commercialStop AND e.stationShortCode IS NOT NULL AND e.scheduledTime IS NOT NULL
+    AND cancelled IS DISTINCT FROM true AND e.cancelled IS DISTINCT FROM true
+),
+rides AS (
+  SELECT DISTINCT b.departureDate, b.station AS start, b.at AS leaves, e.station, e.at AS arrival
+  FROM stops b JOIN stops e USING (trainNumber, departureDate)
+  WHERE b.type = 'DEPARTURE' AND e.type = 'ARRIVAL' AND e.position > b.position AND e.at >= b.at
+),
+reached AS (
+  SELECT DISTINCT start AS origin, departureDate, station, arrival, true AS direct
+  FROM rides WHERE start IN (SELECT origin FROM corridors)
+  UNION
+  SELECT r.origin, r.departureDate, n.station, n.arrival, false
+  FROM reached r JOIN rides n ON n.departureDate = r.departureDate AND n.start = r.station AND n.leaves >= r.arrival
+)
+SELECT origin, departureDate, station, min(arrival) AS earliest_arrival, min(arrival) FILTER (WHERE direct) AS direct_arrival
+FROM reached WHERE station <> origin GROUP BY 1, 2, 3"""

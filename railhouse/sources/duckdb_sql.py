@@ -68,3 +68,12 @@ SELECT day, any_value(requests) AS requests, count(attempt_id) AS attempts,
        coalesce(max(CASE WHEN failed THEN 'failed' ELSE 'ok' END) FILTER (WHERE nth = 1), 'not tried') AS outcome
 FROM wanted LEFT JOIN tried ON feed_date = strftime(day, '%Y-%m-%d')
 GROUP BY day"""
+
+RUNS_BY_TRAIN_SQL = """
+WITH staged AS (
+  SELECT * FROM train_runs QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY departureDate)
+)
+SELECT trainNumber, substr(departureDate, 1, 4) AS year, substr(departureDate, 6, 2) AS month, count(*) AS runs,
+       min(departureDate) AS first_day, max(departureDate) AS last_day,
+       CAST(sum(coalesce(len(timeTableRows), 0)) AS BIGINT) AS events
+FROM staged GROUP BY 1, 2, 3"""
