@@ -1,9 +1,9 @@
 """Text quality by the votes of the most similar labelled documents.
 
-A text is described by how often each pair of neighbouring character kinds
-occurs in it (letters by case, digits, white space, each punctuation mark) and
-how much it repeats its words, so the description follows how a text is written
-and not what it says. Weighted counts of labelled documents are reduced to a few latent dimensions; their
+A text is described by its words and pairs of words, hashed to a fixed number of
+terms; by how often each pair of neighbouring character kinds occurs in it
+(letters by case, digits, white space, each punctuation mark); and by how much
+it repeats its words. So both what a text says and how it is written count. Weighted counts of labelled documents are reduced to a few latent dimensions; their
 vectors and labels go to every task. There each document is compared with all
 of them, block by block, and the nearest ones vote, weighted by similarity.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -54,21 +55,29 @@ def _kinds() -> np.ndarray:
 
 _KINDS = _kinds()
 _COUNT = int(_KINDS.max()) + 1
-_TERMS = _COUNT * _COUNT + 2
+#: Terms that words and pairs of words are hashed to.
+WORD_TERMS = 1024
+_TERMS = _COUNT * _COUNT + WORD_TERMS + 2
 #: Repetition is two terms among hundreds; this lets it weigh as much as a text's common pairs together.
 _REPEAT_WEIGHT = 4
+#: Length of the word terms together; that of the character kinds is about 13.
+_WORD_WEIGHT = 8
 
 
 def describe(texts: list[bytes | None]) -> np.ndarray:
-    """One row per text: damped counts, by its length, of character kind pairs, words said twice in a row and word repeats."""
+    """One row per text: damped counts, by its length, of character kind pairs, hashed words and word pairs, words said twice in a row and word repeats."""
     rows = np.zeros((len(texts), _TERMS), np.float32)
     for i, text in enumerate(texts):
         if text and len(text) > 1:
             kinds = _KINDS[np.frombuffer(text, np.uint8)]
             counts = np.bincount(kinds[:-1] * _COUNT + kinds[1:], minlength=_COUNT * _COUNT)
-            rows[i, :-2] = np.log1p(counts * (1000.0 / len(text)))
+            rows[i, : len(counts)] = np.log1p(counts * (1000.0 / len(text)))
             words = words_of(text)
             if words:
+                hashes = np.fromiter(map(crc32, words), np.int64, len(words))
+                hashes = np.concatenate([hashes, hashes[:-1] * 31 + hashes[1:]]) % WORD_TERMS
+                said = np.sqrt(np.bincount(hashes, minlength=WORD_TERMS))
+                rows[i, len(counts) : -2] = said * (_WORD_WEIGHT / np.linalg.norm(said))
                 twice = sum(map(eq, words, islice(words, 1, None)))
                 again = 1 - len(set(words)) / len(words)
                 rows[i, -2:] = _REPEAT_WEIGHT * np.log1p(50 * twice / len(words)), _REPEAT_WEIGHT * again
