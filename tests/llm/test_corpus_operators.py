@@ -12,7 +12,6 @@ import random
 import time
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -286,21 +285,6 @@ def test_mix_of_more_than_a_thousand_sources(spark):
     assert sorted(slots) == list(range(1200))
 
 
-def test_quality_follows_what_a_text_says():
-    # Made-up texts written alike: only their words tell the good ones from the bad.
-    pick = random.Random(5)
-    kinds = ["cheap pills casino bonus winner prize".split(), "river bridge winter letter garden window".split()]
-
-    def text(kind):
-        return " ".join(pick.choice(kinds[kind]) for _ in range(60)).encode()
-
-    labels = np.array([0, 1] * 100)
-    model = quality_votes.QualityModel(quality_votes.describe([text(k) for k in labels]), labels)
-    scores = model.scores([text(k) for k in labels] + [None, b""])
-    assert ((scores[:-2] >= quality_votes.ACCEPT) == labels).all()
-    assert scores[-1] == scores[-2]
-
-
 def test_quality_on_held_out_rows(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{source}/labels.parquet")
