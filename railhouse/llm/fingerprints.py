@@ -111,12 +111,13 @@ def within_radius(
     )
 
 
-def with_next(rows: DataFrame, key: str, tie: str, value: str) -> DataFrame:
-    """Add as ``_next`` the ``value`` of the next row by ascending key (and ``tie``); the last row gets the first one's.
+def with_next(rows: DataFrame, key: str, ties: list[str], value: str) -> DataFrame:
+    """Add as ``_next`` the ``value`` of the next row by ascending key (and ``ties``); the last row gets the first one's.
 
-    The table is dealt out by ranges of its integer key, so each task looks
-    ahead within its own range; only the first row of each range is fetched
-    from another one. ``value`` must not be NULL.
+    Also adds ``_at``, which tells rows of equal key and ties apart, in their
+    order. The table is dealt out by ranges of its integer key, so each task
+    looks ahead within its own range; only the first row of each range is
+    fetched from another one. A NULL key comes first. ``value`` must not be NULL.
     """
     spark = rows.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -127,22 +128,22 @@ def with_next(rows: DataFrame, key: str, tie: str, value: str) -> DataFrame:
         above = F.size(F.filter(F.lit(sorted(set(edges))), lambda edge: edge <= F.col(key)))
     ranged = rows.withColumn("_range", above)
     # One row for each range that holds rows.
-    first = F.broadcast(ranged.groupBy("_range").agg(F.min(F.struct(key, tie)).alias("_first")))
+    first = F.broadcast(ranged.groupBy("_range").agg(F.min(F.struct(key, *ties)).alias("_first")))
     by_range = Window.orderBy("_range")
     opening = (
         ranged.join(first, "_range")
-        .filter(F.struct(key, tie).eqNullSafe(F.col("_first")))
+        .filter(F.struct(key, *ties).eqNullSafe(F.col("_first")))
         .groupBy("_range")
         .agg(F.first(value).alias("_opening"))
         .select(
             "_range", F.coalesce(F.lead("_opening").over(by_range), F.first("_opening").over(by_range)).alias("_following")
         )
     )
-    ahead = F.lead(value).over(Window.partitionBy("_range").orderBy(key, tie))
+    in_order = Window.partitionBy("_range").orderBy(key, *ties)
     return (
-        ranged.withColumn("_ahead", ahead)
+        ranged.select("*", F.lead(value).over(in_order).alias("_ahead"), F.row_number().over(in_order).alias("_number"))
         .join(F.broadcast(opening), "_range")
-        .select(*rows.columns, F.coalesce("_ahead", "_following").alias("_next"))
+        .select(*rows.columns, F.coalesce("_ahead", "_following").alias("_next"), F.col("_number").alias("_at"))
     )
 
 
@@ -170,8 +171,9 @@ def edited_fingerprints(docs: DataFrame, asked: Column | None = None) -> DataFra
     holds, how many others lie within the search radius, else NULL.
 
     A NULL text counts as empty, and all texts without words share one
-    fingerprint. Rows that repeat a doc_id follow each other by a hash of their
-    text, and exact repeats give one row. Other columns are ignored.
+    fingerprint. Each row of ``docs`` gives one row, exact repeats too: rows that
+    share a doc_id follow each other by a hash of their text, and rows without
+    one come before all others. Other columns are ignored.
     """
     quarter = "int(floor(length(_text) / 4))"
     edited = F.expr(f"concat(substring(_text, 1, length(_text) - {quarter}), substring(_next, 1, {quarter}))")
@@ -179,19 +181,20 @@ def edited_fingerprints(docs: DataFrame, asked: Column | None = None) -> DataFra
         with_next(
             docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).withColumn("_own", F.xxhash64("_text")),
             "doc_id",
-            "_own",
+            ["_own"],
             "_text",
         )
         .withColumn("_edited", edited)
         .select(
             "doc_id",
             "_own",
+            F.col("_at").alias("_copy"),
             F.length("_text").cast("long").alias("n_chars"),
             F.sha2("_edited", 256).alias("edited_sha256"),
             F.posexplode(F.array("_text", "_edited")).alias("_which", "_text"),
         )
     )
-    key = ["doc_id", "_own", "n_chars", "edited_sha256"]
+    key = ["doc_id", "_own", "_copy", "n_chars", "edited_sha256"]
     prints = saved(
         simhash(texts, [*key, "_which"], "_text")
         .groupBy(*key)
@@ -203,7 +206,7 @@ def edited_fingerprints(docs: DataFrame, asked: Column | None = None) -> DataFra
     asked = F.lit(False) if asked is None else asked
     close = close_counts(prints, asked)
     return (
-        with_next(prints, "doc_id", "_own", "fingerprint")
+        with_next(prints, "doc_id", ["_own", "_copy"], "fingerprint")
         .withColumn("_sought", F.when(asked, F.col("fingerprint")))
         .join(close.withColumnRenamed("fingerprint", "_sought"), "_sought", "left")
         .select(

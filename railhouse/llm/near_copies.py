@@ -182,16 +182,11 @@ def _band_keys(values: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(i), F.substring(values, i * width + 1, width)) for i in range(BANDS)])
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Each document's class of near copies and its number of links.
+def copies_by_number(docs: DataFrame) -> DataFrame:
+    """Each row's class of near copies and its number of links, for rows whose integer ``doc_id`` is unique.
 
     Returns doc_id, class_id (the smallest doc_id that a chain of links leads
-    to, its own if it has none) and n_links (documents with a similarity of 0.8
-    or more over shingles of five words, exact copies included). A text of
-    fewer than five words is a single shingle; NULL texts and texts without
-    words have no links. doc_id is an integer; exact repeats of a row count as
-    copies, and a row without doc_id gets the class of its copies, if any.
-    Other columns are ignored.
+    to, its own if it has none) and n_links, as :func:`near_copies` does.
     """
     described = saved(
         docs.select(F.col("doc_id").cast("long"), _described(F.col("text").cast("binary")).alias("d")).select("doc_id", "d.*")
@@ -237,6 +232,33 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """Each document's class of near copies and its number of links.
+
+    Returns one row for each row of ``docs``: doc_id, class_id (the smallest
+    doc_id that a chain of links leads to, its own if it has none) and n_links
+    (rows with a similarity of 0.8 or more over shingles of five words, exact
+    copies included). A text of fewer than five words is a single shingle; NULL
+    texts and texts without words have no links.
+
+    doc_id is an integer that may repeat or be missing, as rows are told apart
+    by numbers of their own. Rows that share a doc_id are linked only if their
+    texts are alike; a class in which no row has a doc_id has class_id NULL.
+    Other columns are ignored.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"))
+    classes = copies_by_number(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    members = saved(classes.join(rows.select("row", "doc_id"), "row"))
+    # Most documents are alone in their class and need no look at the others.
+    shared = members.filter("n_links > 0")
+    least = shared.groupBy("class_id").agg(F.min("doc_id").alias("least"))
+    return (
+        shared.join(least, "class_id")
+        .select("doc_id", F.col("least").alias("class_id"), "n_links")
+        .unionByName(members.filter("n_links = 0").select("doc_id", F.col("doc_id").alias("class_id"), "n_links"))
+    )
+
+
 def near_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classes of near copies among the documents of a source folder."""
     return near_copies(read_table(spark, source_dir, "documents"))

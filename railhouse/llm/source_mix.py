@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CH
 
     Adds block (number within its source), slot, release and deadline (the
     slots between which the block must lie) and place (order within the
-    block); columns of these names are replaced, all others kept. Within a
+    block); columns of these names, in any case, are replaced, all others kept. Within a
     source, documents are shuffled by a hash of key and text, so repeated rows
     stay together. A NULL source counts as the source ''; NULL and empty texts
     have length 0 and stay with their neighbours. Sources without a positive
@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CH
     Only keys and lengths are shuffled to cut the blocks. Each document then
     looks its block up by its place, so texts move only when the mix is sorted.
     """
-    kept = [c for c in docs.columns if c not in ADDED]
+    kept = [c for c in docs.columns if c.lower() not in ADDED]
     lengths = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
         F.count("*").alias("docs"), F.sum(F.length(F.coalesce("text", F.lit("")))).alias("chars")
     )
@@ -123,11 +123,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CH
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
     own = F.element_at(F.filter("_blocks", lambda block: block["first"] <= F.col("_place")), -1)
     return (
-        docs.select(*kept, *keys)
+        # As one value, the document's own columns can't clash with those that place it.
+        docs.select(F.struct(*kept).alias("_doc"), *keys)
         .withColumn("_chunk", chunk)
         .join(saved(begun), ["_source", "_chunk"])
         .withColumn("_own", own)
-        .select(*kept, *[F.col(f"_own.{name}").alias(name) for name in ADDED[:-1]], F.col("_place").alias("place"))
+        .select("_doc.*", *[F.col(f"_own.{name}").alias(name) for name in ADDED[:-1]], F.col("_place").alias("place"))
     )
 
 

@@ -64,6 +64,14 @@ def test_one_row_of_each_class_of_copies_stays(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([rows[2], rows[4], rows[6], rows[7], rows[8]])
 
 
+def test_near_copies_of_rows_without_ids_of_their_own(spark):
+    other, third = _prose(2), _prose(3)
+    rows = [(5, BASE), (5, other), (1, BASE + " more words"), (2, other + " more words"), (None, BASE), (None, third), (None, third), (9, None)]
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(5, 1, 2), (5, 2, 1), (1, 1, 2), (2, 2, 1), (None, 1, 2), (None, None, 1), (None, None, 1), (9, 9, 0)]
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
     texts = [f"{BASE} end{i}" for i in range(15)]
@@ -117,6 +125,18 @@ def test_fingerprints_and_their_search(spark):
         assert got[i].n_close == sum((p ^ prints[i]).bit_count() <= fingerprints.RADIUS for p in prints) - 1
 
 
+def test_fingerprints_of_repeated_rows(spark):
+    rows = [(1, BASE), (1, BASE), (1, BASE), (2, _prose(2)), (None, _prose(3)), (None, None)]
+    got = fingerprints.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert Counter((r.doc_id, r.n_chars) for r in got) == Counter((i, len(t or "")) for i, t in rows)
+    copies = sorted((r for r in got if r.doc_id == 1), key=lambda r: r.near_next)
+    assert len({r.fingerprint for r in copies}) == 1 and [r.near_next == 1 for r in copies] == [False, True, True]
+    quarter = len(BASE) // 4
+    edited = [BASE[:-quarter] + following[:quarter] for following in (_prose(2), BASE, BASE)]
+    assert [r.edited_sha256 for r in copies] == [hashlib.sha256(e.encode()).hexdigest() for e in edited]
+    assert {r.n_close for r in copies} == {2}
+
+
 def test_license_rules(spark):
     texts = [None, "", "Licensed under the Apache License, Version 2.0.", "MIT License mit license", "GNU Lesser General Public License version 3",
              "under CC BY-NC 4.0 and the GNU General\nPublic License", "submit licenses", "All rights reserved."]
@@ -285,6 +305,51 @@ def test_mix_of_more_than_a_thousand_sources(spark):
     assert sorted(slots) == list(range(1200))
 
 
+def test_mix_replaces_columns_of_its_own_names_and_keeps_others(spark):
+    docs = spark.createDataFrame(
+        [(1, "Some text", "a", "x", 1, 2, 3), (2, None, "b", "y", 4, 5, 6)],
+        "doc_id long, text string, source string, Slot string, _source int, _chunk int, _doc int",
+    )
+    mixed = source_mix.mix_sources(docs, source_mix.damped_weights(docs))
+    assert mixed.columns == ["doc_id", "text", "source", "_source", "_chunk", "_doc", *source_mix.ADDED]
+    assert sorted((r.doc_id, r._source, r._chunk, r._doc) for r in mixed.collect()) == [(1, 1, 2, 3), (2, 4, 5, 6)]
+
+
+@pytest.fixture(scope="module")
+def source(spark, tmp_path_factory):
+    """A folder with made-up documents, labels and a benchmark."""
+    folder = tmp_path_factory.mktemp("corpus")
+    mail = "Write to jo@example.com for more. "
+    texts = [None, "", BASE, BASE, BASE + " more words", mail + _prose(2), _prose(8, 30), _prose(5) + " " + _prose(8, 30), _prose(4, 4000)]
+    rows = [(i if i % 4 else None, t, ["a", "b", None][i % 3], i, i, i, i, i) for i, t in enumerate([*texts, texts[5]])]
+    schema = "doc_id long, text string, source string, slot int, row int, hits int, found int, doc int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([("q", _prose(8, 30)), ("none", None)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_every_stage_keeps_odd_columns_and_takes_an_empty_table(spark, source, stage):
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    kept = stage(spark, docs, source)
+    extra = ["row", "hits", "found", "doc"]
+    assert [c for c in kept.columns if c in docs.columns and c != "slot"] == [c for c in docs.columns if c != "slot"]
+    rows = kept.collect()
+    assert rows and all(len({r[c] for c in extra}) == 1 for r in rows)
+    assert stage(spark, docs.limit(0), source).count() == 0
+
+
+def test_the_pipeline_as_a_whole(spark, source):
+    kept = {r.row: r for r in corpus_pipeline.run(spark, source).collect()}
+    # Of copies one row stays, the one with the smallest doc_id; row 6 is nothing but a benchmark passage.
+    assert sorted(kept) == [0, 1, 2, 5, 7, 8]
+    assert "jo@example.com" not in kept[5].text and _prose(2) in kept[5].text
+    assert _prose(8, 30) not in kept[7].text and _prose(5) in kept[7].text
+    assert kept[8].text == _prose(4, 4000) and kept[0].text is None
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{source}/labels.parquet")
