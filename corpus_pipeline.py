@@ -7,11 +7,11 @@ all of them to a source folder, writing each stage's result before the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.llm.decontamination import benchmark_hits
-from railhouse.llm.near_copies import near_copies
+from railhouse.llm.near_copies import copies_by_number
 from railhouse.llm.personal_data import personal_data
 from railhouse.llm.quality_votes import ACCEPT, fit, quality_score
 from railhouse.llm.source_mix import damped_weights, mix_sources
@@ -19,10 +19,15 @@ from railhouse.llm.storage import saved
 from railhouse.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text) -> DataFrame:
-    """Replace the text and, where the documents carry it, its length."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+def _with_text(found: DataFrame, text: Column) -> DataFrame:
+    """The documents in column ``doc`` of ``found`` with another text and, where they carry it, its length.
+
+    As one value, a document's own columns can't clash with what a stage found about it.
+    """
+    doc = F.col("doc").withField("text", text)
+    if "n_chars" in found.select("doc.*").columns:
+        doc = doc.withField("n_chars", F.length(text).cast("long"))
+    return found.select(doc.alias("doc")).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,26 +41,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
     Rows are told apart by a number of their own, as a doc_id may be repeated or missing.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
-    classes = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    members = saved(classes.select("_row", "class_id").join(rows.select("_row", "doc_id"), "_row"))
-    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = members.groupBy("class_id").agg(F.min(by_id).alias("first")).select("first._row")
-    others = members.join(first, "_row", "left_anti").select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    classes = copies_by_number(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    members = saved(classes.select("row", "class_id").join(rows.select("row", "doc.doc_id"), "row"))
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = members.groupBy("class_id").agg(F.min(by_id).alias("first")).select("first.row")
+    others = members.join(first, "row", "left_anti").select("row")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut benchmark passages out of texts; a document of which no word is left goes."""
     hits = benchmark_hits(F.col("text"), read_table(spark, source_dir, "benchmark"))
-    found = docs.withColumn("_hits", hits).filter("_hits.n_hit = 0 or _hits.n_hit < _hits.n_words")
-    return _with_text(found, F.coalesce("_hits.cleaned", "text")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), hits.alias("hits")).filter("hits.n_hit = 0 or hits.n_hit < hits.n_words")
+    return _with_text(found, F.coalesce("hits.cleaned", "doc.text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data in texts by its kind."""
-    found = docs.withColumn("_found", personal_data(F.col("text"), spark))
-    return _with_text(found, F.when(F.col("text").isNotNull(), F.col("_found.masked"))).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), personal_data(F.col("text"), spark).alias("found"))
+    return _with_text(found, F.when(F.col("doc.text").isNotNull(), F.col("found.masked")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
