@@ -9,6 +9,10 @@ A check counts offending values and passes when the count is 0:
 All not-null and accepted-value checks of a table run in one aggregation
 pass; each uniqueness check is one grouped count (partially aggregated per
 task before the shuffle).
+
+A table that is about to be written can be watched instead: its not-null and
+accepted-value checks are then counted by the tasks that write it, and only
+what they can't decide is read again.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -65,3 +69,29 @@ def run_checks(table: DataFrame, checks: list[Check]) -> DataFrame:
             dupes = table.filter(col.isNotNull()).groupBy(col).count().filter(F.col("count") > 1)
             parts.append(dupes.agg(F.count(F.lit(1)).alias("n")).select(_result_row(c, F.col("n")).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def watched(table: DataFrame, checks: list[Check]) -> tuple[DataFrame, Observation]:
+    """``table``, and an observation of the rows that fail its not-null and accepted-value checks, filled once it is written."""
+    seen = Observation()
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(checks):
+        col = F.col(c.column_name)
+        if c.check_name == "not_null":
+            counts.append(F.count_if(col.isNull()).alias(f"_c{i}"))
+        elif c.check_name == "accepted_values":
+            counts.append(F.count_if(col.isNotNull() & ~col.isin(list(c.accepted))).alias(f"_c{i}"))
+    return table.observe(seen, *counts), seen
+
+
+def failures_after_writing(written: DataFrame, checks: list[Check], seen: Observation) -> list[tuple[Check, int]]:
+    """Failures of each check of a table that was watched while it was written.
+
+    The written table is read again only to find repeated values, and to count
+    the distinct values outside an accepted list if there were any.
+    """
+    rows = seen.get
+    open_checks = [c for i, c in enumerate(checks) if c.check_name == "unique" or c.check_name == "accepted_values" and rows[f"_c{i}"]]
+    found = run_checks(written, open_checks).collect() if open_checks else []
+    counted = {(r.column_name, r.check_name): r.failures for r in found}
+    return [(c, counted.get((c.column_name, c.check_name), rows.get(f"_c{i}"))) for i, c in enumerate(checks)]

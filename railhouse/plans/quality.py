@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.operators.quality import Check, run_checks
+from railhouse.operators.quality import Check, failures_after_writing, run_checks, watched
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import build_layers, corridor_timeliness
 from railhouse.plans.silver import stop_facts, train_routes
@@ -104,34 +104,34 @@ def refresh_from_day_files(spark: SparkSession, files: DataFrame, lake: Lake) ->
 def build_checked_layers(spark: SparkSession, staged: DataFrame, lake: Lake) -> DataFrame:
     """Build and check each layer in order, stopping below a failed check.
 
-    Check results are a handful of counts, collected to decide whether the
-    next layer may be built.
+    Most checks are counted while a layer is written. Their results are a
+    handful of counts, which decide whether the next layer may be built.
     """
     out: list[tuple] = []
 
-    def check(name: str, table: DataFrame) -> bool:
-        rows = run_checks(table, DECLARED_CHECKS[name]).collect()
-        for r in rows:
-            out.append((r.layer, r.table_name, r.column_name, r.check_name, "pass" if r.failures == 0 else "fail", r.failures))
-        return all(r.failures == 0 for r in rows)
+    def build(layer: str, name: str, table: DataFrame) -> tuple[DataFrame, bool]:
+        checks = DECLARED_CHECKS[name]
+        table, seen = watched(table, checks)
+        written = lake.replace_table(layer, name, table)
+        results = failures_after_writing(written, checks, seen)
+        out.extend((c.layer, c.table_name, c.column_name, c.check_name, "fail" if n else "pass", n) for c, n in results)
+        return written, not any(n for _, n in results)
 
     def skip(*names: str) -> None:
         for name in names:
             for c in DECLARED_CHECKS[name]:
                 out.append((c.layer, c.table_name, c.column_name, c.check_name, "skipped", None))
 
-    bronze = lake.replace_table("bronze", "bronze_runs", bronze_runs(staged))
-    if not check("bronze_runs", bronze):
+    bronze, passed = build("bronze", "bronze_runs", bronze_runs(staged))
+    if not passed:
         skip("stop_facts", "train_routes", "corridor_timeliness")
         return _results(spark, out)
-    facts = lake.replace_table("silver", "stop_facts", stop_facts(bronze))
-    routes = lake.replace_table("silver", "train_routes", train_routes(bronze))
-    silver_ok = check("stop_facts", facts) & check("train_routes", routes)
-    if not silver_ok:
+    facts, facts_passed = build("silver", "stop_facts", stop_facts(bronze))
+    routes, routes_passed = build("silver", "train_routes", train_routes(bronze))
+    if facts_passed and routes_passed:
+        build("gold", "corridor_timeliness", corridor_timeliness(facts, routes))
+    else:
         skip("corridor_timeliness")
-        return _results(spark, out)
-    gold = lake.replace_table("gold", "corridor_timeliness", corridor_timeliness(facts, routes))
-    check("corridor_timeliness", gold)
     return _results(spark, out)
 
 

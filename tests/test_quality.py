@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 
+from railhouse.operators.quality import Check, failures_after_writing, run_checks, watched
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import corridor_timeliness
 from railhouse.plans.quality import full_refresh, quality_report
@@ -81,3 +82,20 @@ def test_full_refresh_stops_below_a_failed_check(spark, scratch_dir):
     assert status[("bronze", "bronze_runs", "route_sk", "unique")] == ("fail", 1)
     assert {s for (layer, *_), (s, _) in status.items() if layer != "bronze"} == {"skipped"}
     assert all(f is None for (layer, *_), (_, f) in status.items() if layer != "bronze")
+
+
+def test_checks_counted_while_writing_equal_those_of_the_written_table(spark, scratch_dir):
+    rows = [(1, "a"), (1, "b"), (2, "x"), (None, "x"), (None, "y"), (3, None)]
+    checks = [
+        Check("l", "t", "k", "not_null"),
+        Check("l", "t", "k", "unique"),
+        Check("l", "t", "v", "accepted_values", ("a", "b")),
+        Check("l", "t", "v", "not_null"),
+    ]
+    for name, kept, want in (("some", rows, [2, 1, 2, 1]), ("good", rows[:1], [0, 0, 0, 0]), ("none", [], [0, 0, 0, 0])):
+        table, seen = watched(spark.createDataFrame(kept, "k int, v string"), checks)
+        table.write.parquet(f"{scratch_dir}/{name}")
+        written = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert [n for _, n in failures_after_writing(written, checks, seen)] == want
+        again = {(r.column_name, r.check_name): r.failures for r in run_checks(written, checks).collect()}
+        assert [again[c.column_name, c.check_name] for c in checks] == want
