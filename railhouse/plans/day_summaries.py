@@ -24,7 +24,7 @@ from railhouse.operators.events import explode_events
 from railhouse.operators.route_days import PART, order_columns, part_of_event, route_days, route_ends_from_days, routes_from_days
 from railhouse.plans.gold import GOLD_COLUMNS, qualifying_routes, train_day_delays
 from railhouse.plans.gold import DEFAULT_CATEGORY, DEFAULT_DESTINATION, DEFAULT_ORIGIN
-from railhouse.plans.silver import aggregate_stops, stop_events
+from railhouse.plans.silver import aggregate_stops, keyed_stops, keyless_events
 from railhouse.sources import folders
 
 DAY = "stage_day"
@@ -60,12 +60,10 @@ class DaySummaries:
             beside = [r[0] for r in others.select(DAY).distinct().collect()]
         folders.replace_days(route_days(runs_of([*days, *beside]), parts), self.routes_dir, PART, parts)
 
-        keyed = aggregate_stops(
-            stop_events(runs, causes=False).filter(F.col("stop_sk").isNotNull()), order_columns(runs), ["departureDate"]
-        )
+        keyed = keyed_stops(runs, causes=False, extra_keys=["departureDate"])
         delays = train_day_delays(keyed.withColumnRenamed("departureDate", DAY), [DAY])
         folders.replace_days(delays, self.delays_dir, DAY, days)
-        null_events = stop_events(runs).filter(F.col("stop_sk").isNull()).withColumn(DAY, F.col("departureDate"))
+        null_events = keyless_events(runs).withColumn(DAY, F.col("departureDate"))
         folders.replace_days(null_events, self.null_events_dir, DAY, days)
         folders.replace_days(spans, self.spans_dir, DAY, days)
 

@@ -21,8 +21,9 @@ from railhouse.functions import route_matches, route_string, utc_date
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.silver import (
     aggregate_stops,
+    keyed_stops,
+    keyless_events,
     order_columns,
-    stop_events,
     stop_facts,
     train_route_ends,
     train_routes,
@@ -108,10 +109,8 @@ def candidate_trains(bronze: DataFrame, origin: str, category: str) -> DataFrame
 def stop_facts_of(bronze: DataFrame, trains: DataFrame, causes: bool = True) -> DataFrame:
     """Stop facts of the given trains (column train_id), plus the NULL-keyed stop, which may belong to any train."""
     subset = bronze.join(trains, F.col("trainNumber") == F.col("train_id"), "left_semi")
-    order_cols = order_columns(bronze)
-    keyed = aggregate_stops(stop_events(subset, causes).filter(F.col("stop_sk").isNotNull()), order_cols)
-    null_keyed = aggregate_stops(stop_events(bronze, causes).filter(F.col("stop_sk").isNull()), order_cols)
-    return keyed.unionByName(null_keyed)
+    null_keyed = aggregate_stops(keyless_events(bronze, causes), order_columns(bronze))
+    return keyed_stops(subset, causes).unionByName(null_keyed)
 
 
 def corridor_timeliness_from_bronze(
@@ -196,5 +195,4 @@ def corridor_timeliness_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def corridor_timeliness_all_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold for every corridor of the corridors table."""
     bronze = bronze_runs(train_runs(spark, source_dir))
-    facts = aggregate_stops(stop_events(bronze, causes=False), order_columns(bronze))
-    return corridor_timeliness_all(facts, train_route_ends(bronze), read_table(spark, source_dir, "corridors"))
+    return corridor_timeliness_all(stop_facts(bronze, causes=False), train_route_ends(bronze), read_table(spark, source_dir, "corridors"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions import surrogate_key, zoneless
-from railhouse.operators.events import explode_events
+from railhouse.operators.events import EVENTS, explode_events, pruned_events
 from railhouse.operators.route_days import order_columns, route_days, route_ends_from_days, routes_from_days
 from railhouse.plans.bronze import bronze_runs
 from railhouse.sources.lake import Lake
@@ -43,15 +43,70 @@ TRAIN_ROUTE_COLUMNS = [
 ]
 
 
+STOP_FIELDS = ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes"]
+
+
 def stop_events(bronze: DataFrame, causes: bool = True) -> DataFrame:
     """Events of bronze runs with their stop key and ordering columns; causes only where asked for."""
-    fields = ["stationShortCode", "stationUICCode", "type", "scheduledTime", "actualTime", "differenceInMinutes"]
-    return explode_events(
-        bronze, fields + ["causes"] if causes else fields, keep=["route_sk", *order_columns(bronze)]
-    ).withColumn("stop_sk", surrogate_key("route_sk", "stationShortCode"))
+    fields = [*STOP_FIELDS, "causes"] if causes else STOP_FIELDS
+    return explode_events(bronze, fields, keep=["route_sk", *order_columns(bronze)]).withColumn(
+        "stop_sk", surrogate_key("route_sk", "stationShortCode")
+    )
+
+
+def keyed_stops(bronze: DataFrame, causes: bool = True, extra_keys: list[str] = ()) -> DataFrame:
+    """The stops that have a key, as ``aggregate_stops`` gives them.
+
+    A stop belongs to one run. So a run's fetches are brought together whole
+    and divided into stops in place: a run crosses the shuffle once, with one
+    key, and its events are never sorted among those of other runs.
+    """
+    fields = [*STOP_FIELDS, "causes"] if causes else STOP_FIELDS
+    order_cols = order_columns(bronze)
+    runs = bronze.filter(F.col("route_sk").isNotNull() & F.col(EVENTS).isNotNull())
+    runs = runs.select("route_sk", *order_cols, pruned_events(fields).alias(EVENTS)).repartition("route_sk")
+
+    def events(fetch: F.Column) -> F.Column:
+        order = [fetch[c].alias(c) for c in order_cols]
+        return F.transform(fetch[EVENTS], lambda e, i: F.struct(i.alias("position"), *order, *[e[f].alias(f) for f in fields]))
+
+    fetches = F.collect_list(F.struct(*order_cols, EVENTS))
+    merged = runs.groupBy("route_sk", *extra_keys).agg(F.array_sort(F.flatten(F.transform(fetches, events))).alias("_events"))
+    stations = F.array_compact(F.array_distinct(F.transform("_events", lambda e: e["stationShortCode"])))
+    stops = merged.select(
+        "route_sk",
+        *extra_keys,
+        F.explode(F.transform(stations, lambda s: F.filter("_events", lambda e: e["stationShortCode"] == s))).alias("_stop"),
+    )
+    first = F.col("_stop")[0]
+
+    def greatest(field: str, kind: str) -> F.Column:
+        return F.array_max(F.transform(F.filter("_stop", lambda e: e["type"] == kind), lambda e: e[field]))
+
+    lists = F.transform(F.filter("_stop", lambda e: F.size(e["causes"]) > 0), lambda e: e["causes"]) if causes else None
+    return stops.select(
+        surrogate_key("route_sk", first["stationShortCode"]).alias("stop_sk"),
+        *extra_keys,
+        first["trainNumber"].alias("train_id"),
+        first["stationUICCode"].alias("station_id"),
+        first["stationShortCode"].alias("station_name"),
+        greatest("differenceInMinutes", "ARRIVAL").alias("arrival_lateness"),
+        greatest("differenceInMinutes", "DEPARTURE").alias("departure_lateness"),
+        F.when(first["type"] == "ARRIVAL", zoneless(first["scheduledTime"])).alias("arrival_schedule"),
+        F.when(first["type"] == "DEPARTURE", zoneless(first["scheduledTime"])).alias("departure_schedule"),
+        greatest("actualTime", "ARRIVAL").alias("arrival_actual"),
+        greatest("actualTime", "DEPARTURE").alias("departure_actual"),
+        *([F.flatten(lists).alias("lateness_causes")] if causes else []),
+    )
+
+
+def keyless_events(bronze: DataFrame, causes: bool = True) -> DataFrame:
+    """The events without a stop key, which are rare: their run has no key or they name no station."""
+    unnamed = F.exists(F.col(EVENTS)["stationShortCode"], lambda s: s.isNull())
+    return stop_events(bronze.filter(F.col("route_sk").isNull() | unnamed), causes).filter(F.col("stop_sk").isNull())
 
 
-def stop_facts(bronze: DataFrame) -> DataFrame:
+def stop_facts(bronze: DataFrame, causes: bool = True) -> DataFrame:
     """One row per run and station (``stop_sk``), arrival and departure pivoted.
 
     A run fetched several times shares its ``route_sk``, so all fetches of a
@@ -62,7 +117,7 @@ def stop_facts(bronze: DataFrame) -> DataFrame:
     reported; causes are concatenated in event order, NULL lists skipped.
     Events whose station or run key is NULL share one NULL-keyed stop.
     """
-    return aggregate_stops(stop_events(bronze), order_columns(bronze))
+    return keyed_stops(bronze, causes).unionByName(aggregate_stops(keyless_events(bronze, causes), order_columns(bronze)))
 
 
 def aggregate_stops(ev: DataFrame, order_cols: list[str], extra_keys: list[str] = ()) -> DataFrame:

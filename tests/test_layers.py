@@ -102,3 +102,8 @@ def test_candidate_filtered_gold_equals_full_definition(spark, data_dir):
         full = corridor_timeliness(facts, routes, c.origin, c.destination, c.train_category)
         fast = corridor_timeliness_from_bronze(bronze, c.origin, c.destination, c.train_category)
         assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0, c
+
+
+def test_stop_facts_bring_runs_together_before_dividing_them(spark, capsys):
+    stop_facts(bronze_runs(frame(spark, golden_runs()))).explain()
+    assert "hashpartitioning(route_sk" in capsys.readouterr().out
