@@ -135,20 +135,27 @@ def routes_from_days(days: DataFrame) -> DataFrame:
     """Train routes (see ``plans.silver.train_routes``) from ``route_days``: the days' lists, put together in order."""
     ordered = _in_order(days)
     kept = F.filter("stops", lambda s: (s["local_no"] + F.col("_offset")) % 2 == 1)
-    lists = ordered.groupBy("trainNumber").agg(F.array_sort(F.collect_list(F.struct(PART, kept.alias("stops")))).alias("_days"))
-    lists = lists.select("trainNumber", F.flatten(F.transform("_days", lambda d: d["stops"])).alias("_all"))
-    parts = ordered.select("trainNumber", "_offset", F.explode("categories").alias("c")).select(
-        "trainNumber", "_offset", F.col("c.category").alias("train_category"), _chosen(F.col("c.odd"), F.col("c.even")).alias("k")
-    )
-    per_category = (
-        parts.filter("k.last is not null")
-        .groupBy("trainNumber", "train_category")
-        .agg(F.max(F.col("_offset") + F.col("k.last")).alias("_last"), F.min_by("k.run", F.col("_offset") + F.col("k.first")).alias("run"))
-    )
-    stops = F.slice("_all", 1, ((F.col("_last") + 1) / 2).cast("int"))
-    routes = per_category.join(lists, "trainNumber").select(
-        F.col("trainNumber").alias("train_id"), "train_category", "run.*", stops.alias("_stops")
+
+    def part(c: Column) -> Column:
+        k = _chosen(c["odd"], c["even"])
+        first = F.struct((F.col("_offset") + k["first"]).alias("no"), k["run"].alias("run"))
+        return F.struct(c["category"].alias("category"), (F.col("_offset") + k["last"]).alias("last"), first.alias("first"))
+
+    # Lists and categories come from one aggregate, so the days are worked out once.
+    trains = ordered.groupBy("trainNumber").agg(
+        F.array_sort(F.collect_list(F.struct(PART, kept.alias("stops")))).alias("_days"),
+        F.filter(F.flatten(F.collect_list(F.transform("categories", part))), lambda p: p["last"].isNotNull()).alias("_parts"),
     )
+    trains = trains.select("trainNumber", F.flatten(F.transform("_days", lambda d: d["stops"])).alias("_all"), "_parts")
+    each = trains.withColumn("train_category", F.explode(F.array_distinct(F.transform("_parts", lambda p: p["category"]))))
+    own = F.filter("_parts", lambda p: p["category"].eqNullSafe(F.col("train_category")))
+    last = F.array_max(F.transform(own, lambda p: p["last"]))
+    routes = each.select(
+        F.col("trainNumber").alias("train_id"),
+        "train_category",
+        F.array_min(F.transform(own, lambda p: p["first"]))["run"].alias("run"),
+        F.slice("_all", 1, ((last + 1) / 2).cast("int")).alias("_stops"),
+    ).select("train_id", "train_category", "run.*", "_stops")
     return routes.select(
         "train_id",
         "train_category",

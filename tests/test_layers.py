@@ -107,3 +107,8 @@ def test_candidate_filtered_gold_equals_full_definition(spark, data_dir):
 def test_stop_facts_bring_runs_together_before_dividing_them(spark, capsys):
     stop_facts(bronze_runs(frame(spark, golden_runs()))).explain()
     assert "hashpartitioning(route_sk" in capsys.readouterr().out
+
+
+def test_train_routes_read_the_runs_once(spark, capsys):
+    train_routes(bronze_runs(frame(spark, golden_runs()))).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
