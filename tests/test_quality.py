@@ -99,3 +99,17 @@ def test_checks_counted_while_writing_equal_those_of_the_written_table(spark, sc
         assert [n for _, n in failures_after_writing(written, checks, seen)] == want
         again = {(r.column_name, r.check_name): r.failures for r in run_checks(written, checks).collect()}
         assert [again[c.column_name, c.check_name] for c in checks] == want
+
+
+def test_report_counts_the_stop_without_a_key_once(spark, scratch_dir):
+    from railhouse.plans.gold import build_layers
+    from railhouse.plans.quality import quality_report
+    from railhouse.sources.lake import Lake
+    from tests.fixtures import event, frame, golden_runs, run, ts
+
+    # Made-up runs without an operator: all their events share one stop.
+    keyless = [run(n, "2024-03-04", "Commuter", [event("HKI", "DEPARTURE", ts(4, "10:00"))], operator=None) for n in (71, 72)]
+    layers = build_layers(spark, frame(spark, golden_runs() + keyless), Lake(spark, scratch_dir), write_bronze=False)
+    failures = {(r.table_name, r.column_name, r.check_name): r.failures for r in quality_report(layers).collect()}
+    assert failures["stop_facts", "stop_sk", "not_null"] == 1
+    assert failures["stop_facts", "stop_sk", "unique"] == 0
