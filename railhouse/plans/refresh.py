@@ -19,10 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.operators.route_days import order_columns
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.day_summaries import DAY, DaySummaries
-from railhouse.plans.silver import aggregate_stops, stop_events
+from railhouse.plans.silver import keyed_stops
 from railhouse.schema import FETCHED_RUN_SCHEMA
 from railhouse.sources import folders
 from railhouse.sources.lake import Lake
@@ -67,8 +66,8 @@ class IncrementalLayers:
         days = [r[0] for r in winners.select("departureDate").distinct().collect()]
         if days:
             runs = bronze_runs(winners)
-            folders.replace_days(runs.withColumn(DAY, F.col("departureDate")), self.bronze_dir, DAY, days)
-            keyed = aggregate_stops(stop_events(runs).filter(F.col("stop_sk").isNotNull()), order_columns(runs), ["departureDate"])
+            folders.replace_days(runs.withColumn(DAY, F.col("departureDate")), self.bronze_dir, DAY, days, dealt=True)
+            keyed = keyed_stops(runs, extra_keys=["departureDate"])
             folders.replace_days(keyed.withColumnRenamed("departureDate", DAY), self.facts_dir, DAY, days)
             self.summaries.update(days, self.bronze)
             self.lake.replace_table("gold", "corridor_timeliness", self.summaries.gold())

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 _MARKER = "_marker"
 
 
-def replace_days(rows: DataFrame, path: str, by: str, days: list[str]) -> None:
-    """Make the folders of ``days`` hold ``rows`` (whose column ``by`` names only these days); leave all others."""
+def replace_days(rows: DataFrame, path: str, by: str, days: list[str], dealt: bool = False) -> None:
+    """Make the folders of ``days`` hold ``rows`` (whose column ``by`` names only these days); leave all others.
+
+    Rows are dealt out by day first, unless they already are.
+    """
     markers = rows.sparkSession.createDataFrame([(d, True) for d in days], f"{by} string, {_MARKER} boolean")
-    marked = rows.withColumn(_MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    marked.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    marked = rows.withColumn(_MARKER, F.lit(False)).unionByName(markers.coalesce(1), allowMissingColumns=True)
+    marked = marked if dealt else marked.hint("rebalance", by)
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, by: str) -> DataFrame | None:

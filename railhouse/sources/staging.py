@@ -64,6 +64,9 @@ def staging_winners(spark: SparkSession, batch: DataFrame, lake: Lake, batch_id:
     brought before. An older fetch changes nothing. A batch without an id is
     known by its content.
 
+    The rows are dealt out by day, so that tables with a folder for each day
+    can be written from them as they are.
+
     Only the folders of the batch's days are read. The result is computed from
     the staged folders it replaces, so its lineage is cut before anything is
     overwritten.
@@ -92,17 +95,17 @@ def staging_winners(spark: SparkSession, batch: DataFrame, lake: Lake, batch_id:
         changed = cut_lineage(
             compared.filter(later | (joins & ~F.col("content").eqNullSafe(F.col("_held")))).select("departureDate", "latest", joins.alias("joins"))
         )
-    winners = rows.join(changed, "departureDate").filter(F.col("fetched_at") == F.col("latest")).select(*columns)
+    winners = rows.join(F.broadcast(changed), "departureDate").filter(F.col("fetched_at") == F.col("latest")).select(*columns)
     if staged is not None:
         others = staged.filter(~F.col(BATCH).eqNullSafe(batch_id))
-        winners = winners.unionByName(others.join(changed.filter("joins"), "departureDate", "left_semi"))
-    return cut_lineage(winners)
+        winners = winners.unionByName(others.join(F.broadcast(changed.filter("joins")), "departureDate", "left_semi"))
+    # Not cached, as a day that is too large for a task is only divided when the plan runs by itself.
+    return cut_lineage(winners.hint("rebalance", "departureDate"), persist=False)
 
 
 def _partitioned(rows: DataFrame) -> DataFrameWriter:
     return (
         rows.withColumn(DAY_PARTITION, F.col("departureDate"))
-        .hint("rebalance", DAY_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(DAY_PARTITION)
@@ -127,7 +130,7 @@ def stage_latest_fetches(spark: SparkSession, runs: DataFrame, lake: Lake) -> Da
     """Make the staging table hold exactly the latest fetch of each day in ``runs``, and return it."""
     rows = runs.select(*FETCHED_RUN_SCHEMA.fieldNames())
     latest = rows.groupBy("departureDate").agg(F.max("fetched_at").alias("_latest"))
-    kept = rows.join(latest, "departureDate").filter(F.col("fetched_at") == F.col("_latest")).drop("_latest")
-    _partitioned(kept).parquet(staging_path(lake))
+    kept = rows.join(F.broadcast(latest), "departureDate").filter(F.col("fetched_at") == F.col("_latest")).drop("_latest")
+    _partitioned(kept.hint("rebalance", "departureDate")).parquet(staging_path(lake))
     staged = read_staging(spark, lake)
     return staged if staged is not None else spark.createDataFrame([], FETCHED_RUN_SCHEMA)

@@ -141,3 +141,17 @@ def test_latest_fetch_wins_even_weeks_late(spark):
     )
     got = latest_staged_runs(rows).collect()
     assert [r.trainNumber for r in got] == [2, 2]
+
+
+def test_staging_does_not_shuffle_runs_to_find_their_latest_fetch(spark, scratch_dir, monkeypatch, capsys):
+    from railhouse.sources import staging
+    from tests.fixtures import frame, golden_runs
+
+    monkeypatch.setattr(staging, "cut_lineage", lambda df, **_: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staging.staging_winners(spark, frame(spark, golden_runs()), Lake(spark, scratch_dir), "first").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
