@@ -155,3 +155,14 @@ def test_staging_does_not_shuffle_runs_to_find_their_latest_fetch(spark, scratch
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_current_runs_move_only_selected_columns_and_once(spark, scratch_dir, capsys):
+    from tests.fixtures import frame, golden_runs
+
+    frame(spark, golden_runs()).write.parquet(f"{scratch_dir}/runs")
+    latest_versions(spark.read.parquet(f"{scratch_dir}/runs")).select("trainNumber", "cancelled").explain()
+    plan = capsys.readouterr().out
+    assert "timeTableRows" not in plan
+    # Nothing is sorted or picked before rows are dealt out by run.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
