@@ -166,3 +166,12 @@ def test_current_runs_move_only_selected_columns_and_once(spark, scratch_dir, ca
     assert "timeTableRows" not in plan
     # Nothing is sorted or picked before rows are dealt out by run.
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_flat_columns_of_the_run_table_are_read_without_events(spark, scratch_dir, capsys):
+    from tests.fixtures import frame, golden_runs
+
+    table = RunVersionTable(spark, f"{scratch_dir}/runs")
+    table.replace(frame(spark, golden_runs()))
+    table.current().select("trainNumber", "version").explain()
+    assert "timeTableRows" not in capsys.readouterr().out
