@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions import zoneless
 from railhouse.operators.events import explode_events
-from railhouse.operators.versions import RunVersionTable, latest_versions
+from railhouse.operators.versions import RunVersionTable, current_runs, latest_versions
 from railhouse.plans.bronze import bronze_runs
 from railhouse.config import cut_lineage
 from railhouse.plans.day_summaries import DAY, DaySummaries
@@ -60,8 +60,12 @@ def stream_latest_run_state(
     return table.current()
 
 
+#: What the hourly delays read of an event.
+ARRIVAL_FIELDS = ["stationShortCode", "type", "scheduledTime", "differenceInMinutes"]
+
+
 def _arrival_contributions(runs: DataFrame, sign: int) -> DataFrame:
-    ev = explode_events(runs, ["stationShortCode", "type", "scheduledTime", "differenceInMinutes"]).filter(
+    ev = explode_events(runs, ARRIVAL_FIELDS).filter(
         (F.col("type") == "ARRIVAL") & F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull()
     )
     ts = zoneless("scheduledTime")
@@ -91,10 +95,10 @@ class HourlyDelayState:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = ["trainNumber", "departureDate"]
-        incoming = latest_versions(batch)
+        incoming = current_runs(batch, event_fields=ARRIVAL_FIELDS)
         # The batch's departure days: a short list (a fetch covers one day).
         days = [r[0] for r in batch.select("departureDate").distinct().collect()]
-        before = self.runs.current(before_batch=batch_id, days=days)
+        before = self.runs.current(before_batch=batch_id, days=days, event_fields=ARRIVAL_FIELDS)
         if before is None:
             old = incoming.limit(0)
         else:

@@ -175,3 +175,14 @@ def test_flat_columns_of_the_run_table_are_read_without_events(spark, scratch_di
     table.replace(frame(spark, golden_runs()))
     table.current().select("trainNumber", "version").explain()
     assert "timeTableRows" not in capsys.readouterr().out
+
+
+def test_run_table_reads_single_event_fields(spark, scratch_dir):
+    from tests.fixtures import frame, golden_runs
+
+    table = RunVersionTable(spark, f"{scratch_dir}/runs")
+    table.merge(frame(spark, golden_runs()), 0)
+    got = table.current(event_fields=["type", "scheduledTime"])
+    assert got.schema["timeTableRows"].dataType.elementType.names == ["type", "scheduledTime"]
+    want = {(r["trainNumber"], r["departureDate"]): [(e["type"], e["scheduledTime"]) for e in r["timeTableRows"]] for r in golden_runs()}
+    assert {(r.trainNumber, r.departureDate): [tuple(e) for e in r.timeTableRows] for r in got.collect()} == want
