@@ -10,7 +10,6 @@ from railhouse.functions import zoneless
 from railhouse.operators.events import explode_events
 from railhouse.operators.versions import RunVersionTable, current_runs, latest_versions
 from railhouse.plans.bronze import bronze_runs
-from railhouse.config import cut_lineage
 from railhouse.plans.day_summaries import DAY, DaySummaries
 from railhouse.schema import FETCHED_RUN_SCHEMA
 
@@ -168,7 +167,7 @@ class CorridorGoldState:
         self.summaries = DaySummaries(spark, f"{state_dir}/summaries")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = cut_lineage(bronze_runs(batch))
+        runs = bronze_runs(batch)
         days = [r[0] for r in runs.select("departureDate").distinct().collect()]
         if not days:
             return

@@ -95,3 +95,13 @@ def test_streaming_gold_keeps_the_null_keyed_stop_global(spark, scratch_dir):
     # The NULL-keyed stop moved from train 62 to train 61 and carries the larger delay.
     assert {(r.train_id, str(r.day)): r.KAJ_departure_timeliness for r in want.collect()}[(61, "2024-03-07")] == 20
     assert _same(got, want)
+
+
+def test_streaming_gold_copies_no_whole_batch(spark, scratch_dir, monkeypatch):
+    from tests.fixtures import frame, golden_runs
+
+    runs = frame(spark, golden_runs())
+    copied, checkpoint = [], type(runs).checkpoint
+    monkeypatch.setattr(type(runs), "checkpoint", lambda df, eager=True: copied.append(df.columns) or checkpoint(df, eager))
+    streams.CorridorGoldState(spark, scratch_dir).apply(runs, 0)
+    assert copied and not any("timeTableRows" in columns for columns in copied)
