@@ -249,9 +249,27 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
     return _frame(found)
 
 
+def _among(texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The rows of ``texts`` that are members, and few others, found without a shuffle.
+
+    Members mark bits of a map, 16 bits for each, that every task gets.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(16 * max(1, count)))
+    marks = members.groupBy(F.bitmap_bucket_number(place).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("_part")).filter(marked).select(*texts.columns)
+
+
 def _compared(blocks: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect the members of each block; blocks are dealt out to tasks of bounded size."""
-    tasks = max(1, blocks.count() // ROWS_COMPARED)
+    count = blocks.count()
+    tasks = max(1, count // ROWS_COMPARED)
+    # Most texts are in no block, so they are left out before texts are dealt out.
+    texts = _among(texts, blocks, count)
     same = blocks["doc_id"].eqNullSafe(texts["doc_id"]) & (blocks["text_id"] == texts["text_id"])
     return saved(
         blocks.join(texts, same)
