@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from railhouse.operators.versions import RunVersionTable, latest_versions
+from railhouse.operators.versions import RunVersionTable, latest_versions, latest_versions_by_day
 from railhouse.plans.monitoring import latest_staged_runs
 from railhouse.sources.lake import Lake
 from railhouse.sources.staging import apply_fetch_batch, read_staging, stage_latest_fetches
@@ -186,3 +186,15 @@ def test_run_table_reads_single_event_fields(spark, scratch_dir):
     assert got.schema["timeTableRows"].dataType.elementType.names == ["type", "scheduledTime"]
     want = {(r["trainNumber"], r["departureDate"]): [(e["type"], e["scheduledTime"]) for e in r["timeTableRows"]] for r in golden_runs()}
     assert {(r.trainNumber, r.departureDate): [tuple(e) for e in r.timeTableRows] for r in got.collect()} == want
+
+
+def test_current_runs_are_moved_once_to_be_picked_and_written_by_day(spark, data_dir, capsys):
+    runs = train_runs(spark, f"{data_dir}/odd")
+    for share_rows in (1, 1000):
+        by_day = latest_versions_by_day(runs, share_rows=share_rows)
+        assert _same(by_day.drop("timeTableRows", "day_key"), latest_versions(runs.drop("timeTableRows")))
+    capsys.readouterr()
+    by_day.sortWithinPartitions("day_key").explain()
+    plan = capsys.readouterr().out
+    # One shuffle and one sort serve the pick and the folders of the days.
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
