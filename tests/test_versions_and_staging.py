@@ -188,11 +188,16 @@ def test_run_table_reads_single_event_fields(spark, scratch_dir):
     assert {(r.trainNumber, r.departureDate): [tuple(e) for e in r.timeTableRows] for r in got.collect()} == want
 
 
-def test_current_runs_are_moved_once_to_be_picked_and_written_by_day(spark, data_dir, capsys):
-    runs = train_runs(spark, f"{data_dir}/odd")
-    for share_rows in (1, 1000):
+def test_current_runs_are_moved_once_to_be_picked_and_written_by_day(spark, capsys):
+    from tests.fixtures import frame, run
+
+    # Made-up runs of two days, each fetched in three versions.
+    rows = [run(train, f"2024-03-0{day}", "Commuter", [], version=v) for day in (4, 5) for train in range(20) for v in (2, 3, 1)]
+    runs = frame(spark, rows)
+    for share_rows in (7, 1000):
         by_day = latest_versions_by_day(runs, share_rows=share_rows)
-        assert _same(by_day.drop("timeTableRows", "day_key"), latest_versions(runs.drop("timeTableRows")))
+        got = [(r.trainNumber, r.departureDate, r.version, r.day_key) for r in by_day.collect()]
+        assert sorted(got) == sorted((train, f"2024-03-0{day}", 3, f"d2024-03-0{day}") for day in (4, 5) for train in range(20))
     capsys.readouterr()
     by_day.sortWithinPartitions("day_key").explain()
     plan = capsys.readouterr().out
