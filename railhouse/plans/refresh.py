@@ -66,7 +66,7 @@ class IncrementalLayers:
         days = [r[0] for r in winners.select("departureDate").distinct().collect()]
         if days:
             runs = bronze_runs(winners)
-            folders.replace_days(runs.withColumn(DAY, F.col("departureDate")), self.bronze_dir, DAY, days, dealt=True)
+            folders.replace_days(runs.withColumn(DAY, F.col("departureDate")), self.bronze_dir, DAY, days, True)
             keyed = keyed_stops(runs, extra_keys=["departureDate"])
             folders.replace_days(keyed.withColumnRenamed("departureDate", DAY), self.facts_dir, DAY, days)
             self.summaries.update(days, self.bronze)
