@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,15 @@ def _result_row(c: Check, failures) -> F.Column:
     )
 
 
+def _short_key(table: DataFrame, name: str) -> list[F.Column]:
+    """Columns that are equal exactly where ``name`` is; MD5 keys take half their length, which is most of what a count moves."""
+    col = F.col(name)
+    if table.schema[name].dataType != StringType():
+        return [col]
+    is_md5 = col.rlike("\\A[0-9a-f]{32}\\z")
+    return [F.when(is_md5, F.unhex(col)).alias("_md5"), F.when(~is_md5, col).alias("_other")]
+
+
 def run_checks(table: DataFrame, checks: list[Check]) -> DataFrame:
     """Failures of each check on one table: (layer, table_name, column_name, check_name, failures)."""
     parts = []
@@ -66,7 +76,7 @@ def run_checks(table: DataFrame, checks: list[Check]) -> DataFrame:
     for c in checks:
         if c.check_name == "unique":
             col = F.col(c.column_name)
-            dupes = table.filter(col.isNotNull()).groupBy(col).count().filter(F.col("count") > 1)
+            dupes = table.filter(col.isNotNull()).groupBy(*_short_key(table, c.column_name)).count().filter(F.col("count") > 1)
             parts.append(dupes.agg(F.count(F.lit(1)).alias("n")).select(_result_row(c, F.col("n")).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions import zoneless
-from railhouse.operators.events import explode_events
+from railhouse.operators.events import explode_events, pruned_events
 
 #: The day that an event is numbered with. Days sort as text; events without a time come last, by departure day.
 PART = "route_day"
@@ -75,30 +75,72 @@ def route_days(bronze: DataFrame, parts: list[str] | None = None) -> DataFrame:
     n: events. stops: each with local_no, id and name. odd and even: the first
     and last named stop with such a number. categories: for either parity the
     first and last number of the category, the operator at the first, and the
-    last named stop up to the last. One shuffle, by train and day.
+    last named stop up to the last. One shuffle, by train and day, which a
+    run's events cross together: what describes the run is moved once, not
+    with each event.
     """
-    numbered = _numbered_in_day(
-        bronze, ["stationShortCode", "stationUICCode"], ["trainCategory", "operatorUICCode", "operatorShortCode", "timetableType"]
-    )
-    if parts is not None:
-        numbered = numbered.filter(F.col(PART).isin(parts))
+    order_cols = [c for c in order_columns(bronze) if c != "trainNumber"]
     run = F.struct(
         F.col("operatorUICCode").alias("operator_id"),
         F.col("operatorShortCode").alias("operator_code"),
         F.col("timetableType").alias("timetable_type"),
     )
-    parity = {"odd": 1, "even": 0}
-    kept = {name: F.when(F.col("local_no") % 2 == rest, F.col("local_no")) for name, rest in parity.items()}
-    by_category = numbered.groupBy("trainNumber", PART, "trainCategory").agg(
-        F.count("*").alias("n"),
-        F.collect_list(F.struct("local_no", F.col("stationUICCode").alias("id"), F.col("stationShortCode").alias("name"))).alias("stops"),
-        *[F.min(no).alias(f"first_{name}") for name, no in kept.items()],
-        *[F.max(no).alias(f"last_{name}") for name, no in kept.items()],
-        *[F.min_by(run, no).alias(f"run_{name}") for name, no in kept.items()],
+
+    def timed(e: Column, i: Column) -> Column:
+        at = e["scheduledTime"]
+        return F.struct(
+            part_of_event(at).alias("part"),
+            F.struct(zoneless(at).alias("at"), i.alias("position"), e["stationUICCode"].alias("id"), e["stationShortCode"].alias("name")).alias("stop"),
+        )
+
+    events = F.transform(pruned_events(["stationShortCode", "stationUICCode", "scheduledTime"]), timed)
+    runs = bronze.select("trainNumber", *order_cols, "trainCategory", run.alias("run"), events.alias("_events"))
+    runs = runs.withColumn(PART, F.explode(F.array_distinct(F.col("_events")["part"])))
+    if parts is not None:
+        runs = runs.filter(F.col(PART).isin(parts))
+    own_day = F.filter("_events", lambda e: e["part"] == F.col(PART))["stop"]
+    together = (
+        runs.withColumn("_events", own_day)
+        .repartition("trainNumber", PART)
+        .groupBy("trainNumber", PART)
+        .agg(F.collect_list(F.struct(*order_cols, "trainCategory", "run", "_events")).alias("_runs"))
     )
-    category = F.struct("trainCategory", *[f"{what}_{name}" for name in parity for what in ("first", "last", "run")])
-    days = by_category.groupBy("trainNumber", PART).agg(
-        F.sum("n").alias("n"), F.array_sort(F.flatten(F.collect_list("stops"))).alias("stops"), F.collect_list(category).alias("_categories")
+
+    def stops_of(r: Column) -> Column:
+        order = [r[c].alias(c) for c in order_cols]
+        return F.transform(
+            r["_events"],
+            lambda e: F.struct(
+                e["at"].alias("at"),
+                *order,
+                e["position"].alias("position"),
+                r["trainCategory"].alias("category"),
+                r["run"].alias("run"),
+                e["id"].alias("id"),
+                e["name"].alias("name"),
+            ),
+        )
+
+    in_order = F.sort_array(F.flatten(F.transform("_runs", stops_of)))
+    numbered = F.transform(
+        in_order, lambda e, i: F.struct((i + 1).alias("local_no"), *[e[f].alias(f) for f in ("id", "name", "category", "run")])
+    )
+    parity = {"odd": 1, "even": 0}
+
+    def ends(category: Column, name: str) -> list[Column]:
+        own = F.filter("_numbered", lambda s: (s["local_no"] % 2 == parity[name]) & s["category"].eqNullSafe(category))
+        first, last = F.try_element_at(own, F.lit(1)), F.try_element_at(own, F.lit(-1))
+        return [first["local_no"].alias(f"first_{name}"), last["local_no"].alias(f"last_{name}"), first["run"].alias(f"run_{name}")]
+
+    def kept(category: Column) -> Column:
+        return F.struct(category.alias("trainCategory"), *ends(category, "odd"), *ends(category, "even"))
+
+    days = together.select("trainNumber", PART, numbered.alias("_numbered")).select(
+        "trainNumber",
+        PART,
+        F.size("_numbered").cast("long").alias("n"),
+        F.transform("_numbered", lambda s: F.struct(*[s[f].alias(f) for f in ("local_no", "id", "name")])).alias("stops"),
+        F.transform(F.array_distinct(F.col("_numbered")["category"]), kept).alias("_categories"),
     )
 
     def named(name: str) -> Column:

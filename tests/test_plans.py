@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from railhouse.operators.route_days import route_days
 from railhouse.operators.versions import current_runs
 from railhouse.plans.bronze import bronze_runs
 from railhouse.plans.gold import corridor_timeliness, corridor_timeliness_from_bronze
 from railhouse.plans.operations import station_daily_delays
 from railhouse.plans.silver import stop_facts, train_routes
 from railhouse.sources.tables import train_runs
+from tests.fixtures import frame, golden_runs
 
 
 def _plan(df) -> str:
@@ -41,3 +43,8 @@ def test_gold_reads_no_causes_and_builds_no_lists(spark, data_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = _plan(corridor_timeliness_from_bronze(bronze_runs(train_runs(spark, f"{data_dir}/sf0.001"))))
     assert "FileScan" in plan and "causes" not in plan and "collect_list" not in plan
+
+
+def test_route_days_move_whole_runs_once(spark):
+    plan = _plan(route_days(bronze_runs(frame(spark, golden_runs()))))
+    assert plan.count("Exchange") == 1 and "Window" not in plan

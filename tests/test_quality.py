@@ -113,3 +113,11 @@ def test_report_counts_the_stop_without_a_key_once(spark, scratch_dir):
     failures = {(r.table_name, r.column_name, r.check_name): r.failures for r in quality_report(layers).collect()}
     assert failures["stop_facts", "stop_sk", "not_null"] == 1
     assert failures["stop_facts", "stop_sk", "unique"] == 0
+
+
+def test_unique_tells_keys_from_values_that_look_like_them(spark):
+    key = "0123456789abcdef" * 2
+    values = [key, key, key.upper(), key + "\n", key[:-1], "", "", "x", "x", None, None]
+    table = spark.createDataFrame([(v, len(v or "")) for v in values], "k string, n int")
+    checks = [Check("silver", "t", name, "unique") for name in ("k", "n")]
+    assert {r.column_name: r.failures for r in run_checks(table, checks).collect()} == {"k": 3, "n": 3}
