@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.config import cut_lineage
-from railhouse.functions import epoch_seconds, zoneless
+from railhouse.functions import zoneless
 from railhouse.operators.events import explode_events
 from railhouse.operators.versions import RUN_KEY, VERSION_ORDER, current_runs
 from railhouse.sources.lake import Lake
@@ -15,54 +20,117 @@ from railhouse.sources.tables import read_table, train_runs
 #: Longest planned wait, in minutes, that still makes an arrival and a departure a connection.
 CHANGE_MINUTES = 15
 
+#: Calls at a station, of all days, above which its trains are cut into blocks.
+BLOCK_CALLS = 500_000
+
+#: Connections that a task holds while it counts them.
+PAIRS_HELD = 1 << 19
+
+#: What is known of a call or a connection; the greater of two calls' states is their connection's.
+_MEASURED, _UNMEASURED, _OFF, _MISSED = range(4)
+_NEVER = (-(1 << 63), (1 << 63) - 1)
+
 #: What a train keeps over a period of its history.
 TRAIN_ATTRIBUTES = ["operatorUICCode", "operatorShortCode", "trainType", "trainCategory", "commuterLineID", "timetableType"]
 
 
-def missed_connections(current: DataFrame, minutes: int = CHANGE_MINUTES) -> DataFrame:
+def missed_connections(current: DataFrame, minutes: int = CHANGE_MINUTES, block_calls: int = BLOCK_CALLS) -> DataFrame:
     """Per station and pair of trains: planned connections, and those cancelled, measured and missed.
 
-    Time is cut into slots as long as the longest wait. A departure meets the
-    arrivals of its own and the previous slot, so the join's keys are a station
-    and a few minutes, and not even the busiest station makes a large group.
+    There are far more connections than calls, so no connection is shuffled:
+    all calls that a pair of trains makes at a station meet in one group, which
+    counts them. A station with more than ``block_calls`` calls has its trains
+    cut into blocks, and a group for each two of them.
     """
     calls = explode_events(
         current,
         ["stationShortCode", "type", "commercialStop", "cancelled", "scheduledTime", "actualTime"],
         keep=["trainNumber", "run_cancelled"],
-    ).filter(F.col("commercialStop") & F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull())
-    planned = zoneless("scheduledTime")
-    calls = calls.select(
-        F.col("stationShortCode").alias("station"),
-        "type",
-        "trainNumber",
-        planned.alias("planned"),
-        zoneless("actualTime").alias("actual"),
-        (F.coalesce("run_cancelled", F.lit(False)) | F.coalesce("cancelled", F.lit(False))).alias("off"),
-        F.floor(epoch_seconds(planned) / (60 * minutes)).alias("slot"),
+    ).filter(
+        F.col("commercialStop")
+        & F.col("type").isin("ARRIVAL", "DEPARTURE")
+        & F.col("stationShortCode").isNotNull()
+        & F.col("scheduledTime").isNotNull()
+        & F.col("trainNumber").isNotNull()
     )
-    arrivals = calls.filter("type = 'ARRIVAL'").withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") + 1)))
-    departures = calls.filter("type = 'DEPARTURE'")
-    a, d = arrivals.alias("a"), departures.alias("d")
-    wait = F.col("d.planned") - F.col("a.planned")
-    pairs = a.join(
-        d,
-        (F.col("a.station") == F.col("d.station"))
-        & (F.col("a.slot") == F.col("d.slot"))
-        & (F.col("a.trainNumber") != F.col("d.trainNumber"))
-        & wait.between(F.make_dt_interval(), F.make_dt_interval(mins=F.lit(minutes))),
+    calls = cut_lineage(
+        calls.select(
+            F.col("stationShortCode").alias("station"),
+            (F.col("type") == "ARRIVAL").alias("arrives"),
+            F.col("trainNumber").alias("train"),
+            zoneless("scheduledTime").alias("planned"),
+            zoneless("actualTime").alias("actual"),
+            (F.coalesce("run_cancelled", F.lit(False)) | F.coalesce("cancelled", F.lit(False))).alias("off"),
+        )
     )
-    off = F.col("a.off") | F.col("d.off")
-    return pairs.groupBy(
-        F.col("a.station").alias("station"),
-        F.col("a.trainNumber").alias("from_train"),
-        F.col("d.trainNumber").alias("to_train"),
-    ).agg(
-        F.count(F.lit(1)).alias("connections"),
-        F.count_if(off).alias("cancelled"),
-        F.count_if(~off & F.col("a.actual").isNotNull() & F.col("d.actual").isNotNull()).alias("measured"),
-        F.count_if(~off & (F.col("d.actual") < F.col("a.actual"))).alias("missed"),
+    # A row for each station.
+    stations = calls.groupBy("station").agg((F.count(F.lit(1)) / block_calls).cast("int").alias("last_block"))
+    own = F.pmod(F.xxhash64("train"), F.col("last_block") + 1).cast("int")
+    dealt = calls.join(F.broadcast(stations), "station").select(
+        *calls.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), "last_block")).alias("other")
     )
+    return (
+        dealt.select(
+            *calls.columns,
+            F.when(F.col("arrives"), F.col("own")).otherwise(F.col("other")).alias("from_block"),
+            F.when(F.col("arrives"), F.col("other")).otherwise(F.col("own")).alias("to_block"),
+        )
+        .groupBy("station", "from_block", "to_block")
+        .applyInArrow(
+            _count_connections(minutes * 60_000_000),
+            "station string, from_train long, to_train long, connections long, cancelled long, measured long, missed long",
+        )
+    )
+
+
+def _count_connections(longest: int):
+    """Counts the connections between the arrivals and the departures of a group, some arriving trains at a time."""
+
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        calls = pa.Table.from_batches(batches)
+        arrives, train, off = (calls[c].to_numpy() for c in ["arrives", "train", "off"])
+        planned, actual = (pc.fill_null(calls[c].cast(pa.int64()), 0).to_numpy() for c in ["planned", "actual"])
+        state = np.where(off, _OFF, np.where(calls["actual"].is_null().to_numpy(), _UNMEASURED, _MEASURED)).astype(np.int8)
+        # Without a measured time, an arrival is too early to miss anything and a departure too late to be missed.
+        actual = np.where(state == _MEASURED, actual, np.where(arrives, *_NEVER))
+        a, d = np.flatnonzero(arrives), np.flatnonzero(~arrives)
+        a, d = a[np.lexsort((planned[a], train[a]))], d[np.argsort(planned[d])]
+        to_trains, to = np.unique(train[d], return_inverse=True)
+        from_trains, begins, of = np.unique(train[a], return_index=True, return_inverse=True)
+        # The departures that an arrival connects to stand in a row.
+        first = np.searchsorted(planned[d], planned[a], "left")
+        met = np.searchsorted(planned[d], planned[a] + longest, "right") - first
+        before = np.concatenate([[0], np.cumsum(met)])
+        begins = np.append(begins, len(a))
+        one = 0
+        while one < len(from_trains):
+            end = max(one + 1, np.searchsorted(before[begins], before[begins[one]] + PAIRS_HELD, "right") - 1)
+            some = slice(begins[one], begins[end])
+            one = end
+            n = met[some]
+            other = np.arange(n.sum()) + np.repeat(first[some] - (before[some] - before[some.start]), n)
+            kind = np.maximum(np.repeat(state[a[some]], n), state[d][other])
+            kind[actual[d][other] < np.repeat(actual[a[some]], n)] = _MISSED
+            # Equal pairs of trains come together, by kind of connection.
+            pairs = np.sort((np.repeat(of[some] * len(to_trains), n) + to[other] << 2) | kind)
+            kinds = np.flatnonzero(np.diff(pairs, prepend=-1))
+            counts = np.diff(kinds, append=len(pairs))
+            pairs, kind = pairs[kinds] >> 2, pairs[kinds] & 3
+            starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+            if not len(starts):
+                continue
+            total, cancelled, unmeasured, missed = (
+                np.add.reduceat(c, starts) for c in [counts, *(counts * (kind == k) for k in [_OFF, _UNMEASURED, _MISSED])]
+            )
+            source, target = np.divmod(pairs[starts], len(to_trains))
+            columns = [from_trains[source], to_trains[target], total, cancelled, total - cancelled - unmeasured, missed]
+            change = columns[0] != columns[1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(key[0], int(change.sum())), *(pa.array(c[change]) for c in columns)],
+                ["station", "from_train", "to_train", "connections", "cancelled", "measured", "missed"],
+            )
+
+    return count
 
 
 def missed_connections_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,6 +43,27 @@ def test_missed_connections(spark):
     assert rows(got.collect()) == [("KV", 1, 2, 1, 0, 1, 1), ("KV", 1, 3, 2, 0, 1, 0), ("KV", 1, 4, 1, 1, 0, 0)]
 
 
+def test_connections_of_a_busy_station_are_counted_by_blocks_of_trains(spark):
+    def minute(m):
+        return f"{10 + m // 60}:{m % 60:02d}"
+
+    # Trains 0 to 39 arrive and leave every few minutes, mostly late, some without a measured time.
+    times = {t: (t * 7 % 90, t * 7 % 90 + t % 5, t * 11 % 20) for t in range(40)}
+    records = [
+        _run(t, _stop("KV", "ARRIVAL", minute(a), minute(a + late) if t % 6 else None), _stop("KV", "DEPARTURE", minute(d), minute(d + late)), cancelled=t % 9 == 4)
+        for t, (a, d, late) in times.items()
+    ]
+    expected = []
+    for t, (arrival, _, late) in times.items():
+        for u, (_, departure, later) in times.items():
+            if t != u and 0 <= departure - arrival <= 15:
+                off = t % 9 == 4 or u % 9 == 4
+                measured = not off and t % 6 > 0
+                expected.append(("KV", t, u, 1, int(off), int(measured), int(measured and departure + later < arrival + late)))
+    got = travel.missed_connections(_current(spark, records), block_calls=20)
+    assert rows(got.collect()) == rows(expected)
+
+
 def test_earliest_arrivals(spark):
     records = [
         _run(1, _stop("A", "DEPARTURE", "08:00"), _stop("B", "ARRIVAL", "09:00"), _stop("B", "DEPARTURE", "09:05"), _stop("C", "ARRIVAL", "12:00")),
